@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signupflow.operators import decode as D
-from signupflow.operators import dedupe, emails, identity, quality
+from signupflow.operators import dedupe, emails, identity, name_gender, quality
 from signupflow.operators.decode import AS_WRITTEN, INTENDED
 from signupflow.schemas import EVENT_FIELDS, RAW_PAYLOAD_KEYS
 from signupflow.session import prepare
@@ -131,3 +131,9 @@ def heavy_hitter_emails_approx(spark: SparkSession, data_dir: str, share: float
 def link_user_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sign-up ids grouped into people by shared email or phone, directly or transitively."""
     return identity.identity_groups(decoded_topic(spark, data_dir, fields=["id", "email", "phone"]))
+
+
+def gender_from_first_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gender predicted from the first name for every sign-up id, learned from labelled ids."""
+    events = decoded_topic(spark, data_dir, fields=["id", "first_name", "gender"])
+    return name_gender.gender_from_first_name(events)

@@ -13,23 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signupflow.operators import counts as C
+from signupflow.operators import forecast
 from signupflow.plans.topic_reports import decoded_topic
 from signupflow.session import prepare
 from signupflow.sources.tables import COUNT_DOCS, read_table
 
 COUNT_FIELDS = ["gender", "timestamp"]
 
-# The flagship count as SQL over the decoded events (`events`: gender, timestamp).
-GENDER_WINDOW_COUNTS_SQL = """
-SELECT window.start AS window_start, window.end AS window_end,
-       count_if(gender = 'male') AS male_count,
-       count_if(gender = 'female') AS female_count,
-       count(*) AS total_count
-FROM (SELECT gender, window(timestamp, '1 minute') AS window FROM events WHERE timestamp IS NOT NULL)
-GROUP BY window
-"""
-
-
 def count_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender and event time of every message."""
     return decoded_topic(spark, data_dir, fields=COUNT_FIELDS)
@@ -107,3 +97,8 @@ def reconcile_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count store after upserting the topic's per-minute counts, one row per window."""
     return C.upsert_counts(compact_partial_counts(spark, data_dir), gender_window_counts(spark, data_dir))
+
+
+def signup_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups forecast per hour for the day after the topic's last hour, with a planning band."""
+    return forecast.next_day_forecast(gender_window_counts(spark, data_dir))
