@@ -21,7 +21,7 @@ def _event_time(text: str) -> str:
 
 
 def _field(name: str) -> str:
-    text = f"json_extract_string(txt, '$.{name}')"
+    text = f"json_extract_string(doc, '$.{name}')"
     value = _event_time(text) if name == "timestamp" else text
     return f'CASE WHEN reason IS NULL THEN {value} END AS "{name}"'
 
@@ -32,14 +32,18 @@ DECODED_EVENTS = f"""
 texts AS (
   SELECT *, try(decode(value)) AS txt FROM signup_messages
 ),
+docs AS (
+  SELECT *, CASE WHEN coalesce(json_valid(txt), false) THEN txt END AS json_doc FROM texts
+),
 classified AS (
-  SELECT topic, "partition", "offset", "timestamp" AS broker_time, value, txt,
+  SELECT topic, "partition", "offset", "timestamp" AS broker_time, value,
+    CASE WHEN json_type(json_doc) = 'OBJECT' THEN json_doc END AS doc,
     CASE WHEN value IS NULL THEN 'null_value'
          WHEN octet_length(value) = 0 THEN 'empty'
          WHEN txt IS NULL THEN 'invalid_utf8'
-         WHEN NOT coalesce(json_valid(txt), false) THEN 'not_json'
-         WHEN json_type(txt) <> 'OBJECT' THEN 'not_object' END AS reason
-  FROM texts
+         WHEN json_doc IS NULL THEN 'not_json'
+         WHEN json_type(json_doc) <> 'OBJECT' THEN 'not_object' END AS reason
+  FROM docs
 ),
 events AS (
   SELECT topic, "partition", "offset", broker_time, reason,
@@ -84,11 +88,11 @@ GROUP BY 1, 2, 3
 QUARANTINE_BAD_MESSAGES = f"""
 WITH {DECODED_EVENTS}
 SELECT "partition", "offset",
-       coalesce(c.reason, CASE WHEN {_event_time("json_extract_string(txt, '$.timestamp')")} IS NULL
+       coalesce(c.reason, CASE WHEN {_event_time("json_extract_string(doc, '$.timestamp')")} IS NULL
                               THEN 'no_event_time' END) AS reason,
        value
 FROM classified c
-WHERE coalesce(c.reason, CASE WHEN {_event_time("json_extract_string(txt, '$.timestamp')")} IS NULL
+WHERE coalesce(c.reason, CASE WHEN {_event_time("json_extract_string(doc, '$.timestamp')")} IS NULL
                               THEN 'no_event_time' END) IS NOT NULL
 """
 
