@@ -3,6 +3,13 @@
 `decode_messages` is the one place the payload is parsed. Callers name the event
 fields they need, so a count job parses two keys rather than thirteen, and the
 envelope columns they keep (the envelope `timestamp` comes back as `broker_time`).
+
+The decoded fields leave through `inline(array(struct(...)))`. Catalyst pushes a filter
+through a projection by substituting the projected expressions, so a later
+`timestamp IS NOT NULL` (or the null check `window()` adds) would otherwise be
+rewritten into a second and third parse of every payload below the projection. A
+filter cannot move below the generator, so each payload is parsed once; filters on
+envelope columns still reach the Parquet scan.
 """
 
 from __future__ import annotations
@@ -52,7 +59,12 @@ def decode_messages(
         else:
             out.append(text.alias(f))
     kept = ["broker_time" if c == "timestamp" else c for c in keep]
-    return raw.select(*kept, *out)
+    return raw.select(*kept, _once(out))
+
+
+def _once(columns: list[Column]) -> Column:
+    """The columns as generator output, so filters on them stay above their computation."""
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def classify_messages(messages: DataFrame, keep: Sequence[str] = ("partition", "offset", "value")) -> DataFrame:
@@ -68,7 +80,7 @@ def classify_messages(messages: DataFrame, keep: Sequence[str] = ("partition", "
         payload_reason,
         F.when(P.event_time(time_text).isNull(), F.lit(P.REASON_NO_TIME)),
     )
-    return messages.select(*_envelope(keep), reason.alias("reason"))
+    return messages.select(*_envelope(keep), _once([reason.alias("reason")]))
 
 
 def distinct_positions(df: DataFrame, position: Sequence[str] = POSITION) -> DataFrame:
