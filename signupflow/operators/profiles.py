@@ -28,12 +28,11 @@ FLAT_NAMES = {
 }
 
 
-def judged_replies(replies: DataFrame) -> DataFrame:
+def judged_replies(replies: DataFrame, merge_copies: bool = True) -> DataFrame:
     """One row per source_id (landed copies merged) with the parsed reply and its reject reason."""
-    return (
-        replies.dropDuplicates(["source_id"])
-        .withColumn("_v", PF.reply_variant(F.col("body")))
-        .withColumn("reason", PF.reject_reason(F.col("_v")))
+    unique = replies.dropDuplicates(["source_id"]) if merge_copies else replies
+    return unique.withColumn("_v", PF.reply_variant(F.col("body"))).withColumn(
+        "reason", PF.reject_reason(F.col("_v"))
     )
 
 

@@ -23,8 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signupflow.operators import counts as C
 from signupflow.operators import decode as D
+from signupflow.operators import profiles as PR
 from signupflow.operators.dedupe import ORDER
 from signupflow.schemas import EVENT_FIELDS, TOPIC
+from signupflow.sinks.stores import topic_messages, write_topic
 from signupflow.session import prepare
 from signupflow.sources.tables import stream_topic
 from signupflow.streaming import batches as B
@@ -422,3 +424,57 @@ def topic_tap(
         writer = writer.option("checkpointLocation", checkpoint)
     q = _trigger(writer, trigger).start()
     return _finish(q, trigger)
+
+
+REPLY_SCHEMA = "source_id BIGINT, fetched_at TIMESTAMP, body STRING"
+
+
+def publish_signups(
+    spark: SparkSession,
+    replies: str,
+    rejects: str,
+    checkpoint: str,
+    topic: str = TOPIC,
+    servers: str | None = None,
+    topic_path: str | None = None,
+    file_glob: str | None = None,
+    copy_horizon: str = "1 hour",
+    trigger: str = "available_now",
+) -> StreamingQuery:
+    """Publish newly landed profile replies as keyless JSON sign-up events, each reply once.
+
+    Replies are read as a stream from the landing folder `replies`. Landed copies share
+    `source_id` and fetch time, so they are merged under a watermark on the fetch time
+    that keeps state for `copy_horizon` only. Each micro-batch writes its rejected
+    replies with their reason to `rejects` and its accepted ones to the topic (Kafka
+    when `servers` is given, else landed files under `topic_path`, one partition per
+    micro-batch so a replayed batch replaces its own messages).
+    """
+    prepare(spark)
+    reader = spark.readStream.schema(REPLY_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    landed = (
+        reader.parquet(replies)
+        .withWatermark("fetched_at", copy_horizon)
+        .dropDuplicates(["source_id", "fetched_at"])
+    )
+    judged = PR.judged_replies(landed, merge_copies=False)
+
+    def each(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        try:
+            bad = PR.rejected(df)
+            B.write_batches(bad.withColumn(B.EPOCH, F.lit(batch_id).cast("bigint")), rejects)
+            messages = PR.encode_events(PR.signup_events(PR.flattened(df)))
+            if servers:
+                write_topic(messages, topic, servers=servers)
+            else:
+                landed_messages = topic_messages(messages, topic).withColumn(B.EPOCH, F.lit(batch_id).cast("bigint"))
+                B.write_batches(landed_messages, topic_path)
+            log.info("batch %s: %s replies rejected", batch_id, bad.count())
+        finally:
+            df.unpersist()
+
+    q = _trigger(judged.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), trigger).start()
+    return _finish(q, trigger)
