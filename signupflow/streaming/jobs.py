@@ -25,7 +25,7 @@ from signupflow.operators import counts as C
 from signupflow.operators import decode as D
 from signupflow.operators import profiles as PR
 from signupflow.operators.dedupe import ORDER
-from signupflow.schemas import EVENT_FIELDS, TOPIC
+from signupflow.schemas import ENVELOPE, EVENT_FIELDS, TOPIC
 from signupflow.sinks.stores import topic_messages, write_topic
 from signupflow.session import prepare
 from signupflow.sources.tables import stream_topic
@@ -44,10 +44,35 @@ class StreamSource:
     file_glob: str | None = None
     max_per_trigger: int | None = None
 
-    def read(self, spark: SparkSession, starting_offsets: str = "earliest") -> DataFrame:
-        return stream_topic(
+    def read(self, spark: SparkSession, starting_offsets: str = "earliest", checkpoint: str | None = None) -> DataFrame:
+        """The topic as a stream. For landed files, `latest` skips what was landed at first start.
+
+        A file source has no notion of the latest offset, so at first start (no checkpoint
+        yet) the largest offset of every topic partition is saved beside the checkpoint and
+        later runs keep only messages past it; recomputing it on restart would skip
+        messages landed while the job was down.
+        """
+        stream = stream_topic(
             spark, self.path, self.topic, self.servers, starting_offsets, self.file_glob, self.max_per_trigger
         )
+        if self.servers or starting_offsets != "latest":
+            return stream
+        if checkpoint is None:
+            raise ValueError("starting at latest offsets of landed files needs the job's checkpoint")
+        marks = f"{checkpoint.rstrip('/')}_start_offsets"
+        if not _exists(spark, marks):
+            landed = spark.read.schema(ENVELOPE)
+            if self.file_glob:
+                landed = landed.option("pathGlobFilter", self.file_glob)
+            landed.parquet(self.path).groupBy("topic", "partition").agg(
+                F.max("offset").alias("start_offset")
+            ).write.mode("overwrite").parquet(marks)
+        start = spark.read.parquet(marks)
+        # One row per topic partition: its size is bounded by the topic's partition count.
+        joined = stream.join(F.broadcast(start), ["topic", "partition"], "left")
+        return joined.where(F.col("start_offset").isNull() | (F.col("offset") > F.col("start_offset"))).drop(
+            "start_offset"
+        )
 
 
 @dataclass
@@ -59,6 +84,12 @@ class RunReport:
     batches: int = 0
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _trigger(writer, trigger: str):
     if trigger == "available_now":
         return writer.trigger(availableNow=True)
@@ -187,7 +218,7 @@ def count_signups_per_batch(
     """
     prepare(spark)
     start = "earliest" if replay_first_start else starting_offsets
-    events = D.decode_messages(source.read(spark, start), fields=["gender", "timestamp"], keep=("timestamp",))
+    events = D.decode_messages(source.read(spark, start, checkpoint), fields=["gender", "timestamp"], keep=("timestamp",))
     events = _from_start(events, replay_first_start)
     replay = _replay_batch(replay_first_start)
     show = show or (lambda df: df.show(preview_rows, truncate=False))
@@ -303,10 +334,11 @@ def failing_writer(write: B.BatchWriter, fails: Callable[[int], bool], after_wri
     """
 
     def run(df: DataFrame, batch_id: int) -> None:
-        if fails(batch_id) and not after_write:
+        failing = fails(batch_id)
+        if failing and not after_write:
             raise InjectedFailure(f"store write of batch {batch_id} failed")
         write(df, batch_id)
-        if fails(batch_id) and after_write:
+        if failing and after_write:
             raise InjectedFailure(f"stopped after writing batch {batch_id}")
 
     return run
