@@ -37,8 +37,10 @@ def json_kind(text: Column) -> Column:
 
 
 def promoted_json(text: Column) -> Column:
-    """A text field as a VARIANT: the parsed object or array, else the text as a JSON string."""
+    """A text field as a VARIANT: the parsed object or array, else the text as a JSON string.
+
+    An object VARIANT cannot hold (for example, one with a repeated key) stays a string.
+    """
     kind = json_kind(text)
-    return F.when(kind.isin("object", "array"), F.call_function("parse_json", text)).otherwise(
-        text.cast("variant")
-    )
+    parsed = F.call_function("try_parse_json", text)
+    return F.when(kind.isin("object", "array") & parsed.isNotNull(), parsed).otherwise(text.cast("variant"))

@@ -25,12 +25,18 @@ def count_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded_topic(spark, data_dir, fields=COUNT_FIELDS)
 
 
-def batched_events(spark: SparkSession, data_dir: str, first_start: str = C.DEFAULT_FIRST_START) -> DataFrame:
-    """Gender, event time and replayed micro-batch id of every message received from `first_start` on."""
+def batched_events(
+    spark: SparkSession, data_dir: str, first_start: str = C.DEFAULT_FIRST_START, skip_before_start: bool = False
+) -> DataFrame:
+    """Gender, event time and replayed micro-batch id of every message.
+
+    With `skip_before_start`, messages received before the first start are left out, as a
+    stream started at the latest offsets never sees them.
+    """
     rows = decoded_topic(spark, data_dir, fields=COUNT_FIELDS, keep=("timestamp",))
-    return rows.select(C.broker_batch_id(F.col("broker_time"), first_start).alias("batch_id"), *COUNT_FIELDS).where(
-        F.col("batch_id") >= 0
-    )
+    if skip_before_start:
+        rows = rows.where(F.col("broker_time") >= F.to_timestamp(F.lit(first_start)))
+    return rows.select(C.broker_batch_id(F.col("broker_time"), first_start).alias("batch_id"), *COUNT_FIELDS)
 
 
 def gender_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +56,7 @@ def category_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_batch_counts(spark: SparkSession, data_dir: str, first_start: str = C.DEFAULT_FIRST_START) -> DataFrame:
     """Counts per replayed micro-batch and window, each batch counted alone."""
-    return C.per_batch_window_counts(batched_events(spark, data_dir, first_start))
+    return C.per_batch_window_counts(batched_events(spark, data_dir, first_start, skip_before_start=True))
 
 
 def preview_windows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

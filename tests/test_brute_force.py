@@ -138,8 +138,7 @@ def test_watermark_backfills_match_simulation(spark, data):
     rows = []
     for m in messages:
         b = (B.micros(m["timestamp"]) - B.micros(T0)) // 60_000_000
-        if b >= 0:
-            rows.append((b, m["decoded"]["gender"], m["decoded"]["timestamp"]))
+        rows.append((b, m["decoded"]["gender"], m["decoded"]["timestamp"]))
     batches = sorted({b for b, _, _ in rows})
     max_before, running, marks = {}, None, {}
     by_batch = collections.defaultdict(list)
@@ -171,6 +170,8 @@ def test_watermark_backfills_match_simulation(spark, data):
     assert append == {k: tuple(v) for k, v in kept.items() if k + dt.timedelta(minutes=1) <= final}
     drops = {r.batch_id: (r.dropped, r.watermark) for r in window_counts.watermark_dropped_rows(spark, data_dir).collect()}
     assert drops == {b: (n, marks[b]) for b, n in dropped.items()}
+    all_counted = sum(1 for _, _, t in rows if t is not None)
+    assert sum(n for n, _ in drops.values()) == all_counted - sum(v[2] for v in update.values())
 
 
 def test_per_batch_counts_and_preview(spark, data):
