@@ -34,24 +34,35 @@ def link_edges(events: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 3, max_rounds: int = 100) -> DataFrame:
-    """Component label (smallest id) of every node of `nodes(id)` over bipartite `edges(id, key)`."""
+    """Component label (smallest id) of every node of `nodes(id)` over bipartite `edges(id, key)`.
+
+    `edges` is persisted for the rounds; each round's labels are cached and the previous
+    round's released, and every `checkpoint_every` rounds the labels are checkpointed to
+    the shared checkpoint folder so a lost executor never replays more than a few rounds.
+    """
+    edges = edges.persist()
     labels = nodes.select("id", F.col("id").alias("label"))
-    for round_no in range(1, max_rounds + 1):
-        key_labels = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("label"))
-        via_keys = edges.join(key_labels, "key").groupBy("id").agg(F.min("label").alias("via"))
-        updated = (
-            labels.join(via_keys, "id", "left")
-            .select("id", F.least("label", F.coalesce("via", "label")).alias("label"), (F.col("via") < F.col("label")).alias("moved"))
-        )
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.cache()
-        changed = updated.where(F.coalesce("moved", F.lit(False))).limit(1).count()
-        labels = updated.select("id", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    previous = None
+    try:
+        for round_no in range(1, max_rounds + 1):
+            key_labels = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("label"))
+            via_keys = edges.join(key_labels, "key").groupBy("id").agg(F.min("label").alias("via"))
+            updated = labels.join(via_keys, "id", "left").select(
+                "id",
+                F.least("label", F.coalesce("via", "label")).alias("label"),
+                F.coalesce(F.col("via") < F.col("label"), F.lit(False)).alias("moved"),
+            )
+            updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.persist()
+            changed = updated.where("moved").count()
+            if previous is not None:
+                previous.unpersist()
+            previous = updated
+            labels = updated.select("id", "label")
+            if changed == 0:
+                return labels
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    finally:
+        edges.unpersist()
 
 
 def identity_groups(events: DataFrame) -> DataFrame:
