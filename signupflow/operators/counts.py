@@ -93,14 +93,26 @@ def preview_windows(per_batch: DataFrame, n: int = 20) -> DataFrame:
     return ranked.select("batch_id", "rank", *[c for c in per_batch.columns if c != "batch_id"])
 
 
-def batch_watermarks(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+def batch_window_counts(events: DataFrame) -> DataFrame:
+    """Counts and greatest event time per (batch_id, one-minute window): the one pass over the data.
+
+    Each trigger interval holds its own minute plus a few late events, so this table is
+    bounded by the time span, not the volume; every watermark step below works on it.
+    """
+    return (
+        events.where(F.col("timestamp").isNotNull())
+        .groupBy("batch_id", F.window("timestamp", "1 minute").alias("window"))
+        .agg(*gender_counts(F.col("gender")), F.max("timestamp").alias("max_event_time"))
+    )
+
+
+def batch_watermarks(per_batch_window: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Watermark in force during each batch: the greatest event time of all earlier batches minus `delay`.
 
-    The first batch with rows has none. The per-batch table holds one row per trigger
-    interval with data, so it is bounded by the time span, not by the volume; the
-    running maximum over it runs on that small table alone.
+    The first batch with rows has none. The running maximum runs over one row per
+    trigger interval with data, a table bounded by the time span.
     """
-    per_batch = events.groupBy("batch_id").agg(F.max("timestamp").alias("max_event_time"))
+    per_batch = per_batch_window.groupBy("batch_id").agg(F.max("max_event_time").alias("max_event_time"))
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     return per_batch.select(
         "batch_id",
@@ -108,39 +120,40 @@ def batch_watermarks(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFra
     )
 
 
-def with_watermark_verdict(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Events with their batch's watermark and `late`: the window ends at or before it.
+def judged_batch_windows(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Per (batch, window) counts with the batch's watermark and `late`: the window ends at or before it.
 
-    The join to the per-batch table is left to adaptive execution, which broadcasts it
-    when its measured size allows and shuffles otherwise.
+    The join of the two small tables is left to adaptive execution, which broadcasts
+    the per-batch side when its measured size allows and shuffles otherwise.
     """
-    marks = batch_watermarks(events, delay)
-    window_end = F.window("timestamp", "1 minute").getField("end")
-    return events.join(marks, "batch_id", "left").withColumn(
-        "late", F.coalesce(window_end <= F.col("watermark"), F.lit(False))
+    per_batch_window = batch_window_counts(events)
+    marks = batch_watermarks(per_batch_window, delay)
+    return per_batch_window.join(marks, "batch_id", "left").withColumn(
+        "late", F.coalesce(F.col("window.end") <= F.col("watermark"), F.lit(False))
     )
 
 
 def watermark_dropped_rows(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Per batch with at least one dropped row: its watermark and the number of rows dropped."""
-    judged = with_watermark_verdict(events.where(F.col("timestamp").isNotNull()), delay)
     return (
-        judged.where("late")
+        judged_batch_windows(events, delay)
+        .where("late")
         .groupBy("batch_id")
-        .agg(F.max("watermark").alias("watermark"), F.count(F.lit(1)).alias("dropped"))
+        .agg(F.max("watermark").alias("watermark"), F.sum("total_count").alias("dropped"))
     )
 
 
 def watermarked_window_counts(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Final per-window counts of a stateful count with a watermark: late rows are dropped."""
-    judged = with_watermark_verdict(events.where(F.col("timestamp").isNotNull()), delay)
-    return flatten_window(window_counts(judged.where(~F.col("late"))))
+    kept = judged_batch_windows(events, delay).where(~F.col("late"))
+    totals = [F.sum(c).cast("bigint").alias(c) for c in ("male_count", "female_count", "total_count")]
+    return flatten_window(kept.groupBy("window").agg(*totals))
 
 
 def closed_windows(counts: DataFrame, events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Windows an append-mode count has emitted: `window_end` at or before the final watermark."""
-    final_mark = events.agg(
-        (F.max("timestamp") - F.expr(f"INTERVAL {delay}")).alias("final_watermark")
+    final_mark = batch_window_counts(events).agg(
+        (F.max("max_event_time") - F.expr(f"INTERVAL {delay}")).alias("final_watermark")
     ).scalar()
     return counts.where(F.col("window_end") <= final_mark)
 
