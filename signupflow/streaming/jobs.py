@@ -472,6 +472,7 @@ def publish_signups(
     file_glob: str | None = None,
     copy_horizon: str = "1 hour",
     trigger: str = "available_now",
+    flat_store: str | None = None,
 ) -> StreamingQuery:
     """Publish newly landed profile replies as keyless JSON sign-up events, each reply once.
 
@@ -480,7 +481,8 @@ def publish_signups(
     that keeps state for `copy_horizon` only. Each micro-batch writes its rejected
     replies with their reason to `rejects` and its accepted ones to the topic (Kafka
     when `servers` is given, else landed files under `topic_path`, one partition per
-    micro-batch so a replayed batch replaces its own messages).
+    micro-batch so a replayed batch replaces its own messages). With `flat_store`, the
+    accepted replies are also landed there as flat rows with the address parts apart.
     """
     prepare(spark)
     reader = spark.readStream.schema(REPLY_SCHEMA)
@@ -498,7 +500,10 @@ def publish_signups(
         try:
             bad = PR.rejected(df)
             B.write_batches(bad.withColumn(B.EPOCH, F.lit(batch_id).cast("bigint")), rejects)
-            messages = PR.encode_events(PR.signup_events(PR.flattened(df)))
+            flat = PR.flattened(df)
+            if flat_store:
+                B.write_batches(flat.withColumn(B.EPOCH, F.lit(batch_id).cast("bigint")), flat_store)
+            messages = PR.encode_events(PR.signup_events(flat))
             if servers:
                 write_topic(messages, topic, servers=servers)
             else:

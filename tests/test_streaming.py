@@ -241,7 +241,8 @@ def test_publish_round_trip(spark, scratch):
     ]
     folder = f"{scratch}/replies"
     spark.createDataFrame(replies, J.REPLY_SCHEMA).coalesce(1).write.parquet(folder)
-    J.publish_signups(spark, folder, f"{scratch}/rejects", f"{scratch}/ck", topic_path=f"{scratch}/topic")
+    J.publish_signups(spark, folder, f"{scratch}/rejects", f"{scratch}/ck", topic_path=f"{scratch}/topic", flat_store=f"{scratch}/flat")
+    assert sorted(r.source_id for r in spark.read.parquet(f"{scratch}/flat").collect()) == [1, 2]
     rejects = {r.source_id: r.reason for r in spark.read.parquet(f"{scratch}/rejects").collect()}
     assert rejects == {3: "no_results", 4: "not_json"}
     decoded = D.decode_messages(spark.read.schema(ENVELOPE).parquet(f"{scratch}/topic")).collect()
