@@ -247,9 +247,10 @@ def count_signups_stateful(
 ) -> StreamingQuery:
     """Running per-minute counts across batches, with window state in the checkpoint.
 
-    `complete` rewrites the whole result each batch; `update` writes the windows a batch
-    changed; `append` (needs a watermark) writes each window once, when it closes. Rows
-    behind the watermark are dropped and counted in the run report.
+    `complete` writes the whole result each batch as a snapshot partition of its own
+    (readers take the newest); `update` writes the windows a batch changed; `append`
+    (needs a watermark) writes each window once, when it closes. Rows behind the
+    watermark are dropped and counted in the run report.
     """
     prepare(spark)
     if mode == "append" and watermark is None:
@@ -260,11 +261,8 @@ def count_signups_stateful(
     counts = C.window_counts(events)
 
     def each(df: DataFrame, batch_id: int) -> None:
-        rows = C.flatten_window(df)
-        if mode == "complete":
-            rows.write.mode("overwrite").parquet(f"{count_store}/current")
-        else:
-            B.write_batches(B.tag_batch(rows, batch_id), f"{count_store}/changes")
+        rows = B.tag_batch(C.flatten_window(df), batch_id)
+        B.write_batches(rows, f"{count_store}/{'snapshots' if mode == 'complete' else 'changes'}")
 
     writer = counts.writeStream.outputMode(mode).foreachBatch(each).option("checkpointLocation", checkpoint)
     q = _trigger(writer, trigger).start()
@@ -273,11 +271,14 @@ def count_signups_stateful(
 
 def stateful_store_result(spark: SparkSession, count_store: str, mode: str) -> DataFrame:
     """Current counts of a stateful count store: the last value emitted per window."""
+    cols = ["window_start", "window_end", "male_count", "female_count", "total_count"]
     if mode == "complete":
-        return spark.read.parquet(f"{count_store}/current")
+        snapshots = spark.read.parquet(f"{count_store}/snapshots")
+        newest = snapshots.agg(F.max(B.EPOCH)).scalar()
+        return snapshots.where(F.col(B.EPOCH) == newest).select(*cols)
     changes = spark.read.parquet(f"{count_store}/changes")
-    latest = changes.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
-    return changes.join(latest, ["window_start", "batch_id"]).drop("batch_id")
+    latest = changes.groupBy("window_start").agg(F.max(B.EPOCH).alias(B.EPOCH))
+    return changes.join(latest, ["window_start", B.EPOCH]).select(*cols)
 
 
 def sink_error_isolation(

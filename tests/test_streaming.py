@@ -255,3 +255,10 @@ def test_publish_round_trip(spark, scratch):
     assert all(r.timestamp is not None and r.id for r in decoded)
     flat = PR.flattened(PR.judged_replies(spark.createDataFrame(replies, J.REPLY_SCHEMA)))
     assert sorted(r.ignored_results for r in flat.collect()) == [0, 1]
+
+
+def test_command_line_ingest(spark, scratch, landing):
+    from signupflow.__main__ import main
+
+    main(["ingest", "--source", landing, "--sink", f"{scratch}/users", "--checkpoint", f"{scratch}/ck", "--trigger", "available_now"])
+    assert spark.read.parquet(f"{scratch}/users").count() == 9
