@@ -161,7 +161,10 @@ def ingest_users_deduplicated(
 
     Seen keys (the id, or the position of a message without an id) are kept in a
     table beside the store, per batch. A batch is compared only with the keys of
-    earlier batches, so running it again gives the same rows.
+    earlier batches, so running it again gives the same rows. The comparison is a
+    JVM-side anti join that reads only the key column of that table; a grouped-state
+    function in Python would keep per-batch cost independent of history but pays a
+    fixed cost per key that is far higher at any realistic volume.
     """
     prepare(spark)
     seen_path = f"{store}/_seen_keys"

@@ -262,3 +262,11 @@ def test_command_line_ingest(spark, scratch, landing):
 
     main(["ingest", "--source", landing, "--sink", f"{scratch}/users", "--checkpoint", f"{scratch}/ck", "--trigger", "available_now"])
     assert spark.read.parquet(f"{scratch}/users").count() == 9
+
+
+def test_deduplicated_ingest_remembers_ids_across_restarts(spark, scratch, landing):
+    J.ingest_users_deduplicated(spark, source(landing), f"{scratch}/users", f"{scratch}/ck", trigger="available_now")
+    land(spark, landing, 6, [event(1, 55), event(500, 600)], 400)
+    J.ingest_users_deduplicated(spark, source(landing), f"{scratch}/users", f"{scratch}/ck", trigger="available_now")
+    ids = sorted(r.id for r in spark.read.parquet(f"{scratch}/users/rows").collect())
+    assert ids == sorted([f"id-{i}" for i in range(9)] + ["id-500"])
