@@ -177,3 +177,176 @@ SELECT doc_id, id, first_name, last_name, gender, address, post_code, email, use
 FROM user_docs WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC NULLS LAST, doc_id) = 1
 """
+
+_BATCH = "CAST(floor((epoch_us(broker_time) - epoch_us(TIMESTAMPTZ '2026-03-02 00:00:00+00')) / 60000000) AS BIGINT)"
+
+# Each id kept once at its first position; messages without an id all kept.
+DEDUPE_REDELIVERED_MESSAGES = f"""
+WITH {DECODED_EVENTS}, {_UNIQUE}
+SELECT "partition", "offset", id, "timestamp" AS event_time FROM unique_events WHERE id IS NULL
+UNION ALL
+SELECT "partition", "offset", id, "timestamp" AS event_time FROM unique_events WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY broker_time, "partition", "offset") = 1
+"""
+
+# The ten emails with the most sign-ups, ties by email.
+TOP_REPEAT_SIGNUP_EMAILS = f"""
+WITH {DECODED_EVENTS}, {_UNIQUE},
+per_email AS (
+  SELECT {_EMAIL} AS email, count(*) AS signups, count(DISTINCT id) AS distinct_ids
+  FROM unique_events WHERE email IS NOT NULL GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY signups DESC, email) AS INTEGER) AS rank, email, signups, distinct_ids
+FROM per_email ORDER BY signups DESC, email LIMIT 10
+"""
+
+_REASON = f"""coalesce(reason, CASE WHEN {_event_time("json_extract_string(doc, '$.timestamp')")} IS NULL
+                                THEN 'no_event_time' END)"""
+
+# Quarantine reasons (NULL for good rows) per broker hour with their share.
+DECODE_ERROR_RATE_PER_HOUR = f"""
+WITH {DECODED_EVENTS},
+per_reason AS (
+  SELECT {_BROKER_HOUR} AS hour_start, {_REASON} AS reason, count(*) AS messages FROM classified GROUP BY 1, 2
+)
+SELECT hour_start, reason, messages, messages / sum(messages) OVER (PARTITION BY hour_start) AS share FROM per_reason
+"""
+
+# Per broker hour and decoded field: messages and those carrying a value.
+FIELD_COMPLETENESS_PER_HOUR = f"""
+WITH {DECODED_EVENTS},
+wide AS (
+  SELECT {_BROKER_HOUR} AS hour_start, count(*) AS messages,
+         {", ".join(f'count("{f}") AS "{f}"' for f in EVENT_FIELDS)}
+  FROM events GROUP BY 1
+)
+{" UNION ALL ".join(f"SELECT hour_start, '{f}' AS field, messages, \"{f}\" AS filled FROM wide" for f in EVENT_FIELDS)}
+"""
+
+# Runs of missing offsets inside each topic partition.
+OFFSET_GAP_REPORT = """
+WITH pos AS (SELECT DISTINCT topic, "partition", "offset" FROM signup_messages),
+nxt AS (SELECT topic, "partition", "offset", lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS next_offset FROM pos)
+SELECT topic, "partition", "offset" + 1 AS gap_start, next_offset - 1 AS gap_end, next_offset - "offset" - 1 AS missing
+FROM nxt WHERE next_offset - "offset" > 1
+"""
+
+# Topic positions matched against delivered reports.
+RECONCILE_DELIVERIES = """
+WITH delivered AS (
+  SELECT topic, "partition", "offset", min(reported_at) AS reported_at FROM delivery_reports
+  WHERE error IS NULL AND "partition" IS NOT NULL AND "offset" IS NOT NULL GROUP BY 1, 2, 3
+), on_topic AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp" AS broker_time FROM signup_messages
+)
+SELECT coalesce(d.topic, t.topic) AS topic, coalesce(d."partition", t."partition") AS "partition",
+       coalesce(d."offset", t."offset") AS "offset",
+       CASE WHEN d.topic IS NOT NULL AND t.topic IS NOT NULL THEN 'matched'
+            WHEN t.topic IS NOT NULL THEN 'unreported' ELSE 'missing' END AS status,
+       d.reported_at, t.broker_time
+FROM delivered d FULL OUTER JOIN on_topic t
+  ON d.topic = t.topic AND d."partition" = t."partition" AND d."offset" = t."offset"
+"""
+
+_RECOUNT = f"""
+recount AS (
+  SELECT {_MINUTE} AS window_start,
+         count(*) FILTER (WHERE gender = 'male') AS male_count,
+         count(*) FILTER (WHERE gender = 'female') AS female_count, count(*) AS total_count
+  FROM events WHERE "timestamp" IS NOT NULL GROUP BY 1
+), stored AS (
+  SELECT "window"."start" AS window_start, coalesce(sum(male_count), 0) AS male_count,
+         coalesce(sum(female_count), 0) AS female_count, coalesce(sum(total_count), 0) AS total_count
+  FROM gender_count_docs GROUP BY 1
+)
+"""
+
+# Windows where the compacted count store and a recount of the topic disagree.
+RECONCILE_WINDOW_COUNTS = f"""
+WITH {DECODED_EVENTS}, {_RECOUNT}
+SELECT coalesce(s.window_start, r.window_start) AS window_start,
+       coalesce(s.male_count, 0) AS stored_male, coalesce(s.female_count, 0) AS stored_female,
+       coalesce(s.total_count, 0) AS stored_total, coalesce(r.male_count, 0) AS recomputed_male,
+       coalesce(r.female_count, 0) AS recomputed_female, coalesce(r.total_count, 0) AS recomputed_total,
+       coalesce(s.total_count, 0) - coalesce(r.total_count, 0) AS total_diff
+FROM stored s FULL OUTER JOIN recount r ON s.window_start = r.window_start
+WHERE coalesce(s.male_count, 0) <> coalesce(r.male_count, 0) OR coalesce(s.female_count, 0) <> coalesce(r.female_count, 0)
+   OR coalesce(s.total_count, 0) <> coalesce(r.total_count, 0)
+"""
+
+# The count store after upserting the topic's per-minute counts by window.
+UPSERT_WINDOW_COUNTS = f"""
+WITH {DECODED_EVENTS}, {_RECOUNT}
+SELECT coalesce(r.window_start, s.window_start) AS window_start,
+       coalesce(r.window_start, s.window_start) + INTERVAL 1 MINUTE AS window_end,
+       CASE WHEN r.window_start IS NOT NULL THEN r.male_count ELSE s.male_count END AS male_count,
+       CASE WHEN r.window_start IS NOT NULL THEN r.female_count ELSE s.female_count END AS female_count,
+       CASE WHEN r.window_start IS NOT NULL THEN r.total_count ELSE s.total_count END AS total_count,
+       CASE WHEN r.window_start IS NOT NULL THEN 'topic' ELSE 'store' END AS source
+FROM stored s FULL OUTER JOIN recount r ON s.window_start = r.window_start
+"""
+
+_PER_BATCH = f"""
+per_batch AS (
+  SELECT {_BATCH} AS batch_id, {_MINUTE} AS window_start, {_MINUTE} + INTERVAL 1 MINUTE AS window_end,
+         count(*) FILTER (WHERE gender = 'male') AS male_count,
+         count(*) FILTER (WHERE gender = 'female') AS female_count, count(*) AS total_count
+  FROM events
+  WHERE "timestamp" IS NOT NULL AND broker_time >= TIMESTAMPTZ '2026-03-02 00:00:00+00'
+  GROUP BY 1, 2, 3
+)
+"""
+
+# Counts per replayed one-minute batch and window, each batch alone.
+COUNT_SIGNUPS_PER_BATCH = f"""
+WITH {DECODED_EVENTS}, {_PER_BATCH}
+SELECT * FROM per_batch
+"""
+
+# The 20 earliest windows of each batch, ranked.
+PREVIEW_WINDOWS = f"""
+WITH {DECODED_EVENTS}, {_PER_BATCH}
+SELECT batch_id, CAST(row_number() OVER (PARTITION BY batch_id ORDER BY window_start) AS INTEGER) AS rank,
+       window_start, window_end, male_count, female_count, total_count
+FROM per_batch
+QUALIFY rank <= 20
+"""
+
+_JUDGED = f"""
+batch_windows AS (
+  SELECT {_BATCH} AS batch_id, {_MINUTE} AS window_start,
+         count(*) FILTER (WHERE gender = 'male') AS male_count,
+         count(*) FILTER (WHERE gender = 'female') AS female_count, count(*) AS total_count,
+         max("timestamp") AS max_event_time
+  FROM events WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
+), marks AS (
+  SELECT batch_id, max(max_event_time) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+         - INTERVAL 2 MINUTE AS watermark
+  FROM (SELECT batch_id, max(max_event_time) AS max_event_time FROM batch_windows GROUP BY 1)
+), judged AS (
+  SELECT b.*, m.watermark, coalesce(b.window_start + INTERVAL 1 MINUTE <= m.watermark, false) AS late
+  FROM batch_windows b JOIN marks m USING (batch_id)
+), kept AS (
+  SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, sum(male_count)::BIGINT AS male_count,
+         sum(female_count)::BIGINT AS female_count, sum(total_count)::BIGINT AS total_count
+  FROM judged WHERE NOT late GROUP BY 1, 2
+)
+"""
+
+# Per batch: the watermark in force and the rows it drops as late.
+WATERMARK_DROPPED_ROWS = f"""
+WITH {DECODED_EVENTS}, {_JUDGED}
+SELECT batch_id, max(watermark) AS watermark, sum(total_count)::BIGINT AS dropped FROM judged WHERE late GROUP BY 1
+"""
+
+# Final counts per window of the watermarked update-mode count.
+COUNT_SIGNUPS_UPDATE = f"""
+WITH {DECODED_EVENTS}, {_JUDGED}
+SELECT * FROM kept
+"""
+
+# Windows the watermarked append-mode count has closed.
+COUNT_SIGNUPS_APPEND = f"""
+WITH {DECODED_EVENTS}, {_JUDGED}
+SELECT * FROM kept WHERE window_end <= (SELECT max(max_event_time) - INTERVAL 2 MINUTE FROM batch_windows)
+"""
