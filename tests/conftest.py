@@ -43,7 +43,8 @@ def sf0001(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
-    return f"{os.path.dirname(data_root.rstrip('/'))}/odd" if not os.path.isdir(f"{data_root}/odd") else f"{data_root}/odd"
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return f"{data_root}/odd"
 
 
 @pytest.fixture()

@@ -17,7 +17,7 @@ from pyspark.sql.utils import StreamingQueryException
 
 from signupflow.operators import counts as C
 from signupflow.operators import decode as D
-from signupflow.schemas import ENVELOPE, EVENT_FIELDS
+from signupflow.schemas import ENVELOPE
 from signupflow.streaming import jobs as J
 from signupflow.streaming import replay as R
 
