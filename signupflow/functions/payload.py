@@ -63,14 +63,33 @@ def raw_schema(keys: Iterable[str]) -> str:
     return ", ".join(f"`{k}` STRING" for k in keys)
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def raw_payload(value: Column, keys: Iterable[str] = RAW_PAYLOAD_KEYS) -> Column:
     """Struct of the given payload keys as text, NULL unless the payload is one JSON object.
 
     Keys match case-sensitively, unknown keys are skipped, a JSON number keeps its
     digits and an object or array keeps its JSON text.
+
+    The payload is parsed once, wrapped in brackets as an array of objects: it is one
+    JSON object exactly when that array has a single non-NULL element. Trailing text,
+    a second document, a cut-short document or a top-level array or scalar all fail,
+    and invalid UTF-8 never reaches the parser.
     """
-    parsed = F.from_json(payload_text(value), raw_schema(keys))
-    return F.when(payload_reason(value).isNull(), parsed)
+    return single_document(payload_documents(value, keys))
+
+
+def payload_documents(value: Column, keys: Iterable[str] = RAW_PAYLOAD_KEYS) -> Column:
+    """The payload parsed as `[payload]`: an array of objects with the given keys as text."""
+    fields = ", ".join(f"`{k}`: STRING" for k in keys)
+    text = F.call_function("try_validate_utf8", value)
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{fields}>>", STRICT_JSON)
+
+
+def single_document(docs: Column) -> Column:
+    """The one object of a parsed payload, NULL unless there is exactly one."""
+    return F.when(F.size(docs) == 1, docs.getItem(0))
 
 
 def event_time(text: Column) -> Column:

@@ -48,7 +48,9 @@ def decode_messages(
     if fields is None:
         fields = EVENT_FIELDS if layout == INTENDED else AS_WRITTEN_FIELDS
     fields = list(fields)
-    raw = messages.select(*_envelope(keep), P.raw_payload(F.col("value"), fields).alias("_raw"))
+    kept = ["broker_time" if c == "timestamp" else c for c in keep]
+    parsed = messages.select(*_envelope(keep), P.payload_documents(F.col("value"), fields).alias("_docs"))
+    raw = parsed.select(*kept, P.single_document(F.col("_docs")).alias("_raw"))
     out = []
     for f in fields:
         text = F.col("_raw").getField(f)
@@ -58,7 +60,6 @@ def decode_messages(
             out.append(P.username_as_time(text).alias(f))
         else:
             out.append(text.alias(f))
-    kept = ["broker_time" if c == "timestamp" else c for c in keep]
     return raw.select(*kept, _once(out))
 
 

@@ -16,17 +16,20 @@ ORDER = ["broker_time", "partition", "offset"]
 
 
 def first_per_id(messages: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """One row per non-NULL id (its earliest message) plus every message with a NULL id.
+    """One row per non-NULL id (its earliest message) plus one row per position of the rest.
 
-    `messages` holds one row per topic position with `id`, `broker_time`, `partition`,
-    `offset` and the `carry` columns; the result has `id`, the order columns and `carry`.
+    `messages` holds decoded rows with `id`, `topic`, `broker_time`, `partition`,
+    `offset` and the `carry` columns, copies of a message included; the result has
+    `id`, the order columns and `carry`. A message without an id is keyed by its
+    position, so one aggregate both merges copies and keeps the first of each id.
     """
     carry = [c for c in carry if c not in ORDER and c != "id"]
-    first = (
-        messages.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.min(F.struct(*ORDER, *carry)).alias("m"))
-        .select("id", *[F.col("m").getField(c).alias(c) for c in ORDER + carry])
+    key = F.coalesce(
+        F.concat(F.lit("id:"), F.col("id")),
+        F.concat_ws("/", F.lit("pos:"), F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string")),
+    )
+    return (
+        messages.groupBy(key.alias("_key"))
+        .agg(F.min(F.struct(*ORDER, "id", *carry)).alias("m"))
+        .select(F.col("m").getField("id").alias("id"), *[F.col("m").getField(c).alias(c) for c in ORDER + carry])
     )
-    no_id = messages.where(F.col("id").isNull()).select("id", *ORDER, *carry)
-    return first.unionByName(no_id)

@@ -55,32 +55,34 @@ def distinct_emails_per_hour(events: DataFrame, approx_rsd: float | None = None)
     )
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Reduce a frequency summary to at most k counters (Misra-Gries decrement step)."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
 def heavy_hitters(emails: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
     """Emails holding at least `share` of all rows, from mergeable Misra-Gries summaries.
 
     Each partition folds its Arrow batches into at most `counters` counters, so memory
-    per task is bounded whatever the number of distinct emails. The partition summaries
+    per task is bounded whatever the number of distinct emails. The task function is
+    self-contained, so executors need only pandas, not this package. The partition summaries
     are summed by email; every estimate undercounts by at most n / (counters + 1).
     Reported: emails whose estimate reaches `share` minus that bound, so no true heavy
     hitter is missed. `emails` holds one `email` column, NULLs already removed.
     """
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas as pd
+
+        def reduce_to_counters(counts: pd.Series) -> pd.Series:
+            # Misra-Gries decrement step: subtract the (counters + 1)-th largest count.
+            if len(counts) <= counters:
+                return counts
+            cut = counts.nlargest(counters + 1).iloc[-1]
+            kept = counts - cut
+            return kept[kept > 0]
+
         summary = pd.Series(dtype="int64")
         n = 0
         for batch in batches:
             n += len(batch)
             batch_counts = batch["email"].value_counts()
-            summary = _misra_gries(summary.add(batch_counts, fill_value=0).astype("int64"), counters)
+            summary = reduce_to_counters(summary.add(batch_counts, fill_value=0).astype("int64"))
         rows = pd.DataFrame({"email": summary.index.astype(object), "est": summary.values.astype("int64")})
         total = pd.DataFrame({"email": [None], "est": [n]})
         yield pd.concat([rows, total], ignore_index=True)

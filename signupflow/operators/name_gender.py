@@ -2,7 +2,8 @@
 
 Training and scoring are joins and `groupBy` sums over (n-gram, class) counts, so the
 model is a small table distributed like any other and never passes through the
-driver; only five scalars (class priors and totals) are read back.
+driver; only five scalars (class priors and totals) are read back. Both steps work on
+distinct first names, which repeat far more often than ids.
 """
 
 from __future__ import annotations
@@ -34,9 +35,14 @@ def examples(events: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame, alpha: float = 1.0) -> tuple[DataFrame, dict]:
-    """Per n-gram log-likelihood under each class, plus the priors and the unseen-gram defaults."""
-    grams = labelled.select("label", F.explode(name_grams(F.col("first_name"))).alias("g"))
-    counts = grams.groupBy("g").pivot("label", list(CLASSES)).count().na.fill(0)
+    """Per n-gram log-likelihood under each class, plus the priors and the unseen-gram defaults.
+
+    Examples are first counted per (name, label), so each distinct name is cut into
+    n-grams once and weighted by how often it occurs.
+    """
+    names = labelled.groupBy("first_name", "label").agg(F.count(F.lit(1)).alias("w"))
+    grams = names.select("label", "w", F.explode(name_grams(F.col("first_name"))).alias("g"))
+    counts = grams.groupBy("g").pivot("label", list(CLASSES)).agg(F.sum("w")).na.fill(0)
     stats = (
         counts.agg(
             F.count(F.lit(1)).alias("vocab"),
@@ -45,12 +51,13 @@ def train(labelled: DataFrame, alpha: float = 1.0) -> tuple[DataFrame, dict]:
         .first()
         .asDict()
     )
-    priors = labelled.groupBy().agg(*[F.count_if(F.col("label") == c).alias(f"docs_{c}") for c in CLASSES]).first().asDict()
+    priors = names.groupBy().agg(*[F.sum(F.when(F.col("label") == c, F.col("w"))).alias(f"docs_{c}") for c in CLASSES]).first().asDict()
+    priors = {k: v or 0 for k, v in priors.items()}
     vocab = stats["vocab"]
     docs = sum(priors.values())
     params = {}
     for c in CLASSES:
-        denom = stats[f"tokens_{c}"] + alpha * vocab
+        denom = (stats[f"tokens_{c}"] or 0) + alpha * vocab
         params[f"prior_{c}"] = math.log((priors[f"docs_{c}"] + alpha) / (docs + alpha * len(CLASSES)))
         params[f"unseen_{c}"] = math.log(alpha / denom)
         counts = counts.withColumn(f"lp_{c}", F.log((F.col(c) + alpha) / F.lit(denom)))
@@ -58,19 +65,24 @@ def train(labelled: DataFrame, alpha: float = 1.0) -> tuple[DataFrame, dict]:
 
 
 def predict(items: DataFrame, model: DataFrame, params: dict) -> DataFrame:
-    """Most likely class per id from summed n-gram log-likelihoods and class priors."""
-    grams = items.select("id", F.explode(name_grams(F.col("first_name"))).alias("g"))
-    scored = grams.join(model, "g", "left").groupBy("id").agg(
+    """Most likely class per id from summed n-gram log-likelihoods and class priors.
+
+    Each distinct first name is scored once and the verdict joined back to its ids.
+    """
+    names = items.select("first_name").distinct()
+    grams = names.select("first_name", F.explode(name_grams(F.col("first_name"))).alias("g"))
+    scored = grams.join(model, "g", "left").groupBy("first_name").agg(
         *[F.sum(F.coalesce(F.col(f"lp_{c}"), F.lit(params[f"unseen_{c}"]))).alias(f"s_{c}") for c in CLASSES]
     )
     male = F.col("s_male") + F.lit(params["prior_male"])
     female = F.col("s_female") + F.lit(params["prior_female"])
-    return scored.select("id", F.when(male >= female, F.lit("male")).otherwise(F.lit("female")).alias("predicted"))
+    verdict = scored.select("first_name", F.when(male >= female, F.lit("male")).otherwise(F.lit("female")).alias("predicted"))
+    return items.join(verdict, "first_name").select("id", "predicted")
 
 
 def gender_from_first_name(events: DataFrame, holdout_prefix: str = "f") -> DataFrame:
     """Train on labelled ids not starting with `holdout_prefix` and predict every example."""
-    ex = examples(events).cache()
+    ex = examples(events).persist()
     labelled = ex.where(F.col("label").isNotNull() & ~F.col("id").startswith(holdout_prefix))
     model, params = train(labelled)
     return predict(ex, model, params)

@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 from signupflow.operators import counts as C
 from signupflow.schemas import EVENT_FIELDS
 from signupflow.session import prepare, run_folder
-from signupflow.sources.tables import MESSAGES
+from signupflow.sources.tables import MESSAGES, landed_table_stream_location
 from signupflow.streaming import jobs as J
 from signupflow.streaming import replay as R
 
 DEFAULT_FAILING = 7, 3
 
 
-def landed_topic(data_dir: str) -> J.StreamSource:
-    """The landed topic file of a data folder as a stream source."""
-    return J.StreamSource(path=data_dir, file_glob=f"{MESSAGES}.parquet")
+def landed_topic(spark: SparkSession, data_dir: str) -> J.StreamSource:
+    """The landed topic of a data folder (one file or a folder of part files) as a stream source."""
+    folder, file_glob = landed_table_stream_location(spark, data_dir, MESSAGES)
+    return J.StreamSource(path=folder, file_glob=file_glob)
 
 
 def default_failing(batch_id):
@@ -36,7 +37,7 @@ def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user store after ingesting the whole topic from its earliest message."""
     prepare(spark)
     run = run_folder(spark, "ingest_users")
-    J.ingest_users(spark, landed_topic(data_dir), f"{run}/users", f"{run}/checkpoint", trigger="available_now")
+    J.ingest_users(spark, landed_topic(spark, data_dir), f"{run}/users", f"{run}/checkpoint", trigger="available_now")
     return spark.read.parquet(f"{run}/users").select(*EVENT_FIELDS)
 
 
@@ -44,7 +45,7 @@ def ingest_users_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user store after a deduplicating ingest: each sign-up id once."""
     prepare(spark)
     run = run_folder(spark, "ingest_users_deduplicated")
-    J.ingest_users_deduplicated(spark, landed_topic(data_dir), f"{run}/users", f"{run}/checkpoint", trigger="available_now")
+    J.ingest_users_deduplicated(spark, landed_topic(spark, data_dir), f"{run}/users", f"{run}/checkpoint", trigger="available_now")
     return spark.read.parquet(f"{run}/users/rows").select(*EVENT_FIELDS)
 
 
@@ -58,7 +59,7 @@ def count_signups_per_batch(spark: SparkSession, data_dir: str, first_start: str
 
     J.count_signups_per_batch(
         spark,
-        landed_topic(data_dir),
+        landed_topic(spark, data_dir),
         f"{run}/counts",
         f"{run}/checkpoint",
         trigger="available_now",
@@ -73,7 +74,7 @@ def count_signups_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     run = run_folder(spark, "count_signups_complete")
     J.count_signups_stateful(
-        spark, landed_topic(data_dir), f"{run}/counts", f"{run}/checkpoint", mode="complete", trigger="available_now"
+        spark, landed_topic(spark, data_dir), f"{run}/counts", f"{run}/checkpoint", mode="complete", trigger="available_now"
     )
     return J.stateful_store_result(spark, f"{run}/counts", "complete")
 
@@ -84,7 +85,7 @@ def sink_error_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "sink_error_isolation")
     J.sink_error_isolation(
         spark,
-        landed_topic(data_dir),
+        landed_topic(spark, data_dir),
         f"{run}/users",
         f"{run}/dead_letters",
         f"{run}/checkpoint",
@@ -102,7 +103,7 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "replay_dead_letters")
     J.sink_error_isolation(
         spark,
-        landed_topic(data_dir),
+        landed_topic(spark, data_dir),
         f"{run}/users",
         f"{run}/dead_letters",
         f"{run}/checkpoint",
@@ -122,7 +123,7 @@ def ingest_and_count_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "ingest_and_count_per_batch")
     J.ingest_and_count_per_batch(
         spark,
-        landed_topic(data_dir),
+        landed_topic(spark, data_dir),
         f"{run}/users",
         f"{run}/counts",
         f"{run}/checkpoint",
@@ -137,7 +138,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     run = run_folder(spark, "quarantine_bad_messages")
     J.quarantine_bad_messages(
-        spark, landed_topic(data_dir), f"{run}/users", f"{run}/quarantine", f"{run}/checkpoint", trigger="available_now"
+        spark, landed_topic(spark, data_dir), f"{run}/users", f"{run}/quarantine", f"{run}/checkpoint", trigger="available_now"
     )
     return spark.read.parquet(f"{run}/quarantine").select("partition", "offset", "reason", "value")
 
@@ -146,7 +147,7 @@ def archive_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw archive, partitioned by broker date, each topic position once."""
     prepare(spark)
     run = run_folder(spark, "archive_raw_messages")
-    J.archive_raw_messages(spark, landed_topic(data_dir), f"{run}/archive", f"{run}/checkpoint", trigger="available_now")
+    J.archive_raw_messages(spark, landed_topic(spark, data_dir), f"{run}/archive", f"{run}/checkpoint", trigger="available_now")
     archive = spark.read.parquet(f"{run}/archive")
     return archive.select(
         "key", "value", "topic", "partition", "offset", "timestamp", "timestampType", F.col("broker_date").cast("date")
@@ -157,5 +158,5 @@ def topic_tap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw messages as text with a UTF-8 flag, as the tap writes them to its sink."""
     prepare(spark)
     run = run_folder(spark, "topic_tap")
-    J.topic_tap(spark, landed_topic(data_dir), f"{run}/tap", f"{run}/checkpoint", trigger="available_now")
+    J.topic_tap(spark, landed_topic(spark, data_dir), f"{run}/tap", f"{run}/checkpoint", trigger="available_now")
     return spark.read.parquet(f"{run}/tap")

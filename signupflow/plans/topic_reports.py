@@ -59,7 +59,8 @@ def schema_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per intended field: how often it has a value and how often the as-written schema loses it."""
     prepare(spark)
     messages = read_messages(spark, data_dir)
-    raw = messages.select(D.P.raw_payload(F.col("value"), RAW_PAYLOAD_KEYS).alias("_raw"))
+    parsed = messages.select(D.P.payload_documents(F.col("value"), RAW_PAYLOAD_KEYS).alias("_docs"))
+    raw = parsed.select(D.P.single_document(F.col("_docs")).alias("_raw"))
     cols = []
     for f in EVENT_FIELDS:
         text = F.col("_raw").getField(f)
@@ -94,7 +95,7 @@ def late_events_report(spark: SparkSession, data_dir: str, delay_seconds: float
 
 def dedupe_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sign-up id kept once, at its first position; messages without an id all kept."""
-    rows = unique_messages(spark, data_dir, ["id", "timestamp"])
+    rows = decoded_topic(spark, data_dir, fields=["id", "timestamp"], keep=POSITION_KEEP)
     first = dedupe.first_per_id(rows, carry=["timestamp"])
     return first.select("partition", "offset", "id", F.col("timestamp").alias("event_time"))
 

@@ -27,6 +27,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when `path` is a folder (a table written as many part files)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def landed_table_stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter for streaming a landed table.
+
+    A table written by Spark is a folder of part files and streams as that folder; a
+    single-file table streams from the data folder, filtered to its file name.
+    """
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return path, None
+    return data_dir, f"{name}.parquet"
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed topic as a batch frame with the envelope columns."""
     return spark.read.schema(ENVELOPE).parquet(table_path(data_dir, MESSAGES))

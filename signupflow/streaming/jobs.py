@@ -178,8 +178,7 @@ def ingest_users_deduplicated(
             F.concat_ws("/", F.lit("pos:"), F.col("topic"), F.col("partition"), F.col("offset")),
         )
         first = (
-            D.distinct_positions(df)
-            .withColumn("_key", key)
+            df.withColumn("_key", key)
             .groupBy("_key")
             .agg(F.min(F.struct(*ORDER, *EVENT_FIELDS)).alias("m"))
             .select("_key", *[F.col("m").getField(c).alias(c) for c in EVENT_FIELDS])

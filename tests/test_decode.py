@@ -48,8 +48,10 @@ def decode_one(spark, value, layout=D.INTENDED):
 
 @pytest.mark.parametrize(
     "value",
-    [None, b"", b"junk", b'{"id": "x", "first_', b'[{"id": "x"}]', b'"text"', b"123", b"null", b'{"id": "x"} trailing', b"A\xff"],
-    ids=["null", "empty", "junk", "cut_short", "array", "string", "number", "json_null", "trailing_text", "invalid_utf8"],
+    [None, b"", b"junk", b'{"id": "x", "first_', b'[{"id": "x"}]', b'"text"', b"123", b"null", b'{"id": "x"} trailing',
+     b"A\xff", b"{'id': 'x'}", b'{"id": NaN}', b'{"id": "a"}, {"id": "b"}', b'{"id": "a"}{"id": "b"}', b"   "],
+    ids=["null", "empty", "junk", "cut_short", "array", "string", "number", "json_null", "trailing_text", "invalid_utf8",
+         "single_quotes", "nan", "two_documents", "two_documents_joined", "blank"],
 )
 def test_undecodable_payload_gives_all_null_row(spark, value):
     row = decode_one(spark, value)
