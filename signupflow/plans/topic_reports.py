@@ -13,7 +13,7 @@ from signupflow.operators import decode as D
 from signupflow.operators import dedupe, emails, identity, name_gender, quality
 from signupflow.operators.decode import AS_WRITTEN, INTENDED
 from signupflow.schemas import EVENT_FIELDS, RAW_PAYLOAD_KEYS
-from signupflow.session import prepare
+from signupflow.session import checkpoint_root, prepare
 from signupflow.sources.tables import read_messages
 
 POSITION_KEEP = ("topic", "partition", "offset", "timestamp")
@@ -131,6 +131,7 @@ def heavy_hitter_emails_approx(spark: SparkSession, data_dir: str, share: float
 
 def link_user_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sign-up ids grouped into people by shared email or phone, directly or transitively."""
+    checkpoint_root(spark)
     return identity.identity_groups(decoded_topic(spark, data_dir, fields=["id", "email", "phone"]))
 
 
