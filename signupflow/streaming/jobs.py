@@ -476,6 +476,7 @@ def publish_signups(
     copy_horizon: str = "1 hour",
     trigger: str = "available_now",
     flat_store: str | None = None,
+    publish_log: str | None = None,
 ) -> StreamingQuery:
     """Publish newly landed profile replies as keyless JSON sign-up events, each reply once.
 
@@ -486,6 +487,9 @@ def publish_signups(
     when `servers` is given, else landed files under `topic_path`, one partition per
     micro-batch so a replayed batch replaces its own messages). With `flat_store`, the
     accepted replies are also landed there as flat rows with the address parts apart.
+    With `publish_log`, each published event's `source_id`, `id` and publish time are
+    logged there; the batch's events are checkpointed first, so the random ids in the
+    log and on the topic are the same.
     """
     prepare(spark)
     reader = spark.readStream.schema(REPLY_SCHEMA)
@@ -506,7 +510,12 @@ def publish_signups(
             flat = PR.flattened(df)
             if flat_store:
                 B.write_batches(flat.withColumn(B.EPOCH, F.lit(batch_id).cast("bigint")), flat_store)
-            messages = PR.encode_events(PR.signup_events(flat))
+            events = PR.signup_events(flat)
+            if publish_log:
+                events = events.checkpoint()
+                log_rows = events.select("source_id", "id", "timestamp", F.lit(batch_id).cast("bigint").alias(B.EPOCH))
+                B.write_batches(log_rows, publish_log)
+            messages = PR.encode_events(events)
             if servers:
                 write_topic(messages, topic, servers=servers)
             else:

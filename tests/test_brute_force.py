@@ -435,6 +435,9 @@ def test_profiles_reject_flatten_publish(spark, data):
         assert [r[c] for c in cols] == leaves
         assert r.ignored_results == ignored
     events = {r.source_id: r for r in profiles.publish_signups(spark, data_dir).collect()}
+    assert set(events) == set(want_flat)
+    built = profiles.signup_events(spark, data_dir)
+    assert built.columns == profiles.publish_signups(spark, data_dir).columns and built.count() == len(want_flat)
     for sid, (leaves, _) in want_flat.items():
         parts = leaves[3:8]
         want_address = None if any(p is None for p in parts) else f"{parts[0]} {parts[1]}, {parts[2]}, {parts[3]}, {parts[4]}"
