@@ -22,11 +22,23 @@ def reject_bad_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.rejected(judged(spark, data_dir))
 
 
-def flatten_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted replies as flat rows of their first result's leaves."""
+def flattened_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted replies as flat rows of their first result's leaves (batch)."""
     return PR.flattened(judged(spark, data_dir))
 
 
+def flatten_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat table the publish stream lands alongside the topic, read back."""
+    prepare(spark)
+    run = run_folder(spark, "flatten_profiles")
+    folder, glob = landed_table_stream_location(spark, data_dir, PROFILE_RESPONSES)
+    jobs.publish_signups(
+        spark, folder, f"{run}/rejects", f"{run}/checkpoint", topic_path=f"{run}/topic",
+        file_glob=glob, flat_store=f"{run}/flat",
+    )
+    return spark.read.parquet(f"{run}/flat").drop("epoch")
+
+
 def signup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat sign-up events built from accepted replies, as the publisher sends them (not published)."""
     return PR.signup_events(PR.flattened(judged(spark, data_dir)))

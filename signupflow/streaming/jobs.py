@@ -289,13 +289,15 @@ def sink_error_isolation(
     store: str,
     dead_letters: str,
     checkpoint: str,
-    on_error: str = "continue",
+    on_error: str = "fail",
     fails: Callable[[Column], Column] | None = None,
     replay_first_start: str | None = None,
     trigger: str = "continuous",
     report: RunReport | None = None,
 ) -> StreamingQuery:
-    """Ingest where a failing store write does not stop the stream (`on_error="continue"`).
+    """Ingest with a guarded store write: by default (`on_error="fail"`) a failed write stops
+    the stream, which replays the batch on restart; with `on_error="continue"` the stream
+    goes on and the failed batch lands in the dead-letter table.
 
     Live, each micro-batch's write is guarded and a failed batch goes whole to the
     dead-letter table. In a replay (`replay_first_start`), the failure policy `fails`
