@@ -17,30 +17,42 @@ from pyspark.sql import functions as F
 from signupflow.functions.text import normalized_email, phone_digits
 
 
-def link_edges(events: DataFrame) -> DataFrame:
-    """Distinct (id, key) edges: `e:<email>` for a non-empty normalized email, `p:<digits>` for a phone."""
+NODE = "n:"
+
+
+def link_edges(events: DataFrame, with_nodes: bool = False) -> DataFrame:
+    """Distinct (id, key) edges: `e:<email>` for a non-empty normalized email, `p:<digits>` for a phone.
+
+    With `with_nodes`, every id also gets the marker key `n:`, so one pass over the
+    events yields both the nodes and the edges.
+    """
     email = normalized_email(F.col("email"))
     phone = phone_digits(F.col("phone"))
-    keys = F.array(
+    keys = [
         F.when(F.length(email) > 0, F.concat(F.lit("e:"), email)),
         F.when(phone.isNotNull(), F.concat(F.lit("p:"), phone)),
-    )
+    ]
+    if with_nodes:
+        keys.append(F.lit(NODE))
     return (
         events.where(F.col("id").isNotNull())
-        .select("id", F.explode(keys).alias("key"))
+        .select("id", F.explode(F.array(*keys)).alias("key"))
         .where(F.col("key").isNotNull())
         .distinct()
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 3, max_rounds: int = 100) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 3, max_rounds: int = 100, persist_edges: bool = True
+) -> DataFrame:
     """Component label (smallest id) of every node of `nodes(id)` over bipartite `edges(id, key)`.
 
     `edges` is persisted for the rounds; each round's labels are cached and the previous
     round's released, and every `checkpoint_every` rounds the labels are checkpointed to
     the shared checkpoint folder so a lost executor never replays more than a few rounds.
     """
-    edges = edges.persist()
+    if persist_edges:
+        edges = edges.persist()
     labels = nodes.select("id", F.col("id").alias("label"))
     previous = None
     try:
@@ -62,12 +74,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
                 return labels
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     finally:
-        edges.unpersist()
+        if persist_edges:
+            edges.unpersist()
 
 
 def identity_groups(events: DataFrame) -> DataFrame:
     """One row per distinct non-NULL id: `group_id` (smallest id of its component) and `group_size`."""
-    nodes = events.where(F.col("id").isNotNull()).select("id").distinct()
-    labels = connected_components(nodes, link_edges(events))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
+    tagged = link_edges(events, with_nodes=True).persist()
+    try:
+        nodes = tagged.where(F.col("key") == NODE).select("id")
+        edges = tagged.where(F.col("key") != NODE)
+        labels = connected_components(nodes, edges, persist_edges=False)
+        sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+        return labels.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
+    finally:
+        tagged.unpersist()
