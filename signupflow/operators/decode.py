@@ -85,5 +85,14 @@ def classify_messages(messages: DataFrame, keep: Sequence[str] = ("partition", "
 
 
 def distinct_positions(df: DataFrame, position: Sequence[str] = POSITION) -> DataFrame:
-    """Keep one row per topic position; rows sharing a position are copies of one message."""
-    return df.dropDuplicates(list(position))
+    """Keep one row per topic position; rows sharing a position are copies of one message.
+
+    Copies are equal in every column, and `df` holds the position plus values computed
+    from the message alone, so a plain `distinct()` removes them. It is planned as a
+    hash aggregate with no buffers, where `dropDuplicates` on the position would need a
+    sort-based aggregate to carry the string columns.
+    """
+    missing = [c for c in position if c not in df.columns]
+    if missing:
+        raise ValueError(f"distinct_positions needs the position columns, missing {missing}")
+    return df.distinct()
