@@ -11,11 +11,15 @@ checkpointed every few rounds so the lineage stays short.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signupflow.functions.text import normalized_email, phone_digits
 
+log = logging.getLogger(__name__)
+
 
 NODE = "n:"
 
@@ -70,6 +74,7 @@ def connected_components(
                 previous.unpersist()
             previous = updated
             labels = updated.select("id", "label")
+            log.info("label propagation round %s: %s labels moved", round_no, changed)
             if changed == 0:
                 return labels
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
