@@ -9,12 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER = ["broker_time", "partition", "offset"]
 
 
+def message_key() -> Column:
+    """`id:<id>` for a message with an id, else `pos:/<topic>/<partition>/<offset>`."""
+    position = F.concat_ws(
+        "/", F.lit("pos:"), F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string")
+    )
+    return F.coalesce(F.concat(F.lit("id:"), F.col("id")), position)
+
+
 def first_per_id(messages: DataFrame, carry: Sequence[str]) -> DataFrame:
     """One row per non-NULL id (its earliest message) plus one row per position of the rest.
 
@@ -24,12 +32,8 @@ def first_per_id(messages: DataFrame, carry: Sequence[str]) -> DataFrame:
     position, so one aggregate both merges copies and keeps the first of each id.
     """
     carry = [c for c in carry if c not in ORDER and c != "id"]
-    key = F.coalesce(
-        F.concat(F.lit("id:"), F.col("id")),
-        F.concat_ws("/", F.lit("pos:"), F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string")),
-    )
     return (
-        messages.groupBy(key.alias("_key"))
+        messages.groupBy(message_key().alias("_key"))
         .agg(F.min(F.struct(*ORDER, "id", *carry)).alias("m"))
         .select(F.col("m").getField("id").alias("id"), *[F.col("m").getField(c).alias(c) for c in ORDER + carry])
     )

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from signupflow.operators import counts as C
 from signupflow.operators import decode as D
 from signupflow.operators import profiles as PR
-from signupflow.operators.dedupe import ORDER
+from signupflow.operators.dedupe import ORDER, message_key
 from signupflow.schemas import ENVELOPE, EVENT_FIELDS, TOPIC
 from signupflow.sinks.stores import topic_messages, write_topic
 from signupflow.session import prepare
@@ -172,23 +172,15 @@ def ingest_users_deduplicated(
     messages = D.decode_messages(source.read(spark, "earliest"), keep=("topic", "partition", "offset", "timestamp"))
 
     def each(df: DataFrame, batch_id: int) -> None:
-        spark_ = df.sparkSession
-        key = F.coalesce(
-            F.concat(F.lit("id:"), F.col("id")),
-            F.concat_ws("/", F.lit("pos:"), F.col("topic"), F.col("partition"), F.col("offset")),
-        )
         first = (
-            df.withColumn("_key", key)
-            .groupBy("_key")
+            df.groupBy(message_key().alias("_key"))
             .agg(F.min(F.struct(*ORDER, *EVENT_FIELDS)).alias("m"))
             .select("_key", *[F.col("m").getField(c).alias(c) for c in EVENT_FIELDS])
         )
-        try:
-            seen = spark_.read.parquet(seen_path).where(F.col(B.EPOCH) < batch_id).select("_key")
+        if _exists(spark, seen_path):
+            seen = spark.read.schema(f"_key STRING, {B.EPOCH} BIGINT").parquet(seen_path)
+            seen = seen.where(F.col(B.EPOCH) < batch_id).select("_key")
             first = first.join(seen, "_key", "left_anti")
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-                raise
         first = B.tag_batch(first, batch_id).persist()
         try:
             B.write_batches(first.select(*EVENT_FIELDS, "batch_id", B.EPOCH), rows_path)

@@ -270,3 +270,11 @@ def test_deduplicated_ingest_remembers_ids_across_restarts(spark, scratch, landi
     J.ingest_users_deduplicated(spark, source(landing), f"{scratch}/users", f"{scratch}/ck", trigger="available_now")
     ids = sorted(r.id for r in spark.read.parquet(f"{scratch}/users/rows").collect())
     assert ids == sorted([f"id-{i}" for i in range(9)] + ["id-500"])
+
+
+def test_deduplicated_ingest_survives_an_empty_first_batch(spark, scratch):
+    folder = f"{scratch}/landing"
+    land(spark, folder, 0, [], 0)
+    land(spark, folder, 1, [event(1, 10), event(1, 10)], 0)
+    J.ingest_users_deduplicated(spark, J.StreamSource(path=folder, max_per_trigger=1), f"{scratch}/users", f"{scratch}/ck", trigger="available_now")
+    assert [r.id for r in spark.read.parquet(f"{scratch}/users/rows").collect()] == ["id-1"]
