@@ -106,46 +106,55 @@ def batch_window_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def batch_watermarks(per_batch_window: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Watermark in force during each batch: the greatest event time of all earlier batches minus `delay`.
+# Which watermark judges a batch's rows late: the one computed from all earlier batches
+# (`CURRENT`, the rule the count jobs specify), or the one the previous batch ran under
+# (`PREVIOUS`, what Spark's stateful operators apply since Spark 3.4, so that chained
+# stateful operators never drop rows an upstream operator emitted in time).
+CURRENT = 1
+PREVIOUS = 2
+
+
+def batch_watermarks(per_batch_window: DataFrame, delay: str = WATERMARK_DELAY, lag: int = CURRENT) -> DataFrame:
+    """Watermark that judges each batch: the greatest event time of the batches `lag` or more
+    before it, minus `delay` (`lag=1`: all earlier batches).
 
     The first batch with rows has none. The running maximum runs over one row per
     trigger interval with data, a table bounded by the time span.
     """
     per_batch = per_batch_window.groupBy("batch_id").agg(F.max("max_event_time").alias("max_event_time"))
-    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -lag)
     return per_batch.select(
         "batch_id",
         (F.max("max_event_time").over(earlier) - F.expr(f"INTERVAL {delay}")).alias("watermark"),
     )
 
 
-def judged_batch_windows(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+def judged_batch_windows(events: DataFrame, delay: str = WATERMARK_DELAY, lag: int = CURRENT) -> DataFrame:
     """Per (batch, window) counts with the batch's watermark and `late`: the window ends at or before it.
 
     The join of the two small tables is left to adaptive execution, which broadcasts
     the per-batch side when its measured size allows and shuffles otherwise.
     """
     per_batch_window = batch_window_counts(events)
-    marks = batch_watermarks(per_batch_window, delay)
+    marks = batch_watermarks(per_batch_window, delay, lag)
     return per_batch_window.join(marks, "batch_id", "left").withColumn(
         "late", F.coalesce(F.col("window.end") <= F.col("watermark"), F.lit(False))
     )
 
 
-def watermark_dropped_rows(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+def watermark_dropped_rows(events: DataFrame, delay: str = WATERMARK_DELAY, lag: int = CURRENT) -> DataFrame:
     """Per batch with at least one dropped row: its watermark and the number of rows dropped."""
     return (
-        judged_batch_windows(events, delay)
+        judged_batch_windows(events, delay, lag)
         .where("late")
         .groupBy("batch_id")
         .agg(F.max("watermark").alias("watermark"), F.sum("total_count").alias("dropped"))
     )
 
 
-def watermarked_window_counts(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+def watermarked_window_counts(events: DataFrame, delay: str = WATERMARK_DELAY, lag: int = CURRENT) -> DataFrame:
     """Final per-window counts of a stateful count with a watermark: late rows are dropped."""
-    kept = judged_batch_windows(events, delay).where(~F.col("late"))
+    kept = judged_batch_windows(events, delay, lag).where(~F.col("late"))
     totals = [F.sum(c).cast("bigint").alias(c) for c in ("male_count", "female_count", "total_count")]
     return flatten_window(kept.groupBy("window").agg(*totals))
 

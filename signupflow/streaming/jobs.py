@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from signupflow.operators import counts as C
 from signupflow.operators import decode as D
@@ -82,6 +82,7 @@ class RunReport:
     failed: B.FailedBatches = field(default_factory=B.FailedBatches)
     dropped_by_watermark: int = 0
     batches: int = 0
+    listener: tuple | None = field(default=None, repr=False)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -98,16 +99,54 @@ def _trigger(writer, trigger: str):
     return writer.trigger(processingTime=trigger)
 
 
+class _ProgressTally(StreamingQueryListener):
+    """Adds every batch's progress of one query to a run report, however long the run."""
+
+    def __init__(self, report: RunReport) -> None:
+        self.report = report
+        self.query_id: str | None = None
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        if self.query_id is not None and str(p.id) != self.query_id:
+            return
+        self.report.batches += 1
+        for op in p.stateOperators or []:
+            self.report.dropped_by_watermark += op.numRowsDroppedByWatermark
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
+def _start(spark: SparkSession, writer, report: RunReport | None) -> StreamingQuery:
+    """Start a query, with a listener feeding `report` when one is given."""
+    if report is None:
+        return writer.start()
+    tally = _ProgressTally(report)
+    spark.streams.addListener(tally)
+    query = writer.start()
+    tally.query_id = str(query.id)
+    report.listener = (spark, tally)
+    return query
+
+
 def _finish(query: StreamingQuery, trigger: str, report: RunReport | None = None) -> StreamingQuery:
     if trigger == "available_now":
-        query.awaitTermination()
-        if report is not None:
-            for p in query.recentProgress:
-                report.batches += 1
-                for op in p.stateOperators or []:
-                    report.dropped_by_watermark += op.numRowsDroppedByWatermark
-            if report.dropped_by_watermark:
-                log.warning("watermark dropped %s late rows", report.dropped_by_watermark)
+        try:
+            query.awaitTermination()
+        finally:
+            if report is not None and report.listener is not None:
+                spark, tally = report.listener
+                spark.streams.removeListener(tally)
+                report.listener = None
+        if report is not None and report.dropped_by_watermark:
+            log.warning("watermark dropped %s late rows", report.dropped_by_watermark)
     return query
 
 
@@ -259,7 +298,7 @@ def count_signups_stateful(
         B.write_batches(rows, f"{count_store}/{'snapshots' if mode == 'complete' else 'changes'}")
 
     writer = counts.writeStream.outputMode(mode).foreachBatch(each).option("checkpointLocation", checkpoint)
-    q = _trigger(writer, trigger).start()
+    q = _start(spark, _trigger(writer, trigger), report)
     return _finish(q, trigger, report)
 
 

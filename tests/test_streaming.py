@@ -23,6 +23,7 @@ from signupflow.streaming import replay as R
 
 DAY = dt.datetime(2024, 1, 1)
 START = "2024-01-01 00:00:00"
+START_OF_TOPIC = "2026-03-02 00:00:00"
 
 # Event times (seconds after midnight) per batch: the late-event fixture.
 LATE_BATCHES = [
@@ -278,3 +279,31 @@ def test_deduplicated_ingest_survives_an_empty_first_batch(spark, scratch):
     land(spark, folder, 1, [event(1, 10), event(1, 10)], 0)
     J.ingest_users_deduplicated(spark, J.StreamSource(path=folder, max_per_trigger=1), f"{scratch}/users", f"{scratch}/ck", trigger="available_now")
     assert [r.id for r in spark.read.parquet(f"{scratch}/users/rows").collect()] == ["id-1"]
+
+
+def test_watermark_backfill_matches_stream_on_the_landed_topic(spark, scratch, sf0001):
+    """The real topic landed as one file per broker hour, so each micro-batch is one hour."""
+    hour = C.broker_batch_id(F.col("timestamp"), START_OF_TOPIC, trigger_micros=3_600_000_000)
+    landing = f"{scratch}/landing"
+    messages = spark.read.schema(ENVELOPE).parquet(f"{sf0001}/signup_messages.parquet")
+    messages.withColumn("h", hour).repartition("h").write.partitionBy("h").parquet(landing)
+    for root, _, files in os.walk(landing):
+        if "h=" in root:
+            stamp = 1_700_000_000 + int(root.rsplit("h=", 1)[1]) * 10
+            for f in files:
+                os.utime(os.path.join(root, f), (stamp, stamp))
+    report = J.RunReport()
+    J.count_signups_stateful(
+        spark, J.StreamSource(path=landing, max_per_trigger=1), f"{scratch}/counts", f"{scratch}/ck",
+        mode="update", watermark="2 minutes", trigger="available_now", report=report,
+    )
+    streamed = {r.window_start: (r.male_count, r.female_count, r.total_count) for r in J.stateful_store_result(spark, f"{scratch}/counts", "update").collect()}
+    rows = D.decode_messages(messages, fields=["gender", "timestamp"], keep=("timestamp",))
+    events = rows.select(C.broker_batch_id(F.col("broker_time"), START_OF_TOPIC, trigger_micros=3_600_000_000).alias("batch_id"), "gender", "timestamp")
+    # Spark judges a batch's rows against the watermark the previous batch ran under.
+    live = C.watermarked_window_counts(events, lag=C.PREVIOUS)
+    assert streamed == {r.window_start: (r.male_count, r.female_count, r.total_count) for r in live.collect()}
+    dropped = sum(r.dropped for r in C.watermark_dropped_rows(events, lag=C.PREVIOUS).collect())
+    assert report.dropped_by_watermark == dropped > 0
+    specified = C.watermarked_window_counts(events).select("window_start")
+    assert specified.count() <= len(streamed)
