@@ -307,3 +307,12 @@ def test_watermark_backfill_matches_stream_on_the_landed_topic(spark, scratch, s
     assert report.dropped_by_watermark == dropped > 0
     specified = C.watermarked_window_counts(events).select("window_start")
     assert specified.count() <= len(streamed)
+
+
+def test_stream_jobs_read_a_topic_written_as_part_files(spark, scratch, sf0001):
+    from signupflow.plans import streams as plans
+
+    data = f"{scratch}/data"
+    spark.read.parquet(f"{sf0001}/signup_messages.parquet").repartition(4).write.parquet(f"{data}/signup_messages.parquet")
+    stored = plans.ingest_users(spark, data)
+    assert stored.count() == spark.read.parquet(f"{sf0001}/signup_messages.parquet").count()
