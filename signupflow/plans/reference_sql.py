@@ -350,3 +350,33 @@ COUNT_SIGNUPS_APPEND = f"""
 WITH {DECODED_EVENTS}, {_JUDGED}
 SELECT * FROM kept WHERE window_end <= (SELECT max(max_event_time) - INTERVAL 2 MINUTE FROM batch_windows)
 """
+
+_USERNAME = "json_extract_string(doc, '$.username')"
+_USERNAME_TIME = (
+    f"CASE WHEN regexp_matches({_USERNAME}, '^\\d{{4}}(-\\d{{2}}(-\\d{{2}})?)?$') THEN try_cast("
+    f"CASE length({_USERNAME}) WHEN 4 THEN {_USERNAME} || '-01-01' WHEN 7 THEN {_USERNAME} || '-01' "
+    f"ELSE {_USERNAME} END || 'T00:00:00Z' AS TIMESTAMPTZ) END"
+)
+
+# Per intended field: rows with a value and those the original consumer schema loses.
+SCHEMA_MISMATCH_REPORT = f"""
+WITH {DECODED_EVENTS},
+both_schemas AS (
+  SELECT {", ".join(_field(f) for f in EVENT_FIELDS)},
+         CASE WHEN reason IS NULL THEN json_extract_string(doc, '$._id') END AS w_id,
+         CASE WHEN reason IS NULL THEN {_USERNAME_TIME} END AS w_username
+  FROM classified
+),
+wide AS (
+  SELECT {", ".join(f'count("{f}") AS "{f}_filled"' for f in EVENT_FIELDS)},
+         count(*) FILTER (WHERE id IS NOT NULL AND w_id IS NULL) AS id_lost,
+         count(*) FILTER (WHERE username IS NOT NULL AND w_username IS NULL) AS username_lost
+  FROM both_schemas
+)
+{" UNION ALL ".join(
+    f"SELECT '{f}' AS field, \"{f}_filled\" AS intended_filled, "
+    + ("id_lost" if f == "id" else "username_lost" if f == "username" else f'"{f}_filled"' if f == "dob" else "0")
+    + " AS lost FROM wide"
+    for f in EVENT_FIELDS
+)}
+"""
