@@ -28,8 +28,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any benchmark passage."""
-    found = decontamination.find_benchmark(docs, read(spark, folder, "benchmark"))
-    return found.where("n_hit = 0").select(*docs.columns)
+    return decontamination.drop_contaminated(docs, read(spark, folder, "benchmark"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

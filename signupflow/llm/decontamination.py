@@ -1,126 +1,134 @@
 """Finding benchmark text in training documents with a positional index of test words.
 
-The index holds a posting (document, position) for every occurrence of the benchmark's
-rare words, the only lists a search starts from. Subtracting a word's position in the
-benchmark item from its position in the document lines up the lists of one item: words of
-a copied passage share one offset. Where the rarest words of a window agree on an offset,
-the whole window is compared word by word, so matches are exact. Items whose rare words
-stand close to their places, but not exactly there, are proximity matches.
+Every benchmark window is searched by its rarest word, counted over all documents. The index
+stores a posting for each place where such a word stands: document, position, and the words
+around it. Subtracting the word's place in the window from its position lines the window up
+with the document; where the lists of the other words agree on that offset the passage is
+an exact match, and where most of them lie within a few words of it, a proximity match.
+
+The words around a posting spare the search from reading the lists of common words, which
+hold most of the corpus. Documents are split into words where they lie; only postings and
+matches move between machines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signupflow.llm.common import staged, words
 
-#: Word lists intersected per window before the comparison with the text.
-LISTS = 3
+#: Index words that are broadcast at once; a larger benchmark is indexed in several passes.
+BROADCAST_WORDS = 200_000
+#: Share of a window's words that a proximity match must hold.
+NEAR_SHARE = 0.8
 
 
-def positions(docs: DataFrame) -> DataFrame:
-    """One row per word: doc_id, position from 0, word."""
-    return docs.select("doc_id", F.posexplode(words(F.col("text"))).alias("position", "word"))
+def rarest_words(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """One row per index word: word, and the windows it answers for as (words, before, ids).
 
+    `before` is the word's place in the window; ids are the items that hold the window.
+    """
+    items = benchmark.select(F.col("item_id").cast("string").alias("id"), words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    span = F.least(F.lit(window), F.size("words"))
+    starts = F.sequence(F.lit(1), F.size("words") - span + 1)
+    windows = items.select("id", F.explode(F.transform(starts, lambda s: F.slice("words", s, span))).alias("words"))
+    windows = staged(windows.groupBy("words").agg(F.collect_set("id").alias("ids")), "benchmark_windows")
+    vocabulary = staged(windows.select(F.explode("words").alias("word")).distinct(), "benchmark_vocabulary")
+    counts = docs.select(F.explode(words(F.col("text"))).alias("word")).join(vocabulary, "word").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    places = windows.select("words", "ids", F.posexplode("words").alias("before", "word")).join(staged(counts, "benchmark_word_counts"), "word", "left")
+    rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "before"))
+    chosen = places.groupBy("words").agg(rarest.alias("rarest"), F.first("ids").alias("ids"))
+    chosen = chosen.groupBy("rarest.word").agg(F.collect_list(F.struct("words", "rarest.before", "ids")).alias("windows"))
+    return staged(chosen, "index_words")
+
+
+def text_key(text: Column) -> Column:
+    """Tells apart the texts of rows that share an id."""
+    return F.xxhash64(text)
+
+
+def postings(docs: DataFrame, index_words: DataFrame, reach: int) -> DataFrame:
+    """The index: doc_id, text_key, word, position, and `around`, up to `reach` words on both sides."""
+    texts = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), words(F.col("text")).alias("words"))
+    places = texts.select("doc_id", "text_key", "words", F.posexplode("words").alias("position", "word"))
+    passes = max(1, -(-index_words.count() // BROADCAST_WORDS))
+    found = None
+    for i in range(passes):
+        searched = index_words.select("word").where(F.pmod(F.xxhash64("word"), F.lit(passes)) == i)
+        part = places.join(F.broadcast(searched), "word").select(
+            "doc_id",
+            "text_key",
+            "word",
+            "position",
+            F.slice("words", F.greatest(F.col("position") - reach, F.lit(0)) + 1, F.least("position", F.lit(reach)) + reach + 1).alias("around"),
+        )
+        found = part if found is None else found.union(part)
+    return staged(found, "postings")
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, slack: int = 5) -> DataFrame:
+    """The documents that hold benchmark passages: doc_id, text_key, n_hit, items, near_items.
 
-def rare_words(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Item positions to search by: the rarest words of every window.
-
-    `items(item, words)`; rarity is the word's count over all of `docs`. Returns item,
-    item_position, word, anchor (its number in the item), anchors and needed, the number of
-    these words that every occurrence of a window contains.
+    A window is `window` consecutive words of an item; an item with fewer words, but not
+    none, is one window. n_hit counts the words inside any occurrence of a window, items are
+    the ids, as sorted text, of items with an occurring window, near_items those with a
+    window of which most words stand within `slack` words of their places. An item without
+    an id is searched too, and adds words but no id.
     """
-    terms = staged(items.select("item", F.posexplode("words").alias("item_position", "word")), "benchmark_words")
-    vocabulary = staged(terms.select("word").distinct(), "benchmark_vocabulary")
-    counts = positions(docs).join(vocabulary, "word").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    counts = staged(counts, "benchmark_word_counts")
-    ranked = (
-        terms.join(counts, "word", "left")
-        .groupBy("item")
-        .agg(F.array_sort(F.collect_list(F.struct("item_position", F.coalesce("n", F.lit(0)).alias("n")))).alias("terms"))
-        .withColumn("length", F.size("terms"))
-    )
-    span = F.least(F.lit(window), F.col("length"))
-    starts = F.sequence(F.lit(1), F.col("length") - span + 1)
+    reach = window - 1 + slack
+    index_words = rarest_words(docs, benchmark, window)
+    found = postings(docs, index_words, reach).join(index_words, "word")
+    here = F.least("position", F.lit(reach))
+
+    def exact(w):
+        begin = here - w["before"]
+        return (begin >= 0) & (F.slice("around", F.greatest(begin, F.lit(0)) + 1, F.size(w["words"])) == w["words"])
+
+    def near(w):
+        begin = F.greatest(here - w["before"] - slack, F.lit(0))
+        there = F.slice("around", begin + 1, here - w["before"] - begin + F.size(w["words"]) + slack)
+        return F.size(F.array_intersect(w["words"], there)) >= F.size(F.array_distinct(w["words"])) * NEAR_SHARE
 
-    def rarest(start):
-        inside = F.transform(F.slice("terms", start, span), lambda t: F.struct(t["n"], t["item_position"]))
-        return F.transform(F.slice(F.array_sort(inside), 1, LISTS), lambda t: t["item_position"])
+    found = found.withColumn("near", F.filter("windows", near))
+    found = found.where(F.size("near") > 0).withColumn("exact", F.filter("near", exact))
 
-    chosen = ranked.select("item", span.alias("span"), F.array_sort(F.array_distinct(F.flatten(F.transform(starts, rarest)))).alias("chosen"))
-    chosen = chosen.select("item", F.least("span", F.lit(LISTS)).alias("needed"), F.size("chosen").alias("anchors"), F.posexplode("chosen").alias("anchor", "item_position"))
-    return staged(chosen.join(terms, ["item", "item_position"]), "rare_benchmark_words")
+    def hit(w):
+        first = F.col("position") - w["before"]
+        return F.sequence(first, first + F.size(w["words"]) - 1)
 
+    def ids(matches: str) -> Column:
+        return F.flatten(F.transform(matches, lambda w: w["ids"]))
 
-def index_hits(docs: DataFrame, rare: DataFrame) -> DataFrame:
-    """The postings of the rare words, one row per item position they answer, with the offset between the two texts."""
-    hits = positions(docs).join(rare, "word")
-    offset = (F.col("position") - F.col("item_position")).alias("offset")
-    return staged(hits.select("doc_id", "item", offset, "anchor", "anchors", "needed"), "postings")
+    def merged(lists: Column) -> Column:
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_list(lists))))
+
+    return found.groupBy("doc_id", "text_key").agg(
+        F.size(merged(F.flatten(F.transform("exact", hit)))).cast("long").alias("n_hit"), merged(ids("exact")).alias("items"), merged(ids("near")).alias("near_items")
+    )
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, slack: int = 5) -> DataFrame:
-    """Documents with the benchmark passages they hold.
+    """One row per document: doc_id, n_words, and n_hit, items and near_items of `benchmark_matches`.
 
-    A window is `window` consecutive words of an item; an item with fewer words, but not
-    none, is one window. Returns every column of `docs` plus n_words, n_hit (words inside
-    any occurrence of a window), items (sorted ids, as text, of items with an occurring
-    window) and near_items (items that have at least four fifths of their rare words
-    within `slack` words of their places). NULL and empty texts have no words and no
-    hits. Items with equal words are searched once and all reported; items without an id
-    are searched, and their words count, but add no id. Repeated documents each get their
-    own row.
+    NULL and empty texts have no words and no matches. Repeated rows each get their own row.
     """
-    known = benchmark.select(F.col("item_id").cast("string").alias("id"), words(F.col("text")).alias("words"))
-    known = known.where(F.size("words") > 0).groupBy("words").agg(F.collect_set("id").alias("ids"))
-    known = staged(known.select(F.xxhash64("words").alias("item"), "words", "ids"), "benchmark_items")
-    hits = index_hits(docs, rare_words(docs, known, window))
-
-    exact = hits.groupBy("doc_id", "item", "offset").agg(F.count(F.lit(1)).alias("n"), F.first("needed").alias("needed"))
-    exact = exact.where("n >= needed").select("doc_id", "item", "offset").join(known, "item")
-    exact = exact.groupBy("doc_id", "item").agg(F.first("words").alias("words"), F.first("ids").alias("ids"), F.collect_list("offset").alias("offsets"))
-    exact = exact.groupBy("doc_id").agg(F.collect_list(F.struct("words", "ids", "offsets")).alias("candidates"))
-
-    # Bands of 2 * slack offsets, each overlapping the next by half; up to 63 words are told apart.
-    slots = F.least("anchors", F.lit(63))
-    bands = hits.withColumn("band", F.explode(F.array(F.floor(F.col("offset") / slack), F.floor(F.col("offset") / slack) + 1)))
-    near = bands.groupBy("doc_id", "item", "band").agg(F.expr("bit_or(shiftleft(1L, anchor % 63))").alias("seen"), F.first(slots).alias("slots"))
-    near = near.where(F.bit_count("seen") >= F.greatest(F.lit(2), F.ceil(F.col("slots") * 0.8))).select("doc_id", "item").distinct().join(known, "item")
-    near = near.groupBy(F.col("doc_id").alias("near_doc")).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("near_items"))
-
-    found = exact.join(near, F.col("doc_id").eqNullSafe(F.col("near_doc")), "full")
-    found = found.select(F.coalesce("doc_id", "near_doc").alias("_doc"), "candidates", "near_items")
-    found = staged(found, "benchmark_candidates")
-    return _compared(docs, found, window)
-
-
-def _compared(docs: DataFrame, found: DataFrame, window: int) -> DataFrame:
-    """Candidate offsets checked against the text, word by word."""
-
-    def occurring(c):
-        span = F.least(F.lit(window), F.size(c["words"]))
-        starts = F.sequence(F.lit(0), F.size(c["words"]) - span)
-
-        def at(offset):
-            same = F.filter(
-                starts,
-                lambda s: (offset + s >= 0)
-                & (F.slice("_words", F.greatest(offset + s, F.lit(0)) + 1, span) == F.slice(c["words"], s + 1, span)),
-            )
-            return F.flatten(F.transform(same, lambda s: F.sequence(offset + s, offset + s + span - 1)))
-
-        return F.struct(c["ids"].alias("ids"), F.array_distinct(F.flatten(F.transform(c["offsets"], at))).alias("hit"))
-
+    found = staged(benchmark_matches(docs, benchmark, window, slack), "benchmark_matches")
+    found = found.withColumnsRenamed({"doc_id": "_doc", "text_key": "_text"})
+    sized = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), F.size(words(F.col("text"))).cast("long").alias("n_words"))
     none = F.array().cast("array<string>")
-    taken = [c for c in docs.columns]
-    out = docs.withColumn("_words", words(F.col("text")))
-    out = out.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").withColumn("n_words", F.size("_words").cast("long"))
-    out = out.withColumn("_found", F.when(F.col("candidates").isNotNull(), F.filter(F.transform("candidates", occurring), lambda f: F.size(f["hit"]) > 0)))
-    return out.select(
-        *taken,
+    joined = sized.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_text")), "left")
+    return joined.select(
+        "doc_id",
         "n_words",
-        F.coalesce(F.size(F.array_distinct(F.flatten(F.transform("_found", lambda f: f["hit"])))), F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce(F.array_sort(F.array_distinct(F.flatten(F.transform("_found", lambda f: f["ids"])))), none).alias("items"),
+        F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+        F.coalesce("items", none).alias("items"),
         F.coalesce("near_items", none).alias("near_items"),
     )
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The rows of `docs`, in all their columns, whose text holds no benchmark window."""
+    found = benchmark_matches(docs, benchmark, window).where("n_hit > 0").select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_text"))
+    found = staged(found, "contaminated_documents")
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")) & (text_key(F.col("text")) == F.col("_text")), "left_anti")
