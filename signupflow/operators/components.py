@@ -20,9 +20,11 @@ log = logging.getLogger(__name__)
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """`df` as a table with about as many files as the cluster writes at once, however small its partitions."""
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.coalesce(max(8, 2 * spark.sparkContext.defaultParallelism)).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _smallest(edges: DataFrame) -> DataFrame:
@@ -30,27 +32,28 @@ def _smallest(edges: DataFrame) -> DataFrame:
     return _written(edges.groupBy("a").agg(F.min("b").alias("m")), "smallest_neighbours")
 
 
+def _stars(pairs: DataFrame) -> bool:
+    """True when every node points at one other, and nothing points at a node that points on."""
+    ends = pairs.select("a", F.lit(1).alias("out"), F.lit(0).alias("seen")).union(pairs.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("a").agg(F.sum("out").alias("out"), F.max("seen").alias("seen"))
+    return not nodes.where("out > 1 or (out = 1 and seen = 1)").limit(1).count()
+
+
 def component_labels(edges: DataFrame) -> DataFrame:
     """`(node, component)` for every node of `edges(a, b)`: the smallest node reachable from it.
 
-    The two columns share any orderable type. Rows with a NULL end are ignored, repeated
-    edges and self-loops change nothing but a self-loop's node is listed.
+    The two columns share any orderable type. Rows with a NULL end and edges from a node to
+    itself are ignored, repeated edges change nothing.
     """
-    edges = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    pairs = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     pairs = _written(pairs, "component_edges")
-    before = None
-    while True:
-        both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = _smallest(both).select("a", F.least("a", "m").alias("m"))
-        up = pairs.select(F.col("b").alias("a"), F.col("a").alias("b")).join(lowest, "a")
-        up = up.select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        up = _written(up.union(lowest.where("a = m").select("a", F.col("m").alias("b"))), "component_edges")
+    while not _stars(pairs):
+        turned = pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))
+        lowest = _smallest(pairs.union(turned)).select("a", F.least("a", "m").alias("m"))
+        up = turned.join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        up = _written(up.distinct(), "component_edges")
         lowest = _smallest(up)
         down = up.join(lowest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         pairs = _written(down.union(lowest.select("a", F.col("m").alias("b"))).distinct(), "component_edges")
-        now = tuple(pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        log.info("star contraction left %s edges", now[0])
-        if now == before:
-            return pairs.groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "node")
-        before = now
+        log.info("a round of star contraction ended")
+    return pairs.union(pairs.select("b", "b").distinct()).toDF("node", "component")
