@@ -73,7 +73,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, s
     A window is `window` consecutive words of an item; an item with fewer words, but not
     none, is one window. n_hit counts the words inside any occurrence of a window, items are
     the ids, as sorted text, of items with an occurring window, near_items those with a
-    window of which most words stand within `slack` words of their places. An item without
+    window of which the rarest word is there and most others stand within `slack` words of
+    their places. An item without
     an id is searched too, and adds words but no id.
     """
     reach = window - 1 + slack

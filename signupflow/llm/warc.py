@@ -45,7 +45,7 @@ def with_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
     once are joined back, so pages move between machines only when there are many copies.
     """
     payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
-    pages = pages.withColumn("payload_digest", F.sha2(payload, 256))
+    pages = pages.select("page_id", "url", "html", F.sha2(payload, 256).alias("payload_digest"))
     copies = (
         pages.where(F.octet_length(payload) >= least_bytes)
         .groupBy("payload_digest")
