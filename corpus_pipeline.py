@@ -20,10 +20,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id."""
+    """One document of each near-duplicate group, the one with the smallest id.
+
+    The join is with the documents that go, far fewer than those that stay.
+    """
     groups = simhash.near_duplicates(docs)
-    kept = staged(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept_documents")
-    return docs.join(kept, "doc_id", "left_semi")
+    gone = staged(groups.where("doc_id <> component_id").select("doc_id").distinct(), "repeated_documents")
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
