@@ -15,11 +15,11 @@ from signupflow.schemas import RAW_PAYLOAD_KEYS
 
 # Event time as ISO-8601 date and time: optional fraction of up to six digits and an
 # optional `Z` or `+hh:mm` offset.
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # A user name read as a time by the original consumer: a year, a month or a day.
-YEAR_MONTH_DAY = r"^\d{4}(-\d{2}(-\d{2})?)?$"
+YEAR_MONTH_DAY = r"^\d{4}(-\d{2}(-\d{2})?)?\z"
 
 # Reasons a payload cannot be decoded, in the order they are checked.
 REASON_NULL = "null_value"

@@ -2,24 +2,17 @@
 
 The graph is kept bipartite, ids on one side and link keys (normalized email, phone
 digits) on the other, so a key shared by a huge number of ids (a load-test account)
-adds one edge per id instead of all pairs. Components are found by min-label
-propagation: each round a key takes the smallest label of its ids and each id the
-smallest label of its keys. Both steps are `groupBy(...).min`, combined map-side,
-and the joins on a hot key are split by adaptive skew handling. Labels are
-checkpointed every few rounds so the lineage stays short.
+adds one edge per id instead of all pairs. Components are found by star contraction,
+whose rounds grow with the logarithm of the longest chain of links.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signupflow.functions.text import normalized_email, phone_digits
-
-log = logging.getLogger(__name__)
-
+from signupflow.operators.components import component_labels
 
 NODE = "n:"
 
@@ -46,51 +39,18 @@ def link_edges(events: DataFrame, with_nodes: bool = False) -> DataFrame:
     )
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 3, max_rounds: int = 100, persist_edges: bool = True
-) -> DataFrame:
-    """Component label (smallest id) of every node of `nodes(id)` over bipartite `edges(id, key)`.
-
-    `edges` is persisted for the rounds; each round's labels are cached and the previous
-    round's released, and every `checkpoint_every` rounds the labels are checkpointed to
-    the shared checkpoint folder so a lost executor never replays more than a few rounds.
-    """
-    if persist_edges:
-        edges = edges.persist()
-    labels = nodes.select("id", F.col("id").alias("label"))
-    previous = None
-    try:
-        for round_no in range(1, max_rounds + 1):
-            key_labels = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("label"))
-            via_keys = edges.join(key_labels, "key").groupBy("id").agg(F.min("label").alias("via"))
-            updated = labels.join(via_keys, "id", "left").select(
-                "id",
-                F.least("label", F.coalesce("via", "label")).alias("label"),
-                F.coalesce(F.col("via") < F.col("label"), F.lit(False)).alias("moved"),
-            )
-            updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.persist()
-            changed = updated.where("moved").count()
-            if previous is not None:
-                previous.unpersist()
-            previous = updated
-            labels = updated.select("id", "label")
-            log.info("label propagation round %s: %s labels moved", round_no, changed)
-            if changed == 0:
-                return labels
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    finally:
-        if persist_edges:
-            edges.unpersist()
-
-
 def identity_groups(events: DataFrame) -> DataFrame:
     """One row per distinct non-NULL id: `group_id` (smallest id of its component) and `group_size`."""
     tagged = link_edges(events, with_nodes=True).persist()
     try:
         nodes = tagged.where(F.col("key") == NODE).select("id")
         edges = tagged.where(F.col("key") != NODE)
-        labels = connected_components(nodes, edges, persist_edges=False)
-        sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-        return labels.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
+        # The prefixes keep an id and a key with equal text apart.
+        ends = edges.select(F.concat(F.lit("i:"), "id").alias("a"), F.concat(F.lit("k:"), "key").alias("b"))
+        labels = component_labels(ends).where(F.col("node").startswith("i:"))
+        labels = labels.select(F.substring("node", 3, 2**31 - 1).alias("id"), F.substring("component", 3, 2**31 - 1).alias("label"))
+        labels = nodes.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("group_id"))
+        sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+        return labels.join(sizes, "group_id").select("id", "group_id", "group_size")
     finally:
         tagged.unpersist()

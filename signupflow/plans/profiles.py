@@ -36,7 +36,7 @@ def flatten_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, folder, f"{run}/rejects", f"{run}/checkpoint", topic_path=f"{run}/topic",
         file_glob=glob, flat_store=f"{run}/flat",
     )
-    return spark.read.parquet(f"{run}/flat").drop("epoch")
+    return spark.read.parquet(f"{run}/flat").drop("run", "epoch")
 
 
 def signup_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signupflow.operators import counts as C
-from signupflow.schemas import EVENT_FIELDS
+from signupflow.schemas import EVENT, EVENT_FIELDS, stored
 from signupflow.session import prepare, run_folder
 from signupflow.sources.tables import MESSAGES, landed_table_stream_location
 from signupflow.streaming import jobs as J
 from signupflow.streaming import replay as R
 
+QUARANTINE = "partition INT, offset BIGINT, reason STRING, value BINARY"
 DEFAULT_FAILING = 7, 3
 
 
@@ -66,7 +67,7 @@ def count_signups_per_batch(spark: SparkSession, data_dir: str, first_start: str
         replay_first_start=first_start,
         show=keep_preview,
     )
-    return C.flatten_window(spark.read.parquet(f"{run}/counts").drop("epoch"))
+    return C.flatten_window(spark.read.parquet(f"{run}/counts").drop("run", "epoch"))
 
 
 def count_signups_complete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def sink_error_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
         replay_first_start=C.DEFAULT_FIRST_START,
         trigger="available_now",
     )
-    return spark.read.parquet(f"{run}/dead_letters").select("batch_id", *EVENT_FIELDS)
+    return spark.read.schema(stored(EVENT)).parquet(f"{run}/dead_letters").select("batch_id", *EVENT_FIELDS)
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def ingest_and_count_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         replay_first_start=C.DEFAULT_FIRST_START,
         trigger="available_now",
     )
-    return C.flatten_window(spark.read.parquet(f"{run}/counts").drop("epoch"))
+    return C.flatten_window(spark.read.parquet(f"{run}/counts").drop("run", "epoch"))
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +141,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     J.quarantine_bad_messages(
         spark, landed_topic(spark, data_dir), f"{run}/users", f"{run}/quarantine", f"{run}/checkpoint", trigger="available_now"
     )
-    return spark.read.parquet(f"{run}/quarantine").select("partition", "offset", "reason", "value")
+    return spark.read.schema(QUARANTINE).parquet(f"{run}/quarantine").select("partition", "offset", "reason", "value")
 
 
 def archive_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:

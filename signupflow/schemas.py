@@ -106,3 +106,9 @@ COUNT_DOC = T.StructType(
 )
 
 TOPIC = "users_created"
+
+
+def stored(rows: T.StructType) -> T.StructType:
+    """Schema of a stream job's store: the rows and the batch, query and micro-batch that wrote them."""
+    batch = [("batch_id", T.LongType()), ("run", T.StringType()), ("epoch", T.LongType())]
+    return T.StructType([*rows.fields, *[T.StructField(n, t) for n, t in batch]])

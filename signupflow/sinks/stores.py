@@ -84,18 +84,22 @@ def replace_store(spark: SparkSession, path: str, merge, seed: DataFrame | None
     return spark.read.parquet(f"{path}/version={version}")
 
 
-def topic_messages(events_json: DataFrame, topic: str = TOPIC, partitions: int = 3) -> DataFrame:
+def topic_messages(events_json: DataFrame, topic: str = TOPIC, partitions: int = 3, batch: int = 0) -> DataFrame:
     """Keyless messages with the envelope columns of a landed topic.
 
-    Offsets are assigned by the broker; a landed file has none, so `offset` is NULL and
-    the partition is spread by a hash of the payload.
+    A broker would assign the offsets. Here they are made of the batch number, the task and
+    the row, so no two messages share one, they rise from batch to batch, and no task numbers
+    the messages of others. The partition is spread by a hash of the payload.
     """
+    row = F.monotonically_increasing_id()
+    task = F.shiftright(row, 33)
+    offset = F.lit(batch).cast("bigint") * 2**42 + task * 2**28 + row.bitwiseAND(2**33 - 1)
     return events_json.select(
         F.col("key"),
         F.col("value"),
         F.lit(topic).alias("topic"),
         F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int").alias("partition"),
-        F.lit(None).cast("bigint").alias("offset"),
+        offset.alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

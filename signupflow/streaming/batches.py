@@ -1,9 +1,10 @@
 """Micro-batch plumbing for `foreachBatch` jobs: idempotent stores, fan-out and error isolation.
 
 `foreachBatch` is at-least-once: after a failure Spark runs the same batch again with
-the same id. Every store here is therefore partitioned by that micro-batch id
-(`epoch`) and written with dynamic partition overwrite, so a replayed batch replaces
-its own output instead of adding it twice. The logical `batch_id` (the micro-batch
+the same id. Every store here is therefore partitioned by the query that wrote it (`run`,
+an id kept in the query's checkpoint) and its micro-batch id (`epoch`), and written with
+dynamic partition overwrite: a replayed batch replaces its own output, and a query with a
+new checkpoint, whose batch ids start again at 0, adds to what is stored. The logical `batch_id` (the micro-batch
 itself live, or the replayed trigger interval) is an ordinary column, so a replay of
 a long backlog writes one partition, not one per minute.
 """
@@ -22,14 +23,25 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 
 EPOCH = "epoch"
+RUN = "run"
 
 
-def write_batches(df: DataFrame, path: str, batch_col: str = EPOCH) -> None:
-    """Write rows into `path`, partitioned by micro-batch id, replacing only the batches present."""
+def current_run(df: DataFrame) -> str:
+    """Id of the streaming query whose batch is being written; "batch" outside a stream."""
+    return df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+
+
+def write_batches(df: DataFrame, path: str, *by: str) -> None:
+    """Write rows into `path`, partitioned by query and micro-batch, replacing only the batches present.
+
+    `by` names the partition columns below the query, `epoch` unless told otherwise.
+    """
+    if RUN not in df.columns:
+        df = df.withColumn(RUN, F.lit(current_run(df)))
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(batch_col)
+        .partitionBy(*(by or (EPOCH,)), RUN)
         .parquet(path)
     )
 

@@ -14,12 +14,13 @@ landed backlog yields exactly the rows the live job would have written per minut
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 from signupflow.operators import counts as C
 from signupflow.operators import decode as D
@@ -82,7 +83,6 @@ class RunReport:
     failed: B.FailedBatches = field(default_factory=B.FailedBatches)
     dropped_by_watermark: int = 0
     batches: int = 0
-    listener: tuple | None = field(default=None, repr=False)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -99,54 +99,26 @@ def _trigger(writer, trigger: str):
     return writer.trigger(processingTime=trigger)
 
 
-class _ProgressTally(StreamingQueryListener):
-    """Adds every batch's progress of one query to a run report, however long the run."""
-
-    def __init__(self, report: RunReport) -> None:
-        self.report = report
-        self.query_id: str | None = None
-
-    def onQueryStarted(self, event) -> None:
-        pass
-
-    def onQueryProgress(self, event) -> None:
-        p = event.progress
-        if self.query_id is not None and str(p.id) != self.query_id:
-            return
-        self.report.batches += 1
-        for op in p.stateOperators or []:
-            self.report.dropped_by_watermark += op.numRowsDroppedByWatermark
-
-    def onQueryIdle(self, event) -> None:
-        pass
-
-    def onQueryTerminated(self, event) -> None:
-        pass
+#: Progress reports a query keeps, from which a run report is added up.
+KEPT_PROGRESS = 10_000
 
 
 def _start(spark: SparkSession, writer, report: RunReport | None) -> StreamingQuery:
-    """Start a query, with a listener feeding `report` when one is given."""
-    if report is None:
-        return writer.start()
-    tally = _ProgressTally(report)
-    spark.streams.addListener(tally)
-    query = writer.start()
-    tally.query_id = str(query.id)
-    report.listener = (spark, tally)
-    return query
+    """Start a query; one with a `report` keeps the progress of its newest `KEPT_PROGRESS` batches."""
+    if report is not None:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(KEPT_PROGRESS))
+    return writer.start()
 
 
 def _finish(query: StreamingQuery, trigger: str, report: RunReport | None = None) -> StreamingQuery:
     if trigger == "available_now":
-        try:
-            query.awaitTermination()
-        finally:
-            if report is not None and report.listener is not None:
-                spark, tally = report.listener
-                spark.streams.removeListener(tally)
-                report.listener = None
-        if report is not None and report.dropped_by_watermark:
-            log.warning("watermark dropped %s late rows", report.dropped_by_watermark)
+        query.awaitTermination()
+        if report is not None:
+            for progress in query.recentProgress:
+                report.batches += 1
+                report.dropped_by_watermark += sum(op.numRowsDroppedByWatermark for op in progress.stateOperators or [])
+            if report.dropped_by_watermark:
+                log.warning("watermark dropped %s late rows", report.dropped_by_watermark)
     return query
 
 
@@ -217,8 +189,8 @@ def ingest_users_deduplicated(
             .select("_key", *[F.col("m").getField(c).alias(c) for c in EVENT_FIELDS])
         )
         if _exists(spark, seen_path):
-            seen = spark.read.schema(f"_key STRING, {B.EPOCH} BIGINT").parquet(seen_path)
-            seen = seen.where(F.col(B.EPOCH) < batch_id).select("_key")
+            seen = spark.read.schema(f"_key STRING, {B.RUN} STRING, {B.EPOCH} BIGINT").parquet(seen_path)
+            seen = seen.where((F.col(B.RUN) != B.current_run(df)) | (F.col(B.EPOCH) < batch_id)).select("_key")
             first = first.join(seen, "_key", "left_anti")
         first = B.tag_batch(first, batch_id).persist()
         try:
@@ -294,7 +266,7 @@ def count_signups_stateful(
     counts = C.window_counts(events)
 
     def each(df: DataFrame, batch_id: int) -> None:
-        rows = B.tag_batch(C.flatten_window(df), batch_id)
+        rows = B.tag_batch(C.flatten_window(df), batch_id).withColumn("written_ns", F.lit(time.time_ns()))
         B.write_batches(rows, f"{count_store}/{'snapshots' if mode == 'complete' else 'changes'}")
 
     writer = counts.writeStream.outputMode(mode).foreachBatch(each).option("checkpointLocation", checkpoint)
@@ -307,11 +279,11 @@ def stateful_store_result(spark: SparkSession, count_store: str, mode: str) -> D
     cols = ["window_start", "window_end", "male_count", "female_count", "total_count"]
     if mode == "complete":
         snapshots = spark.read.parquet(f"{count_store}/snapshots")
-        newest = snapshots.agg(F.max(B.EPOCH)).scalar()
-        return snapshots.where(F.col(B.EPOCH) == newest).select(*cols)
+        newest = snapshots.agg(F.max("written_ns")).scalar()
+        return snapshots.where(F.col("written_ns") == newest).select(*cols)
     changes = spark.read.parquet(f"{count_store}/changes")
-    latest = changes.groupBy("window_start").agg(F.max(B.EPOCH).alias(B.EPOCH))
-    return changes.join(latest, ["window_start", B.EPOCH]).select(*cols)
+    latest = changes.groupBy("window_start").agg(F.max("written_ns").alias("written_ns"))
+    return changes.join(latest, ["window_start", "written_ns"]).select(*cols)
 
 
 def sink_error_isolation(
@@ -438,39 +410,54 @@ def quarantine_bad_messages(
     return _finish(q, trigger)
 
 
+def _first_deliveries(df: DataFrame, batch_id: int, key: list[str], day: str, known: str) -> DataFrame:
+    """Rows of a batch whose `key` is neither repeated in it nor in the table `known` of earlier batches.
+
+    `known` is partitioned by `day`, a date that copies share, and only the batch's own dates
+    are read. Rows that this very batch wrote before a restart do not count as known.
+    """
+    df = df.dropDuplicates(key)
+    if not _exists(df.sparkSession, known):
+        return df
+    days = [r[0] for r in df.select(day).distinct().collect()]
+    fields = [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in (*key, day)]
+    seen = df.sparkSession.read.schema(", ".join([*fields, f"{B.RUN} STRING", f"{B.EPOCH} BIGINT"])).parquet(known)
+    seen = seen.where(F.col(day).isin(days) | F.col(day).isNull())
+    seen = seen.where((F.col(B.RUN) != B.current_run(df)) | (F.col(B.EPOCH) != batch_id))
+    return df.join(seen.select(key), key, "left_anti")
+
+
 def archive_raw_messages(
     spark: SparkSession,
     source: StreamSource,
     archive: str,
     checkpoint: str,
-    copy_horizon: str = "1 hour",
     trigger: str = "continuous",
 ) -> StreamingQuery:
     """Land the raw topic unchanged into an archive partitioned by broker date, each position once.
 
-    Copies of a message share its broker time, so deduplicating on position plus broker
-    time under a watermark keeps state only for the last `copy_horizon`; a copy arriving
-    later than that is behind the watermark and dropped. The Parquet file sink commits
-    each batch once through its checkpointed log.
+    Copies of a message share its position and broker time. They are merged inside the
+    micro-batch and then compared with what the archive holds for the same dates, so a
+    first delivery is kept however late it comes.
     """
     prepare(spark)
-    messages = (
-        source.read(spark, "earliest")
-        .withWatermark("timestamp", copy_horizon)
-        .dropDuplicates(["topic", "partition", "offset", "timestamp"])
-        .withColumn("broker_date", F.to_date("timestamp"))
-    )
-    writer = (
-        messages.writeStream.format("parquet")
-        .partitionBy("broker_date")
-        .option("path", archive)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    q = _trigger(writer, trigger).start()
+    messages = source.read(spark, "earliest").withColumn("broker_date", F.to_date("timestamp"))
+
+    def each(df: DataFrame, batch_id: int) -> None:
+        fresh = _first_deliveries(df, batch_id, ["topic", "partition", "offset"], "broker_date", archive)
+        B.write_batches(fresh.withColumn(B.EPOCH, F.lit(batch_id).cast("bigint")), archive, "broker_date", B.EPOCH)
+
+    q = _trigger(messages.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), trigger).start()
     return _finish(q, trigger)
 
 
+def _print_rows(df: DataFrame, batch_id: int) -> None:
+    """Print every row of a batch in full, one partition at a time."""
+    print(f"batch {batch_id}: {' | '.join(df.columns)}")
+    for row in df.toLocalIterator():
+        print(" | ".join(map(str, row)))
+
+
 def topic_tap(
     spark: SparkSession,
     source: StreamSource,
@@ -485,7 +472,7 @@ def topic_tap(
         "partition", "offset", value.cast("string").alias("text"), D.P.valid_utf8(value).alias("valid_utf8")
     )
     if sink is None:
-        writer = rows.writeStream.format("console").option("truncate", "false")
+        writer = rows.writeStream.foreachBatch(_print_rows)
     else:
         writer = rows.writeStream.format("parquet").option("path", sink)
     if checkpoint:
@@ -506,7 +493,6 @@ def publish_signups(
     servers: str | None = None,
     topic_path: str | None = None,
     file_glob: str | None = None,
-    copy_horizon: str = "1 hour",
     trigger: str = "available_now",
     flat_store: str | None = None,
     publish_log: str | None = None,
@@ -514,8 +500,8 @@ def publish_signups(
     """Publish newly landed profile replies as keyless JSON sign-up events, each reply once.
 
     Replies are read as a stream from the landing folder `replies`. Landed copies share
-    `source_id` and fetch time, so they are merged under a watermark on the fetch time
-    that keeps state for `copy_horizon` only. Each micro-batch writes its rejected
+    `source_id` and fetch time; they are merged inside the micro-batch and then compared with
+    the replies of the same dates handled before, whose ids lie in `<rejects>_seen`. Each micro-batch writes its rejected
     replies with their reason to `rejects` and its accepted ones to the topic (Kafka
     when `servers` is given, else landed files under `topic_path`, one partition per
     micro-batch so a replayed batch replaces its own messages). With `flat_store`, the
@@ -528,15 +514,12 @@ def publish_signups(
     reader = spark.readStream.schema(REPLY_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    landed = (
-        reader.parquet(replies)
-        .withWatermark("fetched_at", copy_horizon)
-        .dropDuplicates(["source_id", "fetched_at"])
-    )
-    judged = PR.judged_replies(landed, merge_copies=False)
+    landed = reader.parquet(replies).withColumn("fetch_date", F.to_date("fetched_at"))
+    handled = f"{rejects.rstrip('/')}_seen"
 
     def each(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        fresh = _first_deliveries(df, batch_id, ["source_id"], "fetch_date", handled).persist()
+        df = PR.judged_replies(fresh.drop("fetch_date"), merge_copies=False).persist()
         try:
             bad = PR.rejected(df)
             B.write_batches(bad.withColumn(B.EPOCH, F.lit(batch_id).cast("bigint")), rejects)
@@ -552,11 +535,14 @@ def publish_signups(
             if servers:
                 write_topic(messages, topic, servers=servers)
             else:
-                landed_messages = topic_messages(messages, topic).withColumn(B.EPOCH, F.lit(batch_id).cast("bigint"))
+                landed_messages = topic_messages(messages, topic, batch=batch_id).withColumn(B.EPOCH, F.lit(batch_id).cast("bigint"))
                 B.write_batches(landed_messages, topic_path)
+            seen = fresh.select("source_id", "fetch_date", F.lit(batch_id).cast("bigint").alias(B.EPOCH))
+            B.write_batches(seen, handled, "fetch_date", B.EPOCH)
             log.info("batch %s: %s replies rejected", batch_id, bad.count())
         finally:
             df.unpersist()
+            fresh.unpersist()
 
-    q = _trigger(judged.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), trigger).start()
+    q = _trigger(landed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), trigger).start()
     return _finish(q, trigger)

@@ -6,9 +6,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from signupflow.schemas import EVENT_FIELDS
+from signupflow.schemas import EVENT, EVENT_FIELDS, stored
 from signupflow.streaming.batches import write_batches
 
+BATCH = ["run", "epoch", "batch_id"]
+LETTERS = stored(EVENT)
+
 
 def replayed_marker_path(dead_letters: str) -> str:
     """Marker table of replayed batches, kept inside the dead-letter folder."""
@@ -21,21 +24,30 @@ def replay_dead_letters(spark: SparkSession, dead_letters: str, store: str) -> i
     Replayed rows go to store partitions of their own (`epoch` = -1 - original epoch),
     overwritten on every replay, and markers are written after the
     store, so a run interrupted between the two steps is completed by the next run,
-    and a run after a complete one adds nothing. Returns the number of rows replayed.
+    and a run after a complete one adds nothing. A batch that a rerun has written to the
+    store after all is left out. Returns the number of rows replayed.
     """
-    letters = spark.read.parquet(dead_letters)
+    try:
+        letters = spark.read.schema(LETTERS).parquet(dead_letters)
+    except AnalysisException:
+        return 0
     markers = replayed_marker_path(dead_letters)
     try:
-        done = spark.read.parquet(markers).select("batch_id", "epoch")
-        letters = letters.join(done, ["batch_id", "epoch"], "left_anti")
+        done = spark.read.parquet(markers).select(*BATCH)
+        letters = letters.join(done, BATCH, "left_anti")
+    except AnalysisException:
+        pass
+    try:
+        stored = spark.read.schema(LETTERS).parquet(store).select(*BATCH).distinct()
+        letters = letters.join(stored, BATCH, "left_anti")
     except AnalysisException:
         pass
-    todo = letters.select(*EVENT_FIELDS, "batch_id", "epoch").persist()
+    todo = letters.select(*EVENT_FIELDS, *BATCH).persist()
     try:
         n = todo.count()
         if n:
             write_batches(todo.withColumn("epoch", -1 - F.col("epoch")), store)
-            marks = todo.groupBy("batch_id", "epoch").agg(F.count(F.lit(1)).alias("rows")).withColumn(
+            marks = todo.groupBy(*BATCH).agg(F.count(F.lit(1)).alias("rows")).withColumn(
                 "replayed_at", F.current_timestamp()
             )
             write_batches(marks, markers)

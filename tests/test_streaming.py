@@ -17,6 +17,7 @@ from pyspark.sql.utils import StreamingQueryException
 
 from signupflow.operators import counts as C
 from signupflow.operators import decode as D
+from signupflow.operators.components import component_labels
 from signupflow.schemas import ENVELOPE
 from signupflow.streaming import jobs as J
 from signupflow.streaming import replay as R
@@ -74,7 +75,7 @@ def test_per_batch_counts_append_partials(spark, scratch, landing):
         spark, source(landing), f"{scratch}/counts", f"{scratch}/ck", trigger="available_now",
         starting_offsets="earliest", show=lambda df: None,
     )
-    rows = C.flatten_window(spark.read.parquet(f"{scratch}/counts").drop("epoch")).collect()
+    rows = C.flatten_window(spark.read.parquet(f"{scratch}/counts").drop("run", "epoch")).collect()
     per_window = {}
     for r in sorted(rows, key=lambda r: r.batch_id):
         per_window.setdefault(r.window_start.strftime("%H:%M"), []).append(r.total_count)
@@ -87,7 +88,7 @@ def test_per_batch_counts_from_latest_skip_landed(spark, scratch, landing):
     assert not any(f.endswith(".parquet") for _, _, fs in os.walk(f"{scratch}/counts") for f in fs)
     land(spark, landing, 5, [event(100, 600)], 100)
     J.count_signups_per_batch(spark, source(landing), f"{scratch}/counts", f"{scratch}/ck", **args)
-    assert totals(C.flatten_window(spark.read.parquet(f"{scratch}/counts").drop("epoch", "batch_id"))) == {"00:10": 1}
+    assert totals(C.flatten_window(spark.read.parquet(f"{scratch}/counts").drop("run", "epoch", "batch_id"))) == {"00:10": 1}
 
 
 def test_complete_mode_counts_every_row(spark, scratch, landing):
@@ -316,3 +317,28 @@ def test_stream_jobs_read_a_topic_written_as_part_files(spark, scratch, sf0001):
     spark.read.parquet(f"{sf0001}/signup_messages.parquet").repartition(4).write.parquet(f"{data}/signup_messages.parquet")
     stored = plans.ingest_users(spark, data)
     assert stored.count() == spark.read.parquet(f"{sf0001}/signup_messages.parquet").count()
+
+
+def test_late_deliveries_are_archived_once(spark, scratch):
+    """A partition that lags by hours, a copy in a later batch and a restart; the messages are made up."""
+    def land(name, rows):
+        rows = [(None, b"{}", "t", p, o, dt.datetime(2024, 1, 1, hour), 0) for p, o, hour in rows]
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+
+    for batch in ([(0, 1, 20), (0, 2, 21)], [(1, 1, 3), (0, 2, 21)], [(1, 2, 4)]):
+        land("in", batch)
+        J.archive_raw_messages(spark, J.StreamSource(path=f"{scratch}/in"), f"{scratch}/archive", f"{scratch}/ck", trigger="available_now")
+    archive = spark.read.parquet(f"{scratch}/archive")
+    assert sorted((r.partition, r.offset) for r in archive.collect()) == [(0, 1), (0, 2), (1, 1), (1, 2)]
+
+
+def test_a_new_checkpoint_adds_to_the_store(spark, scratch, landing):
+    for run in ("a", "b"):
+        J.ingest_users(spark, source(landing), f"{scratch}/users", f"{scratch}/ck-{run}", trigger="available_now")
+    assert spark.read.parquet(f"{scratch}/users").count() == 18
+
+
+def test_long_chains_form_one_component(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(500)] + [(1000, 1001)], "a long, b long")
+    found = {r.node: r.component for r in component_labels(edges).collect()}
+    assert found == {**{i: 0 for i in range(501)}, 1000: 1000, 1001: 1000}
