@@ -23,6 +23,8 @@ PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p
 NO_RANK = np.iinfo(np.int64).max
 #: Distinct pre-tokens a task remembers before it starts afresh.
 REMEMBERED = 1_000_000
+#: Characters from which a text's pre-tokens are counted one by one.
+BLOCK = 1_000_000
 
 
 def byte_letters() -> list[str]:
@@ -85,7 +87,8 @@ def text_tokens(texts: list[str | None], merges: Merges, known: dict[str, int])
         found: Counter[str] = Counter()
         parts = merges.special.split(text or "") if merges.special else [text or ""]
         for part in parts:
-            found.update(m[0] for m in PRE_TOKEN.finditer(part))
+            # One list is faster, but a very long text would make it large.
+            found.update(PRE_TOKEN.findall(part) if len(part) < BLOCK else (m[0] for m in PRE_TOKEN.finditer(part)))
         counts.append(found)
         special.append(len(parts) - 1)
     if len(known) > REMEMBERED:
