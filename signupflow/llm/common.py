@@ -44,6 +44,11 @@ def word_bytes(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(WORD_BYTES).split()
 
 
+def prefix_bits(rows: int, rows_per_bucket: int = 500_000) -> int:
+    """Leading bits of a 64-bit hash that cut `rows` rows into buckets of about `rows_per_bucket`; at least 8."""
+    return max(8, (rows // rows_per_bucket).bit_length())
+
+
 def numbered(df: DataFrame, group: str, key: list[str], name: str, rows_per_bucket: int = 500_000) -> DataFrame:
     """Number the rows of each group from 0 without gaps, in a fixed hash order of `key`.
 
@@ -51,9 +56,8 @@ def numbered(df: DataFrame, group: str, key: list[str], name: str, rows_per_buck
     numbered by many tasks: each bucket counts its own rows and starts after the buckets
     before it. Rows equal in `key` get neighbouring numbers in either order.
     """
-    buckets = max(256, -(-df.count() // rows_per_bucket))
-    order = F.xxhash64(*key)
-    placed = df.withColumn("_order", order).withColumn("_bucket", F.pmod(F.shiftright("_order", 20), F.lit(buckets)))
+    bits = prefix_bits(df.count(), rows_per_bucket)
+    placed = df.withColumn("_order", F.xxhash64(*key)).withColumn("_bucket", F.shiftright("_order", 64 - bits))
     before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         placed.groupBy(group, "_bucket")

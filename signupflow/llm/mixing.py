@@ -12,10 +12,10 @@ scheduled too: at most two extra cycles per source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signupflow.llm.common import numbered
+from signupflow.llm.common import numbered, prefix_bits, staged
 
 OTHER = "other"
 
@@ -58,25 +58,15 @@ def cycle_plan(spark, blocks: dict[str, int], parts: dict[str, int]) -> tuple[Da
     )
 
 
-def mix_sources(docs: DataFrame, parts: dict[str, int], other_parts: int, block_rows: int = 1, key: str = "doc_id") -> DataFrame:
-    """Every row of `docs` with its place in the mix; ordering by (mix_slot, mix_row) gives the mixed corpus.
-
-    `parts` gives the slots per cycle of named sources; all further sources, and rows
-    without one, form the group "other" with `other_parts`. All parts are positive whole numbers. Blocks hold
-    `block_rows` rows of one group in a hash order of `key`; a group's last block may be
-    shorter. Added columns: mix_group, mix_block, mix_slot, mix_row, release and deadline
-    (slots). Repeated rows are placed one by one; an empty table gives an empty result.
-    """
-    parts = {**parts, OTHER: other_parts}
-    if min(parts.values()) < 1 or block_rows < 1:
-        raise ValueError("parts and block_rows must be positive")
+def _group(parts: dict[str, int]) -> Column:
     source = F.col("source").cast("string")
-    grouped = docs.withColumn("mix_group", F.when(source.isin([p for p in parts if p != OTHER]), source).otherwise(OTHER))
-    found = {r[0]: r[1] for r in grouped.groupBy("mix_group").count().collect()}
-    blocks = {g: -(-found.get(g, 0) // block_rows) for g in parts}
-    plan, changes = cycle_plan(docs.sparkSession, blocks, parts)
+    return F.when(source.isin([p for p in parts if p != OTHER]), source).otherwise(OTHER)
+
 
-    rows = numbered(grouped, "mix_group", [key], "_row")
+def _scheduled(rows: DataFrame, found: dict[str, int], parts: dict[str, int], block_rows: int) -> DataFrame:
+    """Rows with a `mix_group` and their number `_row` in it, of `found` rows a group, with their place in the mix."""
+    blocks = {g: -(-found.get(g, 0) // block_rows) for g in parts}
+    plan, changes = cycle_plan(rows.sparkSession, blocks, parts)
     share = F.element_at(F.create_map(*[F.lit(x) for p in parts.items() for x in p]), F.col("mix_group")).cast("long")
     rows = rows.withColumn("mix_block", F.floor(F.col("_row") / block_rows)).withColumn("mix_row", F.col("_row") % block_rows)
     rows = rows.withColumn("_cycle", F.floor(F.col("mix_block") / share)).withColumn("_turn", F.col("mix_block") % share)
@@ -92,3 +82,62 @@ def mix_sources(docs: DataFrame, parts: dict[str, int], other_parts: int, block_
         .withColumn("deadline", start + F.col("_plan_deadline"))
         .drop("_row", "_cycle", "_turn", "_since", *plan.columns)
     )
+
+
+def _checked(parts: dict[str, int], other_parts: int, block_rows: int = 1) -> dict[str, int]:
+    parts = {**parts, OTHER: other_parts}
+    if min(parts.values()) < 1 or block_rows < 1:
+        raise ValueError("parts and block_rows must be positive")
+    return parts
+
+
+def _sizes(grouped: DataFrame) -> dict[str, int]:
+    return {r[0]: r[1] for r in grouped.groupBy("mix_group").count().collect()}
+
+
+def mix_sources(docs: DataFrame, parts: dict[str, int], other_parts: int, block_rows: int = 1, key: str = "doc_id") -> DataFrame:
+    """Every row of `docs` with its place in the mix; ordering by (mix_slot, mix_row) gives the mixed corpus.
+
+    `parts` gives the slots per cycle of named sources; all further sources, and rows
+    without one, form the group "other" with `other_parts`. All parts are positive whole numbers. Blocks hold
+    `block_rows` rows of one group in a hash order of `key`; a group's last block may be
+    shorter. Added columns: mix_group, mix_block, mix_slot, mix_row, release and deadline
+    (slots). Repeated rows are placed one by one; an empty table gives an empty result.
+    """
+    parts = _checked(parts, other_parts, block_rows)
+    grouped = docs.withColumn("mix_group", _group(parts))
+    return _scheduled(numbered(grouped, "mix_group", [key], "_row"), _sizes(grouped), parts, block_rows)
+
+
+def mixed_order(docs: DataFrame, parts: dict[str, int], other_parts: int, key: str = "doc_id") -> DataFrame:
+    """The rows and columns of `docs`, sorted by their place in the mix of `mix_sources`.
+
+    The keys alone are placed first. That tells where in each group's hash order every
+    stretch of the mix begins, so each whole row finds its stretch by its hash and is
+    shuffled once, to be numbered and sorted there. Rows with equal keys stay in one stretch.
+    """
+    parts = _checked(parts, other_parts)
+    spark = docs.sparkSession
+    placed = mix_sources(docs.select(key, "source"), parts, other_parts, key=key)
+    placed = placed.groupBy("mix_group", F.xxhash64(key).alias("_order")).agg(
+        F.min("mix_slot").alias("slot"), F.min("mix_block").alias("row"), F.count(F.lit(1)).alias("n")
+    )
+    placed = staged(placed, "mix_places")
+    found = {r[0]: r[1] for r in placed.groupBy("mix_group").agg(F.sum("n")).collect()}
+    rows = sum(found.values())
+    length = max(1, -(-rows // int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    prefix = F.shiftright("_order", 64 - prefix_bits(rows))
+
+    pieces = placed.groupBy("mix_group", prefix.alias("_prefix"), F.floor(F.col("slot") / length).alias("stretch")).agg(
+        F.min("_order").alias("begin"), F.min("row").alias("row")
+    )
+    pieces = pieces.groupBy("mix_group", "_prefix").agg(F.array_sort(F.collect_list(F.struct("begin", "row", "stretch"))).alias("pieces"))
+    pieces = staged(pieces, "mix_stretches")
+
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), _group(parts).alias("mix_group"), F.xxhash64(key).alias("_order"))
+    own = F.element_at(F.filter("pieces", lambda p: p["begin"] <= F.col("_order")), -1)
+    whole = whole.withColumn("_prefix", prefix).join(pieces, ["mix_group", "_prefix"]).withColumn("_piece", own)
+    whole = whole.select("_doc", "mix_group", "_order", "_prefix", F.col("_piece.stretch").alias("_stretch"), F.col("_piece.row").alias("_first"))
+    inside = Window.partitionBy("_stretch", "mix_group", "_prefix").orderBy("_order")
+    whole = whole.repartitionByRange("_stretch").withColumn("_row", F.col("_first") + F.row_number().over(inside) - 1)
+    return _scheduled(whole, found, parts, 1).sortWithinPartitions("mix_slot").select("_doc.*")

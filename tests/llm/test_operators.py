@@ -156,6 +156,19 @@ def test_mix_stays_within_one_block_of_its_targets(spark, nothing):
     assert mixing.mix_sources(nothing, {"a": 1}, 1).count() == 0
 
 
+def test_rows_sorted_by_the_mix_keep_all_columns_and_repeats(spark, docs, nothing):
+    rows = spark.range(3000).selectExpr("id doc_id", "if(id % 3 = 0, 'a', if(id % 7 = 0, 'b', null)) source", "id mix_slot", "repeat('x', int(id % 50)) text")
+    placed = mixing.mix_sources(rows.select("doc_id", "source"), {"a": 5, "b": 2}, 3).orderBy("mix_slot").collect()
+    mixed = mixing.mixed_order(rows, {"a": 5, "b": 2}, 3)
+    assert mixed.columns == rows.columns
+    found = mixed.collect()
+    assert [r.doc_id for r in found] == [r.doc_id for r in placed]
+    assert all(r.mix_slot == r.doc_id and len(r.text) == r.doc_id % 50 for r in found)
+    odd = docs.union(docs.where("doc_id < 3").withColumn("doc_id", F.lit(None)))
+    assert sorted(map(str, mixing.mixed_order(odd, {"src0": 1}, 1).collect())) == sorted(map(str, odd.collect()))
+    assert mixing.mixed_order(nothing, {"a": 1}, 1).count() == 0
+
+
 def test_shards_grow_only_into_the_new_one(spark, docs, nothing):
     tree = {"x": {"r": {0: 1.0, 1: 2.0}}, "y": {"r": {2: 1.0}, "s": {3: 1.0, 4: 1.0}}}
     rows = spark.range(20_000).withColumnRenamed("id", "doc_id")
