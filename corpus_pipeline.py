@@ -36,8 +36,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, ordered so that every stretch holds the sources in their target shares."""
-    placed = mixing.mix_sources(docs, jobs.MIX_PARTS, jobs.OTHER_PARTS)
-    return placed.orderBy("mix_slot", "mix_row").select(*docs.columns)
+    return mixing.mixed_order(docs, jobs.MIX_PARTS, jobs.OTHER_PARTS)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
