@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from signupflow.functions import json_text as J
 from signupflow.schemas import RAW_PAYLOAD_KEYS
 
 # Event time as ISO-8601 date and time: optional fraction of up to six digits and an
@@ -42,18 +43,13 @@ def valid_utf8(value: Column) -> Column:
 
 def payload_reason(value: Column) -> Column:
     """Why a payload is not one decodable JSON object, or NULL when it is.
-
-    `one complete JSON document` is checked by wrapping the text in brackets and
-    asking for an array of exactly one element: trailing text or a cut-short document
-    makes the array invalid, two documents give two elements.
     """
     text = payload_text(value)
-    doc_count = F.call_function("json_array_length", F.concat(F.lit("["), text, F.lit("]")))
     return (
         F.when(value.isNull(), F.lit(REASON_NULL))
         .when(F.octet_length(value) == 0, F.lit(REASON_EMPTY))
         .when(~valid_utf8(value), F.lit(REASON_UTF8))
-        .when(~F.coalesce(doc_count == 1, F.lit(False)), F.lit(REASON_NOT_JSON))
+        .when(~J.is_document(text), F.lit(REASON_NOT_JSON))
         .when(~text.rlike(r"^\s*\{"), F.lit(REASON_NOT_OBJECT))
     )
 
@@ -63,33 +59,27 @@ def raw_schema(keys: Iterable[str]) -> str:
     return ", ".join(f"`{k}` STRING" for k in keys)
 
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
+def payload_documents(value: Column, keys: Iterable[str] = RAW_PAYLOAD_KEYS) -> Column:
+    """The payload parsed once, strictly, with the given keys as text; `single_document` takes the object out.
 
-def raw_payload(value: Column, keys: Iterable[str] = RAW_PAYLOAD_KEYS) -> Column:
-    """Struct of the given payload keys as text, NULL unless the payload is one JSON object.
+    Keys match case-sensitively, unknown keys are skipped, an object or array keeps its JSON
+    text, and invalid UTF-8 never reaches the parser. Read the fields through `field_text`.
+    """
+    return J.sealed_objects(F.call_function("try_validate_utf8", value), raw_schema(keys))
 
-    Keys match case-sensitively, unknown keys are skipped, a JSON number keeps its
-    digits and an object or array keeps its JSON text.
 
-    The payload is parsed once, wrapped in brackets as an array of objects: it is one
-    JSON object exactly when that array has a single non-NULL element. Trailing text,
-    a second document, a cut-short document or a top-level array or scalar all fail,
-    and invalid UTF-8 never reaches the parser.
-    """
-    return single_document(payload_documents(value, keys))
+def single_document(docs: Column, seal: Column) -> Column:
+    """The one object of a parsed payload with this `payload_seal`, NULL unless the payload is exactly that object."""
+    return J.sealed_object(docs, seal)
 
 
-def payload_documents(value: Column, keys: Iterable[str] = RAW_PAYLOAD_KEYS) -> Column:
-    """The payload parsed as `[payload]`: an array of objects with the given keys as text."""
-    fields = ", ".join(f"`{k}`: STRING" for k in keys)
-    text = F.call_function("try_validate_utf8", value)
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{fields}>>", STRICT_JSON)
+def payload_seal(value: Column) -> Column:
+    return J.seal(payload_text(value))
 
 
-def single_document(docs: Column) -> Column:
-    """The one object of a parsed payload, NULL unless there is exactly one."""
-    return F.when(F.size(docs) == 1, docs.getItem(0))
+def field_text(raw: Column, key: str) -> Column:
+    """Text of a payload key; a JSON number gives its digits as sent."""
+    return J.unmarked(raw.getField(key))
 
 
 def event_time(text: Column) -> Column:

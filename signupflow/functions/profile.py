@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from signupflow.functions import json_text as J
 from signupflow.schemas import PROFILE_PATHS
 
 REASON_NOT_JSON = "not_json"
@@ -14,8 +15,7 @@ REASON_MISSING_FIELD = "missing_field"
 
 def reply_variant(body: Column) -> Column:
     """The reply parsed as a VARIANT, NULL unless it is one complete JSON document."""
-    one_doc = F.call_function("json_array_length", F.concat(F.lit("["), body, F.lit("]"))) == 1
-    return F.when(one_doc, F.call_function("try_parse_json", body))
+    return F.when(J.is_document(body), F.call_function("try_parse_json", J.marked_numbers(body)))
 
 
 def _get(v: Column, path: str, kind: str) -> Column:
@@ -36,7 +36,7 @@ def leaf_present(v: Column, path: str) -> Column:
 
 def leaf_text(v: Column, path: str) -> Column:
     """Text of a leaf of the first result: a number gives its digits, JSON null gives NULL."""
-    return _get(v, f"$.results[0].{path}", "string")
+    return J.unmarked(_get(v, f"$.results[0].{path}", "string"))
 
 
 def reject_reason(v: Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from signupflow.functions.json_text import is_document
+
 
 def normalized_email(email: Column) -> Column:
     """Email as compared across sign-ups: outer white space removed, lower-cased."""
@@ -24,10 +26,7 @@ def iso_text(ts: Column) -> Column:
 
 def json_kind(text: Column) -> Column:
     """'object' or 'array' when text is one complete JSON object or array, 'null' for NULL, else 'string'."""
-    one_doc = F.coalesce(
-        F.call_function("json_array_length", F.concat(F.lit("["), text, F.lit("]"))) == 1,
-        F.lit(False),
-    )
+    one_doc = is_document(text)
     return (
         F.when(text.isNull(), F.lit("null"))
         .when(one_doc & text.rlike(r"^\s*\{"), F.lit("object"))
@@ -39,7 +38,7 @@ def json_kind(text: Column) -> Column:
 def promoted_json(text: Column) -> Column:
     """A text field as a VARIANT: the parsed object or array, else the text as a JSON string.
 
-    An object VARIANT cannot hold (for example, one with a repeated key) stays a string.
+    Of a repeated key the last value is kept, as `session.prepare` tells Spark.
     """
     kind = json_kind(text)
     parsed = F.call_function("try_parse_json", text)

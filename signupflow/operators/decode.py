@@ -49,11 +49,11 @@ def decode_messages(
         fields = EVENT_FIELDS if layout == INTENDED else AS_WRITTEN_FIELDS
     fields = list(fields)
     kept = ["broker_time" if c == "timestamp" else c for c in keep]
-    parsed = messages.select(*_envelope(keep), P.payload_documents(F.col("value"), fields).alias("_docs"))
-    raw = parsed.select(*kept, P.single_document(F.col("_docs")).alias("_raw"))
+    parsed = messages.select(*_envelope(keep), P.payload_documents(F.col("value"), fields).alias("_docs"), P.payload_seal(F.col("value")).alias("_seal"))
+    raw = parsed.select(*kept, P.single_document(F.col("_docs"), F.col("_seal")).alias("_raw"))
     out = []
     for f in fields:
-        text = F.col("_raw").getField(f)
+        text = P.field_text(F.col("_raw"), f)
         if f == "timestamp":
             out.append(P.event_time(text).alias(f))
         elif layout == AS_WRITTEN and f == "username":

@@ -31,9 +31,9 @@ FLAT_NAMES = {
 def judged_replies(replies: DataFrame, merge_copies: bool = True) -> DataFrame:
     """One row per source_id (landed copies merged) with the parsed reply and its reject reason."""
     unique = replies.dropDuplicates(["source_id"]) if merge_copies else replies
-    return unique.withColumn("_v", PF.reply_variant(F.col("body"))).withColumn(
-        "reason", PF.reject_reason(F.col("_v"))
-    )
+    parsed = unique.withColumn("_v", PF.reply_variant(F.col("body")))
+    # As generator output the reason is computed once; a filter on it cannot be pushed into the parse.
+    return parsed.select("*", F.inline(F.array(F.struct(PF.reject_reason(F.col("_v")).alias("reason")))))
 
 
 def rejected(judged: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signupflow.functions import payload as P
 from signupflow.schemas import EVENT_FIELDS
 
 
@@ -98,6 +97,3 @@ def late_events(messages: DataFrame, delay_seconds: float = 120.0) -> DataFrame:
         "broker_time",
         lateness.alias("lateness_seconds"),
     ).where(F.col("lateness_seconds") > delay_seconds)
-
-
-REASONS = [P.REASON_NULL, P.REASON_EMPTY, P.REASON_UTF8, P.REASON_NOT_JSON, P.REASON_NOT_OBJECT, P.REASON_NO_TIME]

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signupflow.functions.text import json_kind, promoted_json
+from signupflow.functions.text import promoted_json
 from signupflow.schemas import EVENT_FIELDS, EVENT_TEXT_FIELDS
 
 NEWEST_FIRST_NULL_LAST = 9_223_372_036_854_775_807
@@ -83,12 +83,3 @@ def drift(stored_latest: DataFrame, topic_latest: DataFrame, fields: Sequence[st
 def promote_columns(users: DataFrame, columns: Sequence[str] = ("picture",)) -> DataFrame:
     """Store the named text columns as VARIANT: JSON objects and arrays parsed, other text as a JSON string."""
     return users.select(*[promoted_json(F.col(c)).alias(c) if c in columns else F.col(c) for c in users.columns])
-
-
-def promotion_report(users: DataFrame, column: str = "picture") -> DataFrame:
-    """Per row: id, the kind the column's text holds and the JSON text of the stored value."""
-    return users.select(
-        "id",
-        json_kind(F.col(column)).alias(f"{column}_kind"),
-        F.to_json(promoted_json(F.col(column))).alias(f"{column}_value"),
-    )

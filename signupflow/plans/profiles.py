@@ -22,11 +22,6 @@ def reject_bad_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.rejected(judged(spark, data_dir))
 
 
-def flattened_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted replies as flat rows of their first result's leaves (batch)."""
-    return PR.flattened(judged(spark, data_dir))
-
-
 def flatten_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat table the publish stream lands alongside the topic, read back."""
     prepare(spark)

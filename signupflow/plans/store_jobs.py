@@ -3,7 +3,7 @@
 Each store job replaces a versioned Parquet store (see `signupflow.sinks.stores`) and
 is idempotent: running it again with the same input writes an identical version.
 The query functions run a job in a fresh run folder under the shared checkpoint
-folder (twice where a re-run must change nothing) and return the store read back.
+folder and return the store read back.
 """
 
 from __future__ import annotations
@@ -63,22 +63,20 @@ def compact_partial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count store after upserting the topic's per-minute counts twice (the second a no-op)."""
+    """The count store after upserting the topic's per-minute counts."""
     prepare(spark)
     run = run_folder(spark, "upsert_window_counts")
     seed = compacted_counts(spark, data_dir)
     incoming = gender_window_counts(spark, data_dir)
-    upsert_count_store(spark, f"{run}/counts", incoming, seed)
     return upsert_count_store(spark, f"{run}/counts", incoming, seed)
 
 
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user store after merging the decoded topic into it twice (the second a no-op)."""
+    """The user store after merging the decoded topic into it."""
     prepare(spark)
     run = run_folder(spark, "upsert_users")
     seed = user_docs(spark, data_dir).select(*EVENT_FIELDS)
     incoming = decoded_topic(spark, data_dir)
-    merge_user_store(spark, f"{run}/users", incoming, seed)
     return merge_user_store(spark, f"{run}/users", incoming, seed)
 
 

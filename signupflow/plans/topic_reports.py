@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from signupflow.operators import decode as D
 from signupflow.operators import dedupe, emails, identity, name_gender, quality
 from signupflow.operators.decode import AS_WRITTEN, INTENDED
-from signupflow.schemas import EVENT_FIELDS, RAW_PAYLOAD_KEYS
+from signupflow.schemas import EVENT_FIELDS
 from signupflow.session import checkpoint_root, prepare
 from signupflow.sources.tables import read_messages
 
@@ -59,8 +59,8 @@ def schema_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per intended field: how often it has a value and how often the as-written schema loses it."""
     prepare(spark)
     messages = read_messages(spark, data_dir)
-    parsed = messages.select(D.P.payload_documents(F.col("value"), RAW_PAYLOAD_KEYS).alias("_docs"))
-    raw = parsed.select(D.P.single_document(F.col("_docs")).alias("_raw"))
+    parsed = messages.select(D.P.payload_documents(F.col("value")).alias("_docs"), D.P.payload_seal(F.col("value")).alias("_seal"))
+    raw = parsed.select(D.P.single_document(F.col("_docs"), F.col("_seal")).alias("_raw"))
     cols = []
     for f in EVENT_FIELDS:
         text = F.col("_raw").getField(f)

@@ -36,6 +36,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings every job needs and return the session."""
+    """Apply the settings every job needs and return the session: UTC, and JSON objects may repeat a key."""
     use_utc(spark)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark

@@ -11,6 +11,7 @@ whole.
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,23 +21,31 @@ from signupflow.schemas import TOPIC
 VERSION = re.compile(r"^version=(\d+)$")
 
 
-def mongo_writer(df: DataFrame, uri: str, database: str, collection: str, convert_json: bool = False):
-    """A DataFrameWriter appending documents to a MongoDB collection (needs the connector).
+@dataclass(frozen=True)
+class MongoStore:
+    """A MongoDB collection that takes the rows of a job's batches (needs the connector).
 
-    The event id is stored as the document key `_id`. `convert_json` asks the connector
-    to store strings holding JSON as structured values.
+    Every row is inserted as a document of its own under a key the server makes, so events
+    with repeated or NULL ids stay apart; a batch repeated after a crash is inserted again.
+    `convert_json` asks the connector to store strings holding JSON as structured values.
     """
-    docs = df.withColumnRenamed("id", "_id") if "id" in df.columns and "_id" not in df.columns else df
-    writer = (
-        docs.write.format("mongodb")
-        .mode("append")
-        .option("connection.uri", uri)
-        .option("database", database)
-        .option("collection", collection)
-    )
-    if convert_json:
-        writer = writer.option("convertJson", "any")
-    return writer
+
+    uri: str
+    database: str
+    collection: str
+    convert_json: bool = False
+
+    def options(self) -> dict[str, str]:
+        return {
+            "connection.uri": self.uri,
+            "database": self.database,
+            "collection": self.collection,
+            "operationType": "insert",
+            "convertJson": "any" if self.convert_json else "false",
+        }
+
+    def append(self, df: DataFrame) -> None:
+        df.write.format("mongodb").mode("append").options(**self.options()).save()
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:

@@ -17,6 +17,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signupflow.sinks.stores import MongoStore
+
 log = logging.getLogger(__name__)
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -53,11 +55,14 @@ def tag_batch(df: DataFrame, batch_id: int, replay_batch: Column | None = None)
     return df.withColumn("batch_id", col).withColumn(EPOCH, epoch)
 
 
-def batch_store(path: str) -> BatchWriter:
-    """A store writer: `df` must already carry `epoch`."""
+def batch_store(store: str | MongoStore) -> BatchWriter:
+    """A writer to a Parquet folder or a MongoDB collection; `df` must already carry `epoch`."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        write_batches(df, path)
+        if isinstance(store, MongoStore):
+            store.append(df.drop("batch_id", EPOCH))
+        else:
+            write_batches(df, store)
 
     return write
 

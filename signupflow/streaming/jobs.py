@@ -27,7 +27,7 @@ from signupflow.operators import decode as D
 from signupflow.operators import profiles as PR
 from signupflow.operators.dedupe import ORDER, message_key
 from signupflow.schemas import ENVELOPE, EVENT_FIELDS, TOPIC
-from signupflow.sinks.stores import topic_messages, write_topic
+from signupflow.sinks.stores import MongoStore, topic_messages, write_topic
 from signupflow.session import prepare
 from signupflow.sources.tables import stream_topic
 from signupflow.streaming import batches as B
@@ -138,7 +138,7 @@ def _from_start(df: DataFrame, first_start: str | None) -> DataFrame:
 def ingest_users(
     spark: SparkSession,
     source: StreamSource,
-    store: str,
+    store: str | MongoStore,
     checkpoint: str,
     trigger: str = "continuous",
     writer_wrapper: Callable[[B.BatchWriter], B.BatchWriter] | None = None,
@@ -206,7 +206,7 @@ def ingest_users_deduplicated(
 def count_signups_per_batch(
     spark: SparkSession,
     source: StreamSource,
-    count_store: str,
+    count_store: str | MongoStore,
     checkpoint: str,
     trigger: str = "1 minute",
     starting_offsets: str = "latest",
@@ -226,12 +226,13 @@ def count_signups_per_batch(
     events = D.decode_messages(source.read(spark, start, checkpoint), fields=["gender", "timestamp"], keep=("timestamp",))
     events = _from_start(events, replay_first_start)
     replay = _replay_batch(replay_first_start)
+    write = B.batch_store(count_store)
     show = show or (lambda df: df.show(preview_rows, truncate=False))
 
     def each(df: DataFrame, batch_id: int) -> None:
         counts = C.window_counts(B.tag_batch(df, batch_id, replay), keys=[B.EPOCH, "batch_id"]).persist()
         try:
-            B.write_batches(counts, count_store)
+            write(counts, batch_id)
             show(C.preview_windows(C.flatten_window(counts.drop(B.EPOCH)), preview_rows).orderBy("batch_id", "rank"))
         finally:
             counts.unpersist()
@@ -496,6 +497,7 @@ def publish_signups(
     trigger: str = "available_now",
     flat_store: str | None = None,
     publish_log: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Publish newly landed profile replies as keyless JSON sign-up events, each reply once.
 
@@ -514,6 +516,8 @@ def publish_signups(
     reader = spark.readStream.schema(REPLY_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     landed = reader.parquet(replies).withColumn("fetch_date", F.to_date("fetched_at"))
     handled = f"{rejects.rstrip('/')}_seen"
 

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from signupflow.operators import decode as D
 from signupflow.schemas import ENVELOPE, EVENT_FIELDS
@@ -152,3 +153,49 @@ def test_decode_plan_parses_each_payload_once(spark):
     assert plan.count("from_json") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "HashAggregate" in plan and "partial_count" in plan
+
+
+# Payloads made up for these tests: damaged documents, and numbers written in unusual ways.
+STRAY = ['{"id": "1"}] x', '{"id": "1"}} x', '{"id": "1"}]', '{"id": "1"},', "{'id': '1'}", '{"id": "a\tb"}', '{"id": 012}']
+
+
+@pytest.mark.parametrize("text", STRAY)
+def test_text_that_is_not_exactly_one_document_is_refused_everywhere(spark, text):
+    from signupflow.functions import profile, text as T
+
+    rows = messages(spark, [text.encode()])
+    assert set(D.decode_messages(rows).first()) == {None}
+    assert D.classify_messages(rows).first().reason == "not_json"
+    value = F.lit(text)
+    seen = spark.range(1).select(T.json_kind(value), F.to_json(T.promoted_json(value)), profile.reply_variant(value)).first()
+    assert seen[0] == "string" and json.loads(seen[1]) == text and seen[2] is None
+
+
+def test_numbers_keep_their_digits(spark):
+    long = "1234567890" * 4 + "12"
+    text = '{"id": 12.50, "post_code": 1e3, "phone": %s, "dob": -0.10, "email": ":1.50,", "picture": {"a": [1.50, "2.0"], "b": 7}}' % long
+    got = decode_one(spark, text.encode())
+    assert [got[f] for f in ("id", "post_code", "phone", "dob", "email")] == ["12.50", "1e3", long, "-0.10", ":1.50,"]
+    assert got["picture"] == '{"a":[1.50,"2.0"],"b":7}'
+
+
+def test_replies_keep_digits_and_may_repeat_a_key(spark):
+    from signupflow.functions import profile
+    from signupflow.session import prepare
+
+    prepare(spark)
+    body = '{"x": 1, "x": 2, "results": [{"phone": 1.50, "email": "1.50", "location": {"postcode": %s}}]}' % ("9" * 42)
+    reply = spark.createDataFrame([(body,)], "body string").select(profile.reply_variant(F.col("body")).alias("v"))
+    got = reply.select(*[profile.leaf_text(F.col("v"), p) for p in ("phone", "email", "location.postcode")]).first()
+    assert list(got) == ["1.50", "1.50", "9" * 42]
+
+
+def test_command_line_names_stores_and_batch_limits():
+    from signupflow import __main__ as cli
+
+    args = ["ingest", "--checkpoint", "c", "--sink", "users", "--max-per-trigger", "5"]
+    assert cli.store(cli.parser().parse_args(args)) == "users"
+    parsed = cli.parser().parse_args([*args, "--mongo-uri", "mongodb://db", "--convert-json"])
+    options = cli.store(parsed).options()
+    assert parsed.max_per_trigger == 5
+    assert options["collection"] == "users" and options["operationType"] == "insert" and options["convertJson"] == "any"
