@@ -21,8 +21,8 @@ SEAL = "_seal"
 #: A Unicode noncharacter, which texts do not hold.
 MARK = "\ufdd0"
 
-# Such a number after a key, a bracket or a comma; cheap to look for.
-MAY_CHANGE = r'(?:":|[\[,])\s*+-?(?:[0-9]++[.eE]|[0-9]{19})'
+# Such a number after a key, a bracket or a comma, but not the seconds of a time; cheap to look for.
+MAY_CHANGE = r"[\[:,](?<![0-9]:)\s*+-?(?:[0-9]++[.eE]|[0-9]{19})"
 # From the end of the last match: whole strings, whole numbers and signs between values, then such a number.
 NEXT_NUMBER = (
     r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9]{1,18}+(?![0-9.eE]))*+)'
