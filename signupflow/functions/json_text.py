@@ -40,9 +40,12 @@ def is_document(text: Column) -> Column:
     return F.coalesce(F.get(items, F.lit(1)) == seal(text), F.lit(False))
 
 
-def sealed_objects(text: Column, fields: str) -> Column:
-    """`text` and its seal parsed as an array of objects with the given fields; see `sealed_object`."""
-    sealed = F.concat(F.lit("["), marked_numbers(text), F.lit(f',{{"{SEAL}":"'), seal(text), F.lit('"}]'))
+def sealed_objects(text: Column, fields: str, digits: bool = True) -> Column:
+    """`text` and its seal parsed as an array of objects with the given fields; see `sealed_object`.
+
+    Without `digits`, numbers may be rewritten, which saves a search of the text.
+    """
+    sealed = F.concat(F.lit("["), marked_numbers(text) if digits else text, F.lit(f',{{"{SEAL}":"'), seal(text), F.lit('"}]'))
     return F.from_json(sealed, f"ARRAY<STRUCT<{fields}, `{SEAL}`: STRING>>", STRICT_JSON)
 
 

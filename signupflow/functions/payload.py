@@ -59,13 +59,13 @@ def raw_schema(keys: Iterable[str]) -> str:
     return ", ".join(f"`{k}` STRING" for k in keys)
 
 
-def payload_documents(value: Column, keys: Iterable[str] = RAW_PAYLOAD_KEYS) -> Column:
+def payload_documents(value: Column, keys: Iterable[str] = RAW_PAYLOAD_KEYS, digits: bool = True) -> Column:
     """The payload parsed once, strictly, with the given keys as text; `single_document` takes the object out.
 
     Keys match case-sensitively, unknown keys are skipped, an object or array keeps its JSON
     text, and invalid UTF-8 never reaches the parser. Read the fields through `field_text`.
     """
-    return J.sealed_objects(F.call_function("try_validate_utf8", value), raw_schema(keys))
+    return J.sealed_objects(F.call_function("try_validate_utf8", value), raw_schema(keys), digits)
 
 
 def single_document(docs: Column, seal: Column) -> Column:

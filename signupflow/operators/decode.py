@@ -37,19 +37,20 @@ def decode_messages(
     fields: Sequence[str] | None = None,
     keep: Sequence[str] = (),
     layout: str = INTENDED,
+    digits: bool = True,
 ) -> DataFrame:
     """One row per message with the chosen decoded fields after the kept envelope columns.
 
     `layout="intended"` reads the thirteen keys the publisher writes. `layout="as_written"`
     reproduces the original consumer: `_id` instead of `id`, `username` typed as a time
     and no `dob`. A payload that is NULL, empty, not UTF-8 or not one JSON object gives
-    NULL in every field.
+    NULL in every field. Jobs that read no numbers may give up their exact `digits` for speed.
     """
     if fields is None:
         fields = EVENT_FIELDS if layout == INTENDED else AS_WRITTEN_FIELDS
     fields = list(fields)
     kept = ["broker_time" if c == "timestamp" else c for c in keep]
-    parsed = messages.select(*_envelope(keep), P.payload_documents(F.col("value"), fields).alias("_docs"), P.payload_seal(F.col("value")).alias("_seal"))
+    parsed = messages.select(*_envelope(keep), P.payload_documents(F.col("value"), fields, digits).alias("_docs"), P.payload_seal(F.col("value")).alias("_seal"))
     raw = parsed.select(*kept, P.single_document(F.col("_docs"), F.col("_seal")).alias("_raw"))
     out = []
     for f in fields:

@@ -19,10 +19,10 @@ from signupflow.sources.tables import read_messages
 POSITION_KEEP = ("topic", "partition", "offset", "timestamp")
 
 
-def decoded_topic(spark: SparkSession, data_dir: str, fields=None, keep=(), layout: str = INTENDED) -> DataFrame:
+def decoded_topic(spark: SparkSession, data_dir: str, fields=None, keep=(), layout: str = INTENDED, digits: bool = True) -> DataFrame:
     """The landed topic decoded into the chosen fields, after the kept envelope columns."""
     prepare(spark)
-    return D.decode_messages(read_messages(spark, data_dir), fields=fields, keep=keep, layout=layout)
+    return D.decode_messages(read_messages(spark, data_dir), fields=fields, keep=keep, layout=layout, digits=digits)
 
 
 def unique_messages(spark: SparkSession, data_dir: str, fields) -> DataFrame:

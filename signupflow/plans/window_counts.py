@@ -22,7 +22,7 @@ COUNT_FIELDS = ["gender", "timestamp"]
 
 def count_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender and event time of every message."""
-    return decoded_topic(spark, data_dir, fields=COUNT_FIELDS)
+    return decoded_topic(spark, data_dir, fields=COUNT_FIELDS, digits=False)
 
 
 def batched_events(
@@ -33,7 +33,7 @@ def batched_events(
     With `skip_before_start`, messages received before the first start are left out, as a
     stream started at the latest offsets never sees them.
     """
-    rows = decoded_topic(spark, data_dir, fields=COUNT_FIELDS, keep=("timestamp",))
+    rows = decoded_topic(spark, data_dir, fields=COUNT_FIELDS, keep=("timestamp",), digits=False)
     if skip_before_start:
         rows = rows.where(F.col("broker_time") >= F.to_timestamp(F.lit(first_start)))
     return rows.select(C.broker_batch_id(F.col("broker_time"), first_start).alias("batch_id"), *COUNT_FIELDS)
@@ -51,7 +51,7 @@ def gender_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sign-ups per one-minute window for every gender value as sent."""
-    return C.category_window_counts(count_events(spark, data_dir))
+    return C.category_window_counts(decoded_topic(spark, data_dir, fields=COUNT_FIELDS))
 
 
 def per_batch_counts(spark: SparkSession, data_dir: str, first_start: str = C.DEFAULT_FIRST_START) -> DataFrame:

@@ -223,7 +223,7 @@ def count_signups_per_batch(
     """
     prepare(spark)
     start = "earliest" if replay_first_start else starting_offsets
-    events = D.decode_messages(source.read(spark, start, checkpoint), fields=["gender", "timestamp"], keep=("timestamp",))
+    events = D.decode_messages(source.read(spark, start, checkpoint), fields=["gender", "timestamp"], digits=False, keep=("timestamp",))
     events = _from_start(events, replay_first_start)
     replay = _replay_batch(replay_first_start)
     write = B.batch_store(count_store)
@@ -261,7 +261,7 @@ def count_signups_stateful(
     prepare(spark)
     if mode == "append" and watermark is None:
         raise ValueError("append mode needs a watermark")
-    events = D.decode_messages(source.read(spark, "earliest"), fields=["gender", "timestamp"])
+    events = D.decode_messages(source.read(spark, "earliest"), fields=["gender", "timestamp"], digits=False)
     if watermark is not None:
         events = events.withWatermark("timestamp", watermark)
     counts = C.window_counts(events)
