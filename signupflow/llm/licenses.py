@@ -1,15 +1,15 @@
 """Licence notices in documents, found through a positional index of rare licence words.
 
-Each known notice is a template. An index maps a template word to its places in the
-templates. A document is looked up by the licence words it holds that are rarest over all
-documents; every hit lines the template up with the document, and lines that several words
-agree on are compared in full. A template counts if enough of its words stand in place and
-one of its mandatory key phrases is there word for word.
+Each known notice is a template. An index maps the rarest words of every template, counted
+over all documents, to their places in it. Each of them that a document holds lines the
+template up with the document, and lines that two words agree on are compared in full. A
+template counts if enough of its words stand in place and one of its mandatory key phrases
+is there word for word. So many words of a template are indexed that two of them stand in
+place wherever enough of all its words do: no notice is missed, whatever else a text holds.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -71,11 +71,22 @@ def places(joined: bytes, phrase: bytes) -> Iterator[int]:
         at = joined.find(phrase, at + 1)
 
 
-def aligned(words: list[bytes], joined: bytes, rare: list[bytes], index: dict, known: list[Notice], lookups: int, least: float) -> dict[str, float]:
+def rare_places(known: list[Notice], counts: dict[bytes, int], least: float) -> dict[bytes, list[tuple[int, int]]]:
+    """The index: word -> (template, place). A template that may lack k words has its k + 2 rarest places in it."""
+    index = defaultdict(list)
+    for t, notice in enumerate(known):
+        size = len(notice.words)
+        lacking = next(k for k in range(size, -1, -1) if (size - k) / size >= least)
+        rarest = sorted(range(size), key=lambda i: (counts.get(notice.words[i], 0), notice.words[i], i))
+        for offset in rarest[: lacking + 2]:
+            index[notice.words[offset]].append((t, offset))
+    return dict(index)
+
+
+def aligned(words: list[bytes], joined: bytes, index: dict, known: list[Notice], least: float) -> dict[str, float]:
     """Labels of the notices found, each with the best share of template words in their place."""
-    present = set(words)
     votes: Counter[tuple[int, int]] = Counter()
-    for word in [w for w in rare if w in present][:lookups]:
+    for word in index.keys() & set(words):
         for at in places(joined, b" %s " % word):
             votes.update((t, at - offset) for t, offset in index[word])
     labels: dict[str, float] = {}
@@ -91,23 +102,16 @@ def aligned(words: list[bytes], joined: bytes, rare: list[bytes], index: dict, k
     return labels
 
 
-def scan_licences(docs: DataFrame, templates=TEMPLATES, lookups: int = 8, least: float = 0.7) -> DataFrame:
+def scan_licences(docs: DataFrame, templates=TEMPLATES, least: float = 0.7) -> DataFrame:
     """One row per document: doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score.
 
     Base columns report where the phrases of `PHRASES` stand (word numbers from 0); labels adds
-    the notices found by the index, by the `lookups` rarest licence words a document holds.
-    score is the best share of a notice's words in place, 1 where a base phrase stands. A NULL or empty text has no
+    every notice that has a share of `least` of its words in place. score is the best share of a notice's words in place, 1 where a base phrase stands. A NULL or empty text has no
     words, no labels and score 0.
     """
     known = notices(templates)
     vocabulary = {w for n in known for w in n.words}
-    counts = licence_word_counts(docs, vocabulary)
-    idf = {w: -math.log((counts.get(w, 0) + 1) / (max(counts.values(), default=0) + 2)) for w in vocabulary}
-    rare = sorted(vocabulary, key=lambda w: (-idf[w], w))
-    index = defaultdict(list)
-    for t, notice in enumerate(known):
-        for offset, word in enumerate(notice.words):
-            index[word].append((t, offset))
+    index = rare_places(known, licence_word_counts(docs, vocabulary), least)
     phrases = [(b" %s " % p.encode(), label) for p, label in PHRASES.items()]
     # A notice is compared only if one of its key phrases can be there.
     keys = [k for n in known for k in n.keys]
@@ -119,7 +123,7 @@ def scan_licences(docs: DataFrame, templates=TEMPLATES, lookups: int = 8, least:
                 words = word_bytes(text.as_py())
                 joined = b" %s " % b" ".join(words)
                 base = [(at, label) for phrase, label in phrases for at in places(joined, phrase)]
-                found = aligned(words, joined, rare, index, known, lookups, least) if any(k in joined for k in keys) else {}
+                found = aligned(words, joined, index, known, least) if any(k in joined for k in keys) else {}
                 own = {label for _, label in base}
                 score = 1.0 if base else max(found.values(), default=0.0)
                 first, last = (min(base)[0], max(base)[0]) if base else (None, None)

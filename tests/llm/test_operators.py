@@ -120,6 +120,23 @@ def test_licence_phrases_and_notices(docs, nothing):
     assert licenses.scan_licences(nothing).count() == 0
 
 
+def test_every_licence_notice_of_a_text_is_found(spark):
+    usual = {label: text for label, text, _ in licenses.TEMPLATES}
+    stray = ". Use any free source without this software, or copy and modify the public version of the work in binary forms. "
+    damaged = usual["mit"].replace("hereby granted, free of charge, to any person obtaining", "hereby granted, free of charge, to all people getting")
+    texts = {
+        "gpl-3,mit": f"{usual['mit']}. {usual['gpl-3']}",
+        "bsd,gpl-3": f"{usual['gpl-3']}. {usual['bsd']}",
+        "gpl-3,mpl-2": f"{usual['mpl-2']}. {usual['gpl-3']}",
+        "apache-2,bsd,cc-by-nc,gpl-3,mit,mpl-2": stray.join(text for _, text, _ in licenses.TEMPLATES),
+        "gpl-3": stray * 50 + usual["gpl-3"] + stray * 50,
+        "mit": damaged,
+        "": stray * 50,
+    }
+    found = licenses.scan_licences(spark.createDataFrame(list(texts.items()), "doc_id string, text string"))
+    assert {r.doc_id: r.labels for r in found.collect()} == {labels: labels for labels in texts}
+
+
 def test_token_counts_equal_the_tokenizer(spark, docs, nothing, data_root):
     from tokenizers import Tokenizer
 
