@@ -71,6 +71,17 @@ def test_benchmark_passages_match_a_plain_search(spark, docs, nothing):
     assert sum(r.n_hit for r in decontamination.find_benchmark(docs, items.limit(0)).collect()) == 0
 
 
+def test_passages_with_any_two_words_replaced_are_near_matches(spark):
+    item = "ten quite different words make up this short benchmark item".split()
+    texts = [" ".join(f"new{i}" if i in gone else w for i, w in enumerate(item)) for gone in ((a, b) for a in range(10) for b in range(a + 1))]
+    more = ["ten quite different words make up this", "short benchmark words"]
+    rows = spark.createDataFrame(list(enumerate(f"some text before {t} and after" for t in texts + more)), "doc_id long, text string")
+    for docs in (rows, rows.where(~F.col("text").contains("benchmark"))):
+        found = decontamination.find_benchmark(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+        assert len(found) == docs.count()
+        assert all(r.near_items == (["7"] if r.doc_id < len(texts) else []) and r.n_hit == 0 for r in found)
+
+
 @pytest.mark.parametrize("table", ["sf0.001", "odd"])
 def test_landed_texts_match_plain_versions(spark, data_root, table):
     folder = f"{data_root}/{table}"
