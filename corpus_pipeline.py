@@ -2,7 +2,7 @@
 
 Five stages, each reading all that the one before it kept: drop texts of low quality, keep one
 of each group of near duplicates, drop documents holding benchmark passages, order the
-rest by target source shares, and place them on shards. `run` writes every stage as
+rest by target source shares, and place them on shards in that order. `run` writes every stage as
 Parquet under the shared checkpoint folder, so a lost executor repeats one stage at most.
 """
 
@@ -35,13 +35,13 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, ordered so that every stretch holds the sources in their target shares."""
-    return mixing.mixed_order(docs, jobs.MIX_PARTS, jobs.OTHER_PARTS)
+    """All documents, numbered by `mix_slot` so that every stretch holds the sources in their target shares."""
+    return mixing.mixed_order(docs, jobs.MIX_PARTS, jobs.OTHER_PARTS, place="mix_slot")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents with their shard and slot."""
-    return sharding.assign_shards(docs, jobs.SHARD_TREE)
+    """All documents with their shard and slot; a shard's slots follow the mix, so its stretches keep the target shares."""
+    return sharding.assign_shards(docs, jobs.SHARD_TREE, order="mix_slot").drop("mix_slot")
 
 
 STAGES = [

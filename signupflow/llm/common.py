@@ -49,15 +49,21 @@ def prefix_bits(rows: int, rows_per_bucket: int = 500_000) -> int:
     return max(8, (rows // rows_per_bucket).bit_length())
 
 
-def numbered(df: DataFrame, group: str, key: list[str], name: str, rows_per_bucket: int = 500_000) -> DataFrame:
-    """Number the rows of each group from 0 without gaps, in a fixed hash order of `key`.
+def numbered(df: DataFrame, group: str, key: list[str], name: str, rows_per_bucket: int = 500_000, order: str | None = None) -> DataFrame:
+    """Number the rows of each group from 0 without gaps, in a fixed hash order of `key` or by the column `order`.
 
     Rows go to hash buckets inside their group, so a group holding most of the table is
     numbered by many tasks: each bucket counts its own rows and starts after the buckets
     before it. Rows equal in `key` get neighbouring numbers in either order.
+    `order` holds whole numbers spread evenly from 0 to the number of rows; NULL counts as 0.
     """
-    bits = prefix_bits(df.count(), rows_per_bucket)
-    placed = df.withColumn("_order", F.xxhash64(*key)).withColumn("_bucket", F.shiftright("_order", 64 - bits))
+    rows = df.count()
+    bits = prefix_bits(rows, rows_per_bucket)
+    if order:
+        placed = df.withColumn("_order", F.coalesce(F.col(order), F.lit(0)).cast("long"))
+        placed = placed.withColumn("_bucket", F.floor(F.col("_order") / max(1, rows) * 2**bits))
+    else:
+        placed = df.withColumn("_order", F.xxhash64(*key)).withColumn("_bucket", F.shiftright("_order", 64 - bits))
     before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         placed.groupBy(group, "_bucket")

@@ -109,9 +109,11 @@ def mix_sources(docs: DataFrame, parts: dict[str, int], other_parts: int, block_
     return _scheduled(numbered(grouped, "mix_group", [key], "_row"), _sizes(grouped), parts, block_rows)
 
 
-def mixed_order(docs: DataFrame, parts: dict[str, int], other_parts: int, key: str = "doc_id") -> DataFrame:
+def mixed_order(docs: DataFrame, parts: dict[str, int], other_parts: int, key: str = "doc_id", place: str | None = None) -> DataFrame:
     """The rows and columns of `docs`, sorted by their place in the mix of `mix_sources`.
 
+    With `place`, a column of that name holds the place, for steps that deal the rows anew.
+
     The keys alone are placed first. That tells where in each group's hash order every
     stretch of the mix begins, so each whole row finds its stretch by its hash and is
     shuffled once, to be numbered and sorted there. Rows with equal keys stay in one stretch.
@@ -140,4 +142,4 @@ def mixed_order(docs: DataFrame, parts: dict[str, int], other_parts: int, key: s
     whole = whole.select("_doc", "mix_group", "_order", "_prefix", F.col("_piece.stretch").alias("_stretch"), F.col("_piece.row").alias("_first"))
     inside = Window.partitionBy("_stretch", "mix_group", "_prefix").orderBy("_order")
     whole = whole.repartitionByRange("_stretch").withColumn("_row", F.col("_first") + F.row_number().over(inside) - 1)
-    return _scheduled(whole, found, parts, 1).sortWithinPartitions("mix_slot").select("_doc.*")
+    return _scheduled(whole, found, parts, 1).sortWithinPartitions("mix_slot").select("_doc.*", *[F.col("mix_slot").alias(p) for p in [place] if p])

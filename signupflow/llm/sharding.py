@@ -55,13 +55,14 @@ def with_region(tree: Tree, shard: int, weight: float = 1.0) -> Tree:
     return {**tree, f"region of {shard}": {"rack": {shard: weight}}}
 
 
-def assign_shards(docs: DataFrame, tree: Tree, key: str = "doc_id", grown: Tree | None = None) -> DataFrame:
+def assign_shards(docs: DataFrame, tree: Tree, key: str = "doc_id", grown: Tree | None = None, order: str | None = None) -> DataFrame:
     """`docs` with `shard`, `slot` (gapless from 0 in each shard) and, with a `grown` tree, `grown_shard`.
 
     Every row is placed, rows with equal keys on the same shard. Rows are numbered in hash
-    order of the key, so a shard's slots do not follow the order of ids.
+    order of the key, so a shard's slots do not follow the order of ids. With `order`, a column
+    of row numbers, each shard's slots follow that order instead.
     """
     placed = docs.withColumn("shard", shard_of(F.col(key), tree))
     if grown:
         placed = placed.withColumn("grown_shard", shard_of(F.col(key), grown))
-    return numbered(placed, "shard", [key], "slot")
+    return numbered(placed, "shard", [key], "slot", order=order)

@@ -254,6 +254,18 @@ def test_quality_on_held_out_labels(spark, data_root, nothing):
     assert all(0 <= r.score <= 1 for r in quality.score_quality(odd, labels.limit(0)).collect())
 
 
+def test_stretches_of_every_shard_keep_the_target_shares(spark):
+    docs = spark.range(12_000).selectExpr("id doc_id", "concat('src', id % 5) source")
+    corpus = corpus_pipeline.sharded(spark, corpus_pipeline.mixed(spark, docs, ""), "").collect()
+    sizes = Counter(r.shard for r in corpus)
+    assert len(corpus) == 12_000 and len({(r.shard, r.slot) for r in corpus}) == 12_000
+    assert all(r.slot < sizes[r.shard] for r in corpus)
+    for start in (0, 240):
+        seen = Counter((r.shard, r.source) for r in corpus if start <= r.slot < start + 240)
+        for source, share in {"src0": 0.2, "src1": 0.1, "src2": 0.08, "src3": 0.06, "src4": 0.56}.items():
+            assert all(abs(seen[shard, source] / 240 - share) < 0.1 for shard in sizes)
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     folder = f"{data_root}/sf0.001"
     corpus = corpus_pipeline.run(spark, folder)
