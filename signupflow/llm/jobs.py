@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from signupflow.llm import decontamination, licenses, mixing, nearest, personal_data, quality, sharding, simhash, tokens, warc
 from signupflow.llm.common import read
 
-#: Slots per cycle of 100 for the sources with a target share; all others share the rest.
+#: Slots per cycle of 100 for the sources with a target share; all others share the rest evenly.
 MIX_PARTS = {"src0": 20, "src1": 10, "src2": 8, "src3": 6}
 OTHER_PARTS = 56
 

@@ -8,10 +8,17 @@ than one block away from its target share, and every block of every source is pl
 A cycle repeats, so only one cycle has to be scheduled for all of the data. When a source
 runs out, the others share its slots in their own proportions, and that new cycle is
 scheduled too: at most two extra cycles per source.
+
+Sources without a share of their own split the rest evenly: they take turns, one block each
+a round, in the slots of the group "other". Each of their blocks so lies between the release
+and the deadline that its source's equal share gives it, and the same bound holds for all
+sources. What one of them leaves when it runs out goes to those still taking turns.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,29 +65,52 @@ def cycle_plan(spark, blocks: dict[str, int], parts: dict[str, int]) -> tuple[Da
     )
 
 
-def _group(parts: dict[str, int]) -> Column:
-    source = F.col("source").cast("string")
-    return F.when(source.isin([p for p in parts if p != OTHER]), source).otherwise(OTHER)
+def _group() -> Column:
+    return F.coalesce(F.col("source").cast("string"), F.lit(OTHER))
+
+
+def _turns(spark, blocks: dict[str, int], parts: dict[str, int]) -> DataFrame:
+    """Per source, the group of `parts` whose slots it uses, its turn there, and the group's rounds.
+
+    A round entry holds from which block of a source on it is valid, the group's blocks before
+    that, and how many sources still take turns. The longest source has the first turn, so
+    those that are left always have the first turns.
+    """
+    sharing = sorted((g for g in blocks if g == OTHER or g not in parts), key=lambda g: (-blocks[g], g))
+    ends = Counter(blocks[g] for g in sharing)
+    rounds, since, before, left = [], 0, 0, len(sharing)
+    for end in sorted(ends):
+        rounds.append((since, before, left))
+        since, before, left = end, before + (end - since) * left, left - ends[end]
+    rows = [(g, g, 0, [(0, 0, 1)]) for g in parts if g != OTHER]
+    rows += [(g, OTHER, turn, [r for r in rounds if r[0] < blocks[g]]) for turn, g in enumerate(sharing)]
+    return spark.createDataFrame(rows or [(OTHER, OTHER, 0, [(0, 0, 1)])], "_source string, _lane string, _place long, _rounds array<struct<since: long, before: long, left: long>>")
 
 
 def _scheduled(rows: DataFrame, found: dict[str, int], parts: dict[str, int], block_rows: int) -> DataFrame:
     """Rows with a `mix_group` and their number `_row` in it, of `found` rows a group, with their place in the mix."""
-    blocks = {g: -(-found.get(g, 0) // block_rows) for g in parts}
-    plan, changes = cycle_plan(rows.sparkSession, blocks, parts)
-    share = F.element_at(F.create_map(*[F.lit(x) for p in parts.items() for x in p]), F.col("mix_group")).cast("long")
+    blocks = {g: -(-n // block_rows) for g, n in found.items()}
+    turns = _turns(rows.sparkSession, blocks, parts)
+    named = {g: blocks.get(g, 0) for g in parts if g != OTHER}
+    plan, changes = cycle_plan(rows.sparkSession, {**named, OTHER: sum(blocks.values()) - sum(named.values())}, parts)
+    share = F.element_at(F.create_map(*[F.lit(x) for p in parts.items() for x in p]), F.col("_lane")).cast("long")
     rows = rows.withColumn("mix_block", F.floor(F.col("_row") / block_rows)).withColumn("mix_row", F.col("_row") % block_rows)
-    rows = rows.withColumn("_cycle", F.floor(F.col("mix_block") / share)).withColumn("_turn", F.col("mix_block") % share)
+    # One row a source.
+    rows = rows.join(F.broadcast(turns), F.col("mix_group") == F.col("_source"))
+    rows = rows.withColumn("_round", F.element_at(F.filter("_rounds", lambda r: r["since"] <= F.col("mix_block")), -1))
+    rows = rows.withColumn("_block", F.col("_round.before") + (F.col("mix_block") - F.col("_round.since")) * F.col("_round.left") + F.col("_place"))
+    rows = rows.withColumn("_cycle", F.floor(F.col("_block") / share)).withColumn("_turn", F.col("_block") % share)
     since = F.array_max(F.filter(F.array(*[F.lit(c).cast("long") for c in changes]), lambda c: c <= F.col("_cycle")))
     plan = plan.select(*[F.col(c).alias(f"_plan_{c}") for c in plan.columns])
     start = F.col("_plan_slots_before") + (F.col("_cycle") - F.col("_plan_first_cycle")) * F.col("_plan_cycle_slots")
     # The plan has at most (2 * groups + 1) cycles of sum(parts) rows, whatever the data.
     return (
         rows.withColumn("_since", since)
-        .join(F.broadcast(plan), (F.col("_since") == F.col("_plan_first_cycle")) & (F.col("mix_group") == F.col("_plan_mix_group")) & (F.col("_turn") == F.col("_plan_turn")))
+        .join(F.broadcast(plan), (F.col("_since") == F.col("_plan_first_cycle")) & (F.col("_lane") == F.col("_plan_mix_group")) & (F.col("_turn") == F.col("_plan_turn")))
         .withColumn("mix_slot", start + F.col("_plan_place"))
         .withColumn("release", start + F.col("_plan_release"))
         .withColumn("deadline", start + F.col("_plan_deadline"))
-        .drop("_row", "_cycle", "_turn", "_since", *plan.columns)
+        .drop("_row", "_block", "_round", "_cycle", "_turn", "_since", *turns.columns, *plan.columns)
     )
 
 
@@ -98,14 +128,14 @@ def _sizes(grouped: DataFrame) -> dict[str, int]:
 def mix_sources(docs: DataFrame, parts: dict[str, int], other_parts: int, block_rows: int = 1, key: str = "doc_id") -> DataFrame:
     """Every row of `docs` with its place in the mix; ordering by (mix_slot, mix_row) gives the mixed corpus.
 
-    `parts` gives the slots per cycle of named sources; all further sources, and rows
-    without one, form the group "other" with `other_parts`. All parts are positive whole numbers. Blocks hold
+    `parts` gives the slots per cycle of named sources; all further sources share
+    `other_parts` evenly, and rows without one count as a source "other". All parts are positive whole numbers. Blocks hold
     `block_rows` rows of one group in a hash order of `key`; a group's last block may be
     shorter. Added columns: mix_group, mix_block, mix_slot, mix_row, release and deadline
     (slots). Repeated rows are placed one by one; an empty table gives an empty result.
     """
     parts = _checked(parts, other_parts, block_rows)
-    grouped = docs.withColumn("mix_group", _group(parts))
+    grouped = docs.withColumn("mix_group", _group())
     return _scheduled(numbered(grouped, "mix_group", [key], "_row"), _sizes(grouped), parts, block_rows)
 
 
@@ -136,7 +166,7 @@ def mixed_order(docs: DataFrame, parts: dict[str, int], other_parts: int, key: s
     pieces = pieces.groupBy("mix_group", "_prefix").agg(F.array_sort(F.collect_list(F.struct("begin", "row", "stretch"))).alias("pieces"))
     pieces = staged(pieces, "mix_stretches")
 
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), _group(parts).alias("mix_group"), F.xxhash64(key).alias("_order"))
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), _group().alias("mix_group"), F.xxhash64(key).alias("_order"))
     own = F.element_at(F.filter("pieces", lambda p: p["begin"] <= F.col("_order")), -1)
     whole = whole.withColumn("_prefix", prefix).join(pieces, ["mix_group", "_prefix"]).withColumn("_piece", own)
     whole = whole.select("_doc", "mix_group", "_order", "_prefix", F.col("_piece.stretch").alias("_stretch"), F.col("_piece.row").alias("_first"))

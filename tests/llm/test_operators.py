@@ -184,6 +184,18 @@ def test_mix_stays_within_one_block_of_its_targets(spark, nothing):
     assert mixing.mix_sources(nothing, {"a": 1}, 1).count() == 0
 
 
+def test_sources_without_a_target_share_the_rest_evenly(spark):
+    counts = {"hot": 3000, "a": 400, "x": 100, "y": 120, None: 100}
+    rows = [(i, s) for i, s in enumerate(s for s, n in counts.items() for _ in range(n))]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string"), {"a": 4}, 6).orderBy("mix_slot").collect()
+    assert [r.mix_slot for r in mixed] == list(range(len(rows)))
+    assert all(r.release <= r.mix_slot < r.deadline for r in mixed)
+    seen = Counter()
+    for t, r in enumerate(mixed[:660], 1):
+        seen[r.mix_group] += 1
+        assert all(abs(seen[g] - t * share) < 1 for g, share in {"a": 0.4, "hot": 0.15, "x": 0.15, "y": 0.15, "other": 0.15}.items())
+
+
 def test_rows_sorted_by_the_mix_keep_all_columns_and_repeats(spark, docs, nothing):
     rows = spark.range(3000).selectExpr("id doc_id", "if(id % 3 = 0, 'a', if(id % 7 = 0, 'b', null)) source", "id mix_slot", "repeat('x', int(id % 50)) text")
     placed = mixing.mix_sources(rows.select("doc_id", "source"), {"a": 5, "b": 2}, 3).orderBy("mix_slot").collect()
