@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signupflow.llm import decontamination, licenses, mixing, nearest, personal_data, quality, sharding, simhash, tokens, warc
+from signupflow.llm import bpe, decontamination, fill_in_middle, licenses, mixing, nearest, personal_data, quality, sharding, simhash, tokens, warc
 from signupflow.llm.common import read
 
 #: Slots per cycle of 100 for the sources with a target share; all others share the rest evenly.
@@ -67,6 +67,34 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
         return tokens.count_tokens(read(spark, folder, "documents"), f.read())
 
 
+def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of every document and the text decoded from them, as counts and digests."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="ascii") as f:
+        ranks = f.read()
+    coded = bpe.decode_ids(bpe.encode_texts(read(spark, folder, "documents"), ranks), ranks)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rewritten for fill-in-middle training, with digests of the new text and of the one rebuilt from it."""
+    moved = fill_in_middle.fill_in_middle(read(spark, folder, "documents"))
+    again = fill_in_middle.restored(F.col("form"), F.col("output"))
+    return moved.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(again.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled ones."""
     return quality.score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
