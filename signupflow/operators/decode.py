@@ -28,6 +28,11 @@ AS_WRITTEN = "as_written"
 POSITION = ["topic", "partition", "offset"]
 
 
+def position_text() -> Column:
+    """A message's position as `<topic>/<partition>/<offset>`, different for every message of a topic."""
+    return F.concat_ws("/", *POSITION)
+
+
 def _envelope(keep: Sequence[str]) -> list[Column]:
     return [F.col(c).alias("broker_time") if c == "timestamp" else F.col(c) for c in keep]
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signupflow.operators import counts as C
-from signupflow.operators import users
+from signupflow.operators import repair, users
 from signupflow.plans.stores import user_docs
 from signupflow.plans.topic_reports import decoded_topic
 from signupflow.plans.window_counts import compact_partial_counts as compacted_counts
@@ -50,6 +50,11 @@ def merge_user_store(spark: SparkSession, store: str, incoming: DataFrame, seed:
     return replace_store(spark, store, merge, seed=seed)
 
 
+def repair_user_store(spark: SparkSession, store: str, topic: DataFrame, seed: DataFrame) -> DataFrame:
+    """Give stored users the fields an old decoder lost, from their messages; every document stays, with a `status`."""
+    return replace_store(spark, store, lambda current: repair.repaired_documents(current, topic), seed=seed)
+
+
 def promoted_user_store(spark: SparkSession, users_df: DataFrame, store: str, columns: Sequence[str] = ("picture",)) -> DataFrame:
     """Write users with the named text columns stored as VARIANT values."""
     version = write_versioned(spark, users.promote_columns(users_df, columns), store)

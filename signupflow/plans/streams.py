@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signupflow.operators import counts as C
-from signupflow.schemas import EVENT, EVENT_FIELDS, stored
+from signupflow.schemas import EVENT_FIELDS
 from signupflow.session import prepare, run_folder
-from signupflow.sources.tables import MESSAGES, landed_table_stream_location
+from signupflow.sources.tables import MESSAGES, PROFILE_RESPONSES, landed_table_stream_location
 from signupflow.streaming import jobs as J
-from signupflow.streaming import replay as R
+from signupflow.streaming.delivery import collection_path
+from signupflow.streaming.delivery import deliver_documents as deliver
+from signupflow.streaming.flow import SignupFlow
 
 QUARANTINE = "partition INT, offset BIGINT, reason STRING, value BINARY"
-DEFAULT_FAILING = 7, 3
 
 
 def landed_topic(spark: SparkSession, data_dir: str) -> J.StreamSource:
@@ -28,12 +29,6 @@ def landed_topic(spark: SparkSession, data_dir: str) -> J.StreamSource:
     return J.StreamSource(path=folder, file_glob=file_glob)
 
 
-def default_failing(batch_id):
-    """Failure policy of the error-isolation drill: batches with id mod 7 = 3."""
-    modulus, remainder = DEFAULT_FAILING
-    return batch_id % modulus == remainder
-
-
 def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user store after ingesting the whole topic from its earliest message."""
     prepare(spark)
@@ -80,44 +75,6 @@ def count_signups_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.stateful_store_result(spark, f"{run}/counts", "complete")
 
 
-def sink_error_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dead-letter table of an ingest whose store write fails for batches with id mod 7 = 3."""
-    prepare(spark)
-    run = run_folder(spark, "sink_error_isolation")
-    J.sink_error_isolation(
-        spark,
-        landed_topic(spark, data_dir),
-        f"{run}/users",
-        f"{run}/dead_letters",
-        f"{run}/checkpoint",
-        on_error="continue",
-        fails=default_failing,
-        replay_first_start=C.DEFAULT_FIRST_START,
-        trigger="available_now",
-    )
-    return spark.read.schema(stored(EVENT)).parquet(f"{run}/dead_letters").select("batch_id", *EVENT_FIELDS)
-
-
-def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user store after a store outage and two replays of its dead letters."""
-    prepare(spark)
-    run = run_folder(spark, "replay_dead_letters")
-    J.sink_error_isolation(
-        spark,
-        landed_topic(spark, data_dir),
-        f"{run}/users",
-        f"{run}/dead_letters",
-        f"{run}/checkpoint",
-        on_error="continue",
-        fails=default_failing,
-        replay_first_start=C.DEFAULT_FIRST_START,
-        trigger="available_now",
-    )
-    R.replay_dead_letters(spark, f"{run}/dead_letters", f"{run}/users")
-    R.replay_dead_letters(spark, f"{run}/dead_letters", f"{run}/users")
-    return spark.read.parquet(f"{run}/users").select(*EVENT_FIELDS)
-
-
 def ingest_and_count_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-batch counts written by the combined ingest-and-count stream."""
     prepare(spark)
@@ -161,3 +118,20 @@ def topic_tap(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "topic_tap")
     J.topic_tap(spark, landed_topic(spark, data_dir), f"{run}/tap", f"{run}/checkpoint", trigger="available_now")
     return spark.read.parquet(f"{run}/tap")
+
+
+def deliver_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document store's user collection after delivering the whole topic, one document per message."""
+    prepare(spark)
+    run = run_folder(spark, "deliver_documents")
+    deliver(spark, landed_topic(spark, data_dir), run, f"{run}/checkpoint", trigger="available_now")
+    return spark.read.parquet(collection_path(run, "UserData", "User")).select("_id", *EVENT_FIELDS)
+
+
+def signup_flow_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups per minute after publishing, storing and counting the landed replies."""
+    prepare(spark)
+    replies, file_glob = landed_table_stream_location(spark, data_dir, PROFILE_RESPONSES)
+    flow = SignupFlow(replies, run_folder(spark, "signup_flow"), file_glob)
+    flow.run(spark)
+    return flow.windows(spark)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signupflow.operators import decode as D
-from signupflow.operators import dedupe, emails, identity, name_gender, quality
+from signupflow.operators import catalog, dedupe, demographics, emails, identity, name_gender, quality
 from signupflow.operators.decode import AS_WRITTEN, INTENDED
 from signupflow.schemas import EVENT_FIELDS
 from signupflow.session import checkpoint_root, prepare
@@ -139,3 +139,16 @@ def gender_from_first_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender predicted from the first name for every sign-up id, learned from labelled ids."""
     events = decoded_topic(spark, data_dir, fields=["id", "first_name", "gender"])
     return name_gender.gender_from_first_name(events)
+
+
+def payload_schema_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key that producers send, with its JSON types and when each was seen."""
+    prepare(spark)
+    return catalog.payload_catalog(read_messages(spark, data_dir))
+
+
+def signup_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Male, female and total sign-ups by country and age group; repeated deliveries count once."""
+    fields = ["gender", "address", "dob", "timestamp"]
+    rows = decoded_topic(spark, data_dir, fields=["id", *fields], keep=POSITION_KEEP)
+    return demographics.demographics(dedupe.first_per_id(rows, carry=fields).where("id is not null"))

@@ -30,6 +30,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/signupflow/{job}/{uuid.uuid4().hex}"

@@ -14,10 +14,6 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from signupflow.schemas import TOPIC
-
 VERSION = re.compile(r"^version=(\d+)$")
 
 
@@ -25,9 +21,10 @@ VERSION = re.compile(r"^version=(\d+)$")
 class MongoStore:
     """A MongoDB collection that takes the rows of a job's batches (needs the connector).
 
-    Every row is inserted as a document of its own under a key the server makes, so events
-    with repeated or NULL ids stay apart; a batch repeated after a crash is inserted again.
-    `convert_json` asks the connector to store strings holding JSON as structured values.
+    Documents are written by their `_id`, which jobs derive from what a document stands for: a
+    batch repeated after a crash replaces its own documents, and events with repeated or NULL
+    ids stay apart. `convert_json` asks the connector to store strings holding JSON as
+    structured values.
     """
 
     uri: str
@@ -40,12 +37,14 @@ class MongoStore:
             "connection.uri": self.uri,
             "database": self.database,
             "collection": self.collection,
-            "operationType": "insert",
+            "operationType": "replace",
+            "idFieldList": "_id",
+            "upsertDocument": "true",
             "convertJson": "any" if self.convert_json else "false",
         }
 
-    def append(self, df: DataFrame) -> None:
-        df.write.format("mongodb").mode("append").options(**self.options()).save()
+    def put(self, documents: DataFrame) -> None:
+        documents.write.format("mongodb").mode("append").options(**self.options()).save()
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
@@ -93,34 +92,6 @@ def replace_store(spark: SparkSession, path: str, merge, seed: DataFrame | None
     return spark.read.parquet(f"{path}/version={version}")
 
 
-def topic_messages(events_json: DataFrame, topic: str = TOPIC, partitions: int = 3, batch: int = 0) -> DataFrame:
-    """Keyless messages with the envelope columns of a landed topic.
-
-    A broker would assign the offsets. Here they are made of the batch number, the task and
-    the row, so no two messages share one, they rise from batch to batch, and no task numbers
-    the messages of others. The partition is spread by a hash of the payload.
-    """
-    row = F.monotonically_increasing_id()
-    task = F.shiftright(row, 33)
-    offset = F.lit(batch).cast("bigint") * 2**42 + task * 2**28 + row.bitwiseAND(2**33 - 1)
-    return events_json.select(
-        F.col("key"),
-        F.col("value"),
-        F.lit(topic).alias("topic"),
-        F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int").alias("partition"),
-        offset.alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-    )
-
-
-def write_topic(messages: DataFrame, topic: str = TOPIC, servers: str | None = None, path: str | None = None) -> None:
-    """Publish `key`/`value` messages to Kafka when `servers` is given, else append them as landed files."""
-    if servers:
-        messages.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers).option(
-            "topic", topic
-        ).save()
-    elif path:
-        topic_messages(messages, topic).write.mode("append").parquet(path)
-    else:
-        raise ValueError("give Kafka servers or a landing path for the topic")
+def publish_to_broker(messages: DataFrame, topic: str, servers: str) -> None:
+    """Publish `key`/`value` messages to Kafka, which gives them their positions."""
+    messages.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()

@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signupflow.session import path_exists
 from signupflow.sinks.stores import MongoStore
 
 log = logging.getLogger(__name__)
@@ -56,17 +57,34 @@ def tag_batch(df: DataFrame, batch_id: int, replay_batch: Column | None = None)
 
 
 def batch_store(store: str | MongoStore) -> BatchWriter:
-    """A writer to a Parquet folder or a MongoDB collection; `df` must already carry `epoch`."""
+    """A writer to a Parquet folder or a MongoDB collection; `df` must already carry `epoch`, and `_id` for MongoDB."""
 
     def write(df: DataFrame, batch_id: int) -> None:
         if isinstance(store, MongoStore):
-            store.append(df.drop("batch_id", EPOCH))
+            store.put(df.drop("batch_id", EPOCH))
         else:
             write_batches(df, store)
 
     return write
 
 
+def first_deliveries(df: DataFrame, batch_id: int, key: list[str], day: str, known: str) -> DataFrame:
+    """Rows of a batch whose `key` is neither repeated in it nor in the table `known` of earlier batches.
+
+    `known` is partitioned by `day`, a date that copies share, and only the batch's own dates
+    are read. Rows that this very batch wrote before a restart do not count as known.
+    """
+    df = df.dropDuplicates(key)
+    if not path_exists(df.sparkSession, known):
+        return df
+    days = [r[0] for r in df.select(day).distinct().collect()]
+    fields = [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in (*key, day)]
+    seen = df.sparkSession.read.schema(", ".join([*fields, f"{RUN} STRING", f"{EPOCH} BIGINT"])).parquet(known)
+    seen = seen.where(F.col(day).isin(days) | F.col(day).isNull())
+    seen = seen.where((F.col(RUN) != current_run(df)) | (F.col(EPOCH) != batch_id))
+    return df.join(seen.select(key), key, "left_anti")
+
+
 def fan_out(*writers: BatchWriter) -> BatchWriter:
     """One `foreachBatch` function feeding several outputs from one read of the batch.
 
@@ -98,6 +116,45 @@ class FailedBatches:
         self.ids.extend(new)
 
 
+class RejectedBatches(RuntimeError):
+    """Raised by a store write that failed because of some of its batches, which it names."""
+
+    def __init__(self, ids: Iterable[int]) -> None:
+        self.ids = sorted(set(ids))
+        super().__init__(f"the store rejected {len(self.ids)} batches")
+
+
+#: Parts into which a failing batch is cut at the finest, and writes tried before the rest is given up.
+FINEST_PARTS = 1024
+MOST_TRIES = 64
+
+
+def _accepted_parts(write: BatchWriter, df: DataFrame, batch_id: int) -> Column:
+    """A condition for the rows of a failing batch that the store takes after all; they are written.
+
+    The batch is halved again and again. As a store keeps only the last write of a batch, every
+    try writes what was accepted so far together with the part in question.
+    """
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(FINEST_PARTS))
+    accepted, open_parts, tries = F.lit(False), [(0, FINEST_PARTS // 2), (FINEST_PARTS // 2, FINEST_PARTS)], 0
+    written = False
+    while open_parts and tries < MOST_TRIES:
+        low, high = open_parts.pop(0)
+        more = accepted | part.between(low, high - 1)
+        tries += 1
+        try:
+            write(df.where(more), batch_id)
+            accepted, written = more, True
+        except Exception:
+            written = False
+            if high - low > 1:
+                middle = (low + high) // 2
+                open_parts += [(low, middle), (middle, high)]
+    if not written:
+        write(df.where(accepted), batch_id)
+    return accepted
+
+
 def isolate_errors(
     write: BatchWriter,
     dead_letters: str,
@@ -105,42 +162,41 @@ def isolate_errors(
     failed: FailedBatches | None = None,
 ) -> BatchWriter:
     """Guard a store write: `fail` re-raises (Spark stops and replays the batch on restart);
-    `continue` copies the batch to the dead-letter table, reports its id and goes on."""
+    `continue` keeps what the store does not take in the dead-letter table, reports the batch
+    ids concerned and goes on.
+
+    A store that names the batches it rejects (`RejectedBatches`) gets the others at once.
+    After any other error, halving the batch finds the part that breaks the write; in an
+    outage, when every write fails, the whole batch becomes dead letters.
+    """
     if on_error not in ("fail", "continue"):
         raise ValueError("on_error must be 'fail' or 'continue'")
     failed = failed if failed is not None else FailedBatches()
 
-    def run(df: DataFrame, batch_id: int) -> None:
+    def isolated(df: DataFrame, batch_id: int, error: Exception) -> Column:
+        """A condition for the rows that the store has taken."""
         try:
-            write(df, batch_id)
+            if not isinstance(error, RejectedBatches):
+                return _accepted_parts(write, df, batch_id)
+            good = ~F.col("batch_id").isin(error.ids)
+            write(df.where(good), batch_id)
+            return good
         except Exception:
-            if on_error == "fail":
-                raise
-            write_batches(df, dead_letters)
-            failed.add([batch_id])
-
-    return run
-
-
-def route_failing_intervals(
-    write: BatchWriter,
-    dead_letters: str,
-    fails: Callable[[Column], Column],
-    failed: FailedBatches | None = None,
-) -> BatchWriter:
-    """Error isolation for a replay whose micro-batch carries many trigger intervals.
-
-    `fails(batch_id)` is the failure policy of a drill. Rows of failing intervals go to
-    the dead-letter table as `isolate_errors(on_error="continue")` would send them, the
-    rest to the store, and the failing interval ids are reported.
-    """
-    failed = failed if failed is not None else FailedBatches()
+            log.exception("the store takes nothing of batch %s", batch_id)
+            return F.lit(False)
 
     def run(df: DataFrame, batch_id: int) -> None:
-        bad = fails(F.col("batch_id"))
-        write(df.where(~bad), batch_id)
-        write_batches(df.where(bad), dead_letters)
-        ids = df.where(bad).select("batch_id").distinct().orderBy("batch_id")
-        failed.add(r.batch_id for r in ids.toLocalIterator())
+        if on_error == "fail":
+            write(df, batch_id)
+            return
+        df = df.persist()
+        try:
+            write(df, batch_id)
+        except Exception as error:
+            dead = df.where(~isolated(df, batch_id, error))
+            write_batches(dead, dead_letters)
+            failed.add(r.batch_id for r in dead.select("batch_id").distinct().orderBy("batch_id").toLocalIterator())
+        finally:
+            df.unpersist()
 
     return run

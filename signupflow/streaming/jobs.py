@@ -27,10 +27,11 @@ from signupflow.operators import decode as D
 from signupflow.operators import profiles as PR
 from signupflow.operators.dedupe import ORDER, message_key
 from signupflow.schemas import ENVELOPE, EVENT_FIELDS, TOPIC
-from signupflow.sinks.stores import MongoStore, topic_messages, write_topic
-from signupflow.session import prepare
+from signupflow.session import checkpoint_root, path_exists, prepare
+from signupflow.sinks.stores import MongoStore, publish_to_broker
 from signupflow.sources.tables import stream_topic
 from signupflow.streaming import batches as B
+from signupflow.streaming.topic_files import land_messages
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +62,7 @@ class StreamSource:
         if checkpoint is None:
             raise ValueError("starting at latest offsets of landed files needs the job's checkpoint")
         marks = f"{checkpoint.rstrip('/')}_start_offsets"
-        if not _exists(spark, marks):
+        if not path_exists(spark, marks):
             landed = spark.read.schema(ENVELOPE)
             if self.file_glob:
                 landed = landed.option("pathGlobFilter", self.file_glob)
@@ -85,12 +86,6 @@ class RunReport:
     batches: int = 0
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _trigger(writer, trigger: str):
     if trigger == "available_now":
         return writer.trigger(availableNow=True)
@@ -122,6 +117,11 @@ def _finish(query: StreamingQuery, trigger: str, report: RunReport | None = None
     return query
 
 
+def start_stream(writer, trigger: str) -> StreamingQuery:
+    """Start a query; one that drains the available data is waited for."""
+    return _finish(_trigger(writer, trigger).start(), trigger)
+
+
 def _replay_batch(first_start: str | None) -> Column | None:
     if first_start is None:
         return None
@@ -146,10 +146,14 @@ def ingest_users(
     """Decode every message from the earliest offset and append each micro-batch to the user store.
 
     The store is partitioned by micro-batch id; a batch Spark runs again after a
-    failure overwrites its own partition.
+    failure overwrites its own partition. In MongoDB, a message's document is known by its
+    position on the topic.
     """
     prepare(spark)
-    users = D.decode_messages(source.read(spark, "earliest"))
+    in_mongo = isinstance(store, MongoStore)
+    users = D.decode_messages(source.read(spark, "earliest"), keep=D.POSITION if in_mongo else ())
+    if in_mongo:
+        users = users.select(D.position_text().alias("_id"), *EVENT_FIELDS)
     write = B.batch_store(store)
     if writer_wrapper is not None:
         write = writer_wrapper(write)
@@ -188,7 +192,7 @@ def ingest_users_deduplicated(
             .agg(F.min(F.struct(*ORDER, *EVENT_FIELDS)).alias("m"))
             .select("_key", *[F.col("m").getField(c).alias(c) for c in EVENT_FIELDS])
         )
-        if _exists(spark, seen_path):
+        if path_exists(spark, seen_path):
             seen = spark.read.schema(f"_key STRING, {B.RUN} STRING, {B.EPOCH} BIGINT").parquet(seen_path)
             seen = seen.where((F.col(B.RUN) != B.current_run(df)) | (F.col(B.EPOCH) < batch_id)).select("_key")
             first = first.join(seen, "_key", "left_anti")
@@ -230,7 +234,10 @@ def count_signups_per_batch(
     show = show or (lambda df: df.show(preview_rows, truncate=False))
 
     def each(df: DataFrame, batch_id: int) -> None:
-        counts = C.window_counts(B.tag_batch(df, batch_id, replay), keys=[B.EPOCH, "batch_id"]).persist()
+        counts = C.window_counts(B.tag_batch(df, batch_id, replay), keys=[B.EPOCH, "batch_id"])
+        if isinstance(count_store, MongoStore):
+            counts = counts.withColumn("_id", F.concat_ws("/", F.lit(B.current_run(df)), B.EPOCH, "batch_id", F.unix_seconds("window.start")))
+        counts = counts.persist()
         try:
             write(counts, batch_id)
             show(C.preview_windows(C.flatten_window(counts.drop(B.EPOCH)), preview_rows).orderBy("batch_id", "rank"))
@@ -294,63 +301,31 @@ def sink_error_isolation(
     dead_letters: str,
     checkpoint: str,
     on_error: str = "fail",
-    fails: Callable[[Column], Column] | None = None,
     replay_first_start: str | None = None,
     trigger: str = "continuous",
     report: RunReport | None = None,
+    writer_wrapper: Callable[[B.BatchWriter], B.BatchWriter] | None = None,
 ) -> StreamingQuery:
     """Ingest with a guarded store write: by default (`on_error="fail"`) a failed write stops
     the stream, which replays the batch on restart; with `on_error="continue"` the stream
-    goes on and the failed batch lands in the dead-letter table.
+    goes on and what the store did not take lands in the dead-letter table.
 
-    Live, each micro-batch's write is guarded and a failed batch goes whole to the
-    dead-letter table. In a replay (`replay_first_start`), the failure policy `fails`
-    is applied to each replayed trigger interval.
+    In a replay (`replay_first_start`), a micro-batch holds many trigger intervals, and only
+    those that the store rejects become dead letters.
     """
     prepare(spark)
     report = report or RunReport()
     users = D.decode_messages(source.read(spark, "earliest"), keep=("timestamp",))
     replay = _replay_batch(replay_first_start)
-    store_write = B.batch_store(store)
-    if replay is not None and fails is not None:
-        guarded = B.route_failing_intervals(store_write, dead_letters, fails, report.failed)
-    else:
-        write = store_write
-        if fails is not None:
-            write = failing_writer(store_write, lambda b: _eval_policy(spark, fails, b))
-        guarded = B.isolate_errors(write, dead_letters, on_error, report.failed)
+    write = B.batch_store(store)
+    if writer_wrapper is not None:
+        write = writer_wrapper(write)
+    guarded = B.isolate_errors(write, dead_letters, on_error, report.failed)
 
     def each(df: DataFrame, batch_id: int) -> None:
         guarded(B.tag_batch(df, batch_id, replay).drop("broker_time"), batch_id)
 
-    q = _trigger(users.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), trigger).start()
-    return _finish(q, trigger)
-
-
-def _eval_policy(spark: SparkSession, fails: Callable[[Column], Column], batch_id: int) -> bool:
-    return bool(spark.range(1).select(fails(F.lit(batch_id)).alias("f")).first().f)
-
-
-class InjectedFailure(RuntimeError):
-    """Raised by a fault-injecting store writer in recovery drills."""
-
-
-def failing_writer(write: B.BatchWriter, fails: Callable[[int], bool], after_write: bool = False) -> B.BatchWriter:
-    """Wrap a store writer so that it raises for chosen batch ids.
-
-    With `after_write`, the batch is written first and the error comes after, as when
-    a job dies between writing a batch and committing it.
-    """
-
-    def run(df: DataFrame, batch_id: int) -> None:
-        failing = fails(batch_id)
-        if failing and not after_write:
-            raise InjectedFailure(f"store write of batch {batch_id} failed")
-        write(df, batch_id)
-        if failing and after_write:
-            raise InjectedFailure(f"stopped after writing batch {batch_id}")
-
-    return run
+    return start_stream(users.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), trigger)
 
 
 def ingest_and_count_per_batch(
@@ -411,23 +386,6 @@ def quarantine_bad_messages(
     return _finish(q, trigger)
 
 
-def _first_deliveries(df: DataFrame, batch_id: int, key: list[str], day: str, known: str) -> DataFrame:
-    """Rows of a batch whose `key` is neither repeated in it nor in the table `known` of earlier batches.
-
-    `known` is partitioned by `day`, a date that copies share, and only the batch's own dates
-    are read. Rows that this very batch wrote before a restart do not count as known.
-    """
-    df = df.dropDuplicates(key)
-    if not _exists(df.sparkSession, known):
-        return df
-    days = [r[0] for r in df.select(day).distinct().collect()]
-    fields = [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in (*key, day)]
-    seen = df.sparkSession.read.schema(", ".join([*fields, f"{B.RUN} STRING", f"{B.EPOCH} BIGINT"])).parquet(known)
-    seen = seen.where(F.col(day).isin(days) | F.col(day).isNull())
-    seen = seen.where((F.col(B.RUN) != B.current_run(df)) | (F.col(B.EPOCH) != batch_id))
-    return df.join(seen.select(key), key, "left_anti")
-
-
 def archive_raw_messages(
     spark: SparkSession,
     source: StreamSource,
@@ -445,7 +403,7 @@ def archive_raw_messages(
     messages = source.read(spark, "earliest").withColumn("broker_date", F.to_date("timestamp"))
 
     def each(df: DataFrame, batch_id: int) -> None:
-        fresh = _first_deliveries(df, batch_id, ["topic", "partition", "offset"], "broker_date", archive)
+        fresh = B.first_deliveries(df, batch_id, ["topic", "partition", "offset"], "broker_date", archive)
         B.write_batches(fresh.withColumn(B.EPOCH, F.lit(batch_id).cast("bigint")), archive, "broker_date", B.EPOCH)
 
     q = _trigger(messages.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), trigger).start()
@@ -498,6 +456,7 @@ def publish_signups(
     flat_store: str | None = None,
     publish_log: str | None = None,
     max_files_per_trigger: int | None = None,
+    event_time: str | None = None,
 ) -> StreamingQuery:
     """Publish newly landed profile replies as keyless JSON sign-up events, each reply once.
 
@@ -509,10 +468,12 @@ def publish_signups(
     micro-batch so a replayed batch replaces its own messages). With `flat_store`, the
     accepted replies are also landed there as flat rows with the address parts apart.
     With `publish_log`, each published event's `source_id`, `id` and publish time are
-    logged there; the batch's events are checkpointed first, so the random ids in the
-    log and on the topic are the same.
+    logged there. The batch's events are checkpointed first, so the random ids in the log and
+    on the topic are the same. Their event time is the publish time, or that of the reply's
+    column `event_time`.
     """
     prepare(spark)
+    checkpoint_root(spark)
     reader = spark.readStream.schema(REPLY_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -522,7 +483,7 @@ def publish_signups(
     handled = f"{rejects.rstrip('/')}_seen"
 
     def each(df: DataFrame, batch_id: int) -> None:
-        fresh = _first_deliveries(df, batch_id, ["source_id"], "fetch_date", handled).persist()
+        fresh = B.first_deliveries(df, batch_id, ["source_id"], "fetch_date", handled).persist()
         df = PR.judged_replies(fresh.drop("fetch_date"), merge_copies=False).persist()
         try:
             bad = PR.rejected(df)
@@ -530,17 +491,15 @@ def publish_signups(
             flat = PR.flattened(df)
             if flat_store:
                 B.write_batches(flat.withColumn(B.EPOCH, F.lit(batch_id).cast("bigint")), flat_store)
-            events = PR.signup_events(flat)
+            events = PR.signup_events(flat, event_time and F.col(event_time)).checkpoint()
             if publish_log:
-                events = events.checkpoint()
                 log_rows = events.select("source_id", "id", "timestamp", F.lit(batch_id).cast("bigint").alias(B.EPOCH))
                 B.write_batches(log_rows, publish_log)
             messages = PR.encode_events(events)
             if servers:
-                write_topic(messages, topic, servers=servers)
+                publish_to_broker(messages, topic, servers)
             else:
-                landed_messages = topic_messages(messages, topic, batch=batch_id).withColumn(B.EPOCH, F.lit(batch_id).cast("bigint"))
-                B.write_batches(landed_messages, topic_path)
+                land_messages(messages, topic_path, topic, batch_id)
             seen = fresh.select("source_id", "fetch_date", F.lit(batch_id).cast("bigint").alias(B.EPOCH))
             B.write_batches(seen, handled, "fetch_date", B.EPOCH)
             log.info("batch %s: %s replies rejected", batch_id, bad.count())

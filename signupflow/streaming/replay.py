@@ -24,8 +24,8 @@ def replay_dead_letters(spark: SparkSession, dead_letters: str, store: str) -> i
     Replayed rows go to store partitions of their own (`epoch` = -1 - original epoch),
     overwritten on every replay, and markers are written after the
     store, so a run interrupted between the two steps is completed by the next run,
-    and a run after a complete one adds nothing. A batch that a rerun has written to the
-    store after all is left out. Returns the number of rows replayed.
+    and a run after a complete one adds nothing. Rows that a rerun of their batch has written to
+    the store after all are left out. Returns the number of rows replayed.
     """
     try:
         letters = spark.read.schema(LETTERS).parquet(dead_letters)
@@ -38,8 +38,8 @@ def replay_dead_letters(spark: SparkSession, dead_letters: str, store: str) -> i
     except AnalysisException:
         pass
     try:
-        stored = spark.read.schema(LETTERS).parquet(store).select(*BATCH).distinct()
-        letters = letters.join(stored, BATCH, "left_anti")
+        stored = spark.read.schema(LETTERS).parquet(store).join(letters.select(*BATCH).distinct(), BATCH, "left_semi")
+        letters = letters.select(*EVENT_FIELDS, *BATCH).exceptAll(stored.select(*EVENT_FIELDS, *BATCH))
     except AnalysisException:
         pass
     todo = letters.select(*EVENT_FIELDS, *BATCH).persist()

@@ -131,13 +131,13 @@ def test_ingest_restart_and_crash_after_write_add_no_duplicates(spark, scratch,
     crashed = []
 
     def crash_once(write):
-        def fails(batch_id):
-            if crashed:
-                return False
-            crashed.append(batch_id)
-            return True
+        def run(df, batch_id):
+            write(df, batch_id)
+            if not crashed:
+                crashed.append(batch_id)
+                raise RuntimeError("stopped after the write")
 
-        return J.failing_writer(write, fails, after_write=True)
+        return run
 
     with pytest.raises(StreamingQueryException):
         J.ingest_users(spark, source(landing), store, ck, trigger="available_now", writer_wrapper=crash_once)
@@ -146,27 +146,47 @@ def test_ingest_restart_and_crash_after_write_add_no_duplicates(spark, scratch,
     assert ids == sorted([f"id-{i}" for i in range(9)] + ["id-200", "id-201"])
 
 
-def test_error_isolation_continue_dead_letters_failed_batch(spark, scratch, landing):
+def refusing(condition):
+    """A store whose write raises when a row meets the condition."""
+
+    def wrap(write):
+        def run(df, batch_id):
+            if df.where(condition).limit(1).count():
+                raise RuntimeError("a row breaks the write")
+            write(df, batch_id)
+
+        return run
+
+    return wrap
+
+
+def isolate(spark, scratch, landing, condition, on_error="continue"):
     report = J.RunReport()
     J.sink_error_isolation(
         spark, source(landing), f"{scratch}/users", f"{scratch}/dead", f"{scratch}/ck",
-        on_error="continue", fails=lambda b: b == 1, trigger="available_now", report=report,
+        on_error=on_error, trigger="available_now", report=report, writer_wrapper=refusing(condition),
     )
-    assert report.failed.ids == [1]
-    dead = spark.read.parquet(f"{scratch}/dead")
-    assert sorted(r.id for r in dead.collect()) == ["id-3", "id-4", "id-5"]
-    assert spark.read.parquet(f"{scratch}/users").count() == 6
-    assert R.replay_dead_letters(spark, f"{scratch}/dead", f"{scratch}/users") == 3
+    return report.failed.ids, [sorted(r.id for r in spark.read.parquet(f"{scratch}/{t}").collect()) for t in ("users", "dead")]
+
+
+def test_error_isolation_keeps_only_the_rows_that_break_the_write(spark, scratch, landing):
+    failed, (stored, dead) = isolate(spark, scratch, landing, "id in ('id-1', 'id-4')")
+    assert failed == [0, 1] and dead == ["id-1", "id-4"]
+    assert stored == sorted(f"id-{i}" for i in range(9) if i not in (1, 4))
+    assert R.replay_dead_letters(spark, f"{scratch}/dead", f"{scratch}/users") == 2
     assert R.replay_dead_letters(spark, f"{scratch}/dead", f"{scratch}/users") == 0
     assert sorted(r.id for r in spark.read.parquet(f"{scratch}/users").collect()) == sorted(f"id-{i}" for i in range(9))
 
 
+def test_error_isolation_survives_an_outage(spark, scratch, landing, monkeypatch):
+    monkeypatch.setattr(J.B, "MOST_TRIES", 5)
+    failed, (stored, dead) = isolate(spark, scratch, landing, "batch_id = 1")
+    assert failed == [1] and dead == ["id-3", "id-4", "id-5"] and len(stored) == 6
+
+
 def test_error_isolation_fail_stops_the_stream(spark, scratch, landing):
     with pytest.raises(StreamingQueryException):
-        J.sink_error_isolation(
-            spark, source(landing), f"{scratch}/users", f"{scratch}/dead", f"{scratch}/ck",
-            on_error="fail", fails=lambda b: b == 1, trigger="available_now",
-        )
+        isolate(spark, scratch, landing, "batch_id = 1", on_error="fail")
 
 
 def test_deduplicated_ingest_keeps_first_id_across_batches(spark, scratch, landing):
