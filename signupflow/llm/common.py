@@ -33,6 +33,19 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def making_room(df: DataFrame, *names: str) -> DataFrame:
+    """`df` with underscores appended to those of its columns that bear one of `names`, which new columns need."""
+    taken, renamed = set(df.columns) | set(names), {}
+    for column in df.columns:
+        if column in names:
+            free = f"{column}_"
+            while free in taken:
+                free += "_"
+            taken.add(free)
+            renamed[column] = free
+    return df.withColumnsRenamed(renamed)
+
+
 def words(text: Column) -> Column:
     """Words of a text as an array: ASCII letters lower-cased, cut at every other ASCII non-digit; NULL has none."""
     cut = F.translate(text, SEPARATORS + string.ascii_uppercase, " " * len(SEPARATORS) + string.ascii_lowercase)

@@ -22,7 +22,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signupflow.llm.common import numbered, prefix_bits, staged
+from signupflow.llm.common import making_room, numbered, prefix_bits, staged
 
 OTHER = "other"
 
@@ -132,8 +132,10 @@ def mix_sources(docs: DataFrame, parts: dict[str, int], other_parts: int, block_
     `other_parts` evenly, and rows without one count as a source "other". All parts are positive whole numbers. Blocks hold
     `block_rows` rows of one group in a hash order of `key`; a group's last block may be
     shorter. Added columns: mix_group, mix_block, mix_slot, mix_row, release and deadline
-    (slots). Repeated rows are placed one by one; an empty table gives an empty result.
+    (slots). Repeated rows are placed one by one; an empty table gives an empty result. Columns
+    of `docs` named like the new ones stay, with an underscore appended.
     """
+    docs = making_room(docs, "mix_group", "mix_block", "mix_slot", "mix_row", "release", "deadline")
     parts = _checked(parts, other_parts, block_rows)
     grouped = docs.withColumn("mix_group", _group())
     return _scheduled(numbered(grouped, "mix_group", [key], "_row"), _sizes(grouped), parts, block_rows)
@@ -142,7 +144,8 @@ def mix_sources(docs: DataFrame, parts: dict[str, int], other_parts: int, block_
 def mixed_order(docs: DataFrame, parts: dict[str, int], other_parts: int, key: str = "doc_id", place: str | None = None) -> DataFrame:
     """The rows and columns of `docs`, sorted by their place in the mix of `mix_sources`.
 
-    With `place`, a column of that name holds the place, for steps that deal the rows anew.
+    With `place`, a last column of that name holds the place, for steps that deal the rows anew;
+    a column of `docs` with the same name gets an underscore appended.
 
     The keys alone are placed first. That tells where in each group's hash order every
     stretch of the mix begins, so each whole row finds its stretch by its hash and is
@@ -150,6 +153,7 @@ def mixed_order(docs: DataFrame, parts: dict[str, int], other_parts: int, key: s
     """
     parts = _checked(parts, other_parts)
     spark = docs.sparkSession
+    docs = making_room(docs, place) if place else docs
     placed = mix_sources(docs.select(key, "source"), parts, other_parts, key=key)
     placed = placed.groupBy("mix_group", F.xxhash64(key).alias("_order")).agg(
         F.min("mix_slot").alias("slot"), F.min("mix_block").alias("row"), F.count(F.lit(1)).alias("n")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signupflow.llm.common import numbered
+from signupflow.llm.common import making_room, numbered
 
 #: region -> rack -> shard -> weight
 Tree = dict[str, dict[str, dict[int, float]]]
@@ -60,9 +60,10 @@ def assign_shards(docs: DataFrame, tree: Tree, key: str = "doc_id", grown: Tree
 
     Every row is placed, rows with equal keys on the same shard. Rows are numbered in hash
     order of the key, so a shard's slots do not follow the order of ids. With `order`, a column
-    of row numbers, each shard's slots follow that order instead.
+    of row numbers, each shard's slots follow that order instead. Columns of `docs` named like
+    the new ones stay, with an underscore appended.
     """
-    placed = docs.withColumn("shard", shard_of(F.col(key), tree))
+    placed = making_room(docs, "shard", "slot", *["grown_shard"] * bool(grown)).withColumn("shard", shard_of(F.col(key), tree))
     if grown:
         placed = placed.withColumn("grown_shard", shard_of(F.col(key), grown))
     return numbered(placed, "shard", [key], "slot", order=order)

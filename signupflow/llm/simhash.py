@@ -109,8 +109,7 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 low, high = (own, near) if first else (near, own)
                 key = (number << 24 | high << 12 | low).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), pa.array(np.full(len(row), first)), batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row))],
-                    names=["key", "first", "fingerprint", "node"],
+                    [pa.array(key), pa.array(np.full(len(row), first)), batch.column(0).take(pa.array(row))], names=["key", "first", "fingerprint"]
                 )
 
 
@@ -132,19 +131,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = MOST_BIT
     Documents link when their fingerprints differ in `most_bits` bits or fewer (three at most);
     component_id is the smallest doc_id reachable over links, itself included. Documents
     with equal fingerprints are one node of the link graph, so groups of copies add no
-    pairs. Texts without words all have fingerprint 0 and link to each other. Rows with
-    a NULL doc_id get a fingerprint and the component of the rows that share it.
+    pairs. Texts without words all have fingerprint 0 and link to each other. Rows with a NULL
+    doc_id link others like any row; a component of such rows alone has a NULL component_id.
     """
     if not 0 <= most_bits <= MOST_BITS:
         raise ValueError(f"most_bits must be 0 to {MOST_BITS}")
     prints = staged(fingerprints(docs, shingle), "fingerprints")
-    nodes = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct_fingerprints")
-    keys = staged(nodes.where("node is not null").mapInArrow(_keys, "key int, first boolean, fingerprint long, node " + nodes.schema["node"].dataType.simpleString()), "golay_keys")
+    nodes = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")), "distinct_fingerprints")
+    keys = staged(nodes.select("fingerprint").mapInArrow(_keys, "key int, first boolean, fingerprint long"), "golay_keys")
     a, b = keys.where("first").alias("a"), keys.where("not first").alias("b")
     near = (F.col("a.key") == F.col("b.key")) & (F.col("a.fingerprint") < F.col("b.fingerprint"))
     near &= F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= most_bits
-    labels = component_labels(a.join(b, near).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
-    nodes = staged(
-        nodes.join(labels, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id")), "fingerprint_components"
-    )
+    labels = component_labels(a.join(b, near).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")))
+    linked = staged(nodes.join(labels, F.col("fingerprint") == F.col("node")).select("fingerprint", "component", "smallest"), "linked_fingerprints")
+    smallest = linked.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    linked = staged(linked.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint_components")
+    nodes = nodes.join(linked.withColumn("linked", F.lit(True)), "fingerprint", "left")
+    nodes = nodes.select("fingerprint", F.when(F.col("linked"), F.col("component_id")).otherwise(F.col("smallest")).alias("component_id"))
     return prints.join(nodes, "fingerprint").select("doc_id", "fingerprint", "component_id")

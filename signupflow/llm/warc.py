@@ -41,7 +41,8 @@ RECORD_SCHEMA = (
 def with_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
     """`pages` with payload_digest and refers_to, the smallest page_id with an equal payload, for all but that page.
 
-    Payloads under `least_bytes` never refer to others. Only digests that occur more than
+    Copies without a page_id refer to it too, repeated rows of that page do not. Payloads under
+    `least_bytes` never refer to others. Only digests that occur more than
     once are joined back, so pages move between machines only when there are many copies.
     """
     payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
@@ -54,7 +55,7 @@ def with_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
         .drop("n")
     )
     joined = pages.join(staged(copies, "page_copies"), "payload_digest", "left")
-    return joined.withColumn("refers_to", F.when(F.col("page_id") != F.col("first_page"), F.col("first_page"))).drop("first_page")
+    return joined.withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("first_page")), F.col("first_page"))).drop("first_page")
 
 
 def page_record(page_id: int | None, url: str | None, html: bytes | None, digest: str, refers_to: int | None, date: str) -> bytes:

@@ -99,10 +99,11 @@ def test_every_three_bit_error_is_found(spark):
     base = [rng.getrandbits(64) for _ in range(300)]
     near = [b ^ sum(1 << k for k in rng.sample(range(64), rng.randint(1, 3))) for b in base]
     signed = lambda n: n - 2**64 if n >= 2**63 else n
-    rows = spark.createDataFrame([(signed(f), i) for i, f in enumerate(base + near)], "fingerprint long, node long").coalesce(1)
-    keys = rows.mapInArrow(simhash._keys, "key int, first boolean, fingerprint long, node long").collect()
-    first = {(k.key, k.node) for k in keys if k.first}
-    second = {(k.key, k.node) for k in keys if not k.first}
+    number = {signed(f): i for i, f in enumerate(base + near)}
+    rows = spark.createDataFrame([(f,) for f in number], "fingerprint long").coalesce(1)
+    keys = rows.mapInArrow(simhash._keys, "key int, first boolean, fingerprint long").collect()
+    first = {(k.key, number[k.fingerprint]) for k in keys if k.first}
+    second = {(k.key, number[k.fingerprint]) for k in keys if not k.first}
     for i in range(300):
         assert {k for k, n in first if n == i} & {k for k, n in second if n == i + 300}
         assert {k for k, n in first if n == i + 300} & {k for k, n in second if n == i}
@@ -114,6 +115,33 @@ def test_near_duplicates_of_odd_rows(docs, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_rows_without_id_link_others(spark, monkeypatch):
+    """Of the fingerprints 0, 7 and 63, the middle one links the others."""
+    prints = [(1, 0), (None, 7), (2, 63), (None, 2**40 - 1)]
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, shingle: spark.createDataFrame(prints, "doc_id long, fingerprint long"))
+    found = {r.fingerprint: r.component_id for r in simhash.near_duplicates(None).collect()}
+    assert found == {0: 1, 7: 1, 63: 1, 2**40 - 1: None}
+
+
+def test_columns_named_like_new_ones_stay(spark):
+    rows = spark.range(50).selectExpr("id doc_id", "'src0' source", "id shard", "-id slot", "id slot_", "id mix_slot", "id deadline")
+    tree = {"x": {"r": {0: 1.0, 1: 1.0}}}
+    for r in sharding.assign_shards(rows, tree).collect():
+        assert (r.shard_, r.slot__, r.slot_) == (r.doc_id, -r.doc_id, r.doc_id) and r.shard in (0, 1)
+    assert all(r.mix_slot_ == r.deadline_ == r.doc_id for r in mixing.mix_sources(rows, {"src0": 1}, 1).collect())
+    corpus = corpus_pipeline.sharded(spark, corpus_pipeline.mixed(spark, rows, ""), "").collect()
+    assert len(corpus) == 50 and all(r.mix_slot_ == r.shard_ == r.doc_id for r in corpus)
+
+
+def test_one_row_of_each_group_stays(spark):
+    copy, other = "an exact copy of a text with quite a few words", "something else that nobody has ever copied so far"
+    rows = [(5, copy, "a"), (5, copy, "a"), (7, copy, "b"), (None, copy, "c"), (7, other, "d"), (None, "no id here", "e"), (None, "no id here", "f"), (9, None, "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("component_id", F.lit(1))
+    kept = corpus_pipeline.one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "no id here"), (5, copy), (7, other), (9, "")]
+
+
 def test_personal_data_matches_plain_patterns(docs, nothing):
     found = by_id(personal_data.find_personal_data(docs))
     for i, text in enumerate(TEXTS):
@@ -227,12 +255,13 @@ def test_shards_grow_only_into_the_new_one(spark, docs, nothing):
 def test_archives_round_trip(spark, scratch):
     long, short = "<p>é</p>" * 40_000, "tiny"
     rows = [(3, "http://a.example/b c", long), (1, None, long), (2, "u", None), (4, "u", short), (5, "u", short), (6, "u", "\r\n\r\nWARC/1.1\r\n" * 20)]
+    rows.append((None, "u", long))
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("first_page", F.lit(9))
     found = {r.page_id: r for r in warc.archive_pages(pages).collect()}
     for i, _, html in rows:
         data = (html or "").encode()
         assert (found[i].payload_bytes, found[i].payload_digest) == (len(data), plain.hashlib.sha256(data).hexdigest())
-    assert {i: r.refers_to for i, r in found.items() if r.record_type == "revisit"} == {3: 1}
+    assert {i: r.refers_to for i, r in found.items() if r.record_type == "revisit"} == {3: 1, None: 1}
     with open(found[1].archive.removeprefix("file:"), "rb") as f:
         f.seek(found[1].offset)
         assert gzip.decompress(f.read(found[1].length)).startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
@@ -252,6 +281,8 @@ def test_nearest_vectors_match_all_products(spark):
     for tile in (8192, 7):
         found = nearest.nearest(vectors, F.col("vec_id") % 100 == 0, tile_rows=tile, fan_in=3)
         assert {tuple(r) for r in found.collect()} == expected
+    again = nearest.nearest(vectors.union(vectors.where("vec_id = 100")), F.col("vec_id") == 100)
+    assert {tuple(r) for r in again.collect()} == {e for e in expected if e[0] == 100} and again.count() == 10
     assert nearest.nearest(vectors.limit(0), F.lit(True)).count() == 0
 
 
