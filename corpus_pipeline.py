@@ -9,6 +9,7 @@ Parquet under the shared checkpoint folder, so a lost executor repeats one stage
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signupflow.llm import decontamination, jobs, mixing, quality, sharding, simhash
 from signupflow.llm.common import read, staged
@@ -20,13 +21,22 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id.
+    """One document of each near-duplicate group: that with the smallest id, ties by a hash of the text.
 
-    The join is with the documents that go, far fewer than those that stay.
+    A document without an id comes last. Repeated rows and texts that share an id are told apart,
+    so exactly one row of a group stays. The joins are with the documents that go or repeat, far
+    fewer than those that stay.
     """
-    groups = simhash.near_duplicates(docs)
+    name = F.struct(F.col("doc_id").isNull(), "doc_id", F.md5(F.coalesce("text", F.lit("")))).alias("doc_id")
+    groups = staged(simhash.near_duplicates(docs.select(name, "text")), "near_duplicate_groups")
     gone = staged(groups.where("doc_id <> component_id").select("doc_id").distinct(), "repeated_documents")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    twice = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    twice = staged(twice, "repeated_rows")
+    rows = docs.select(name.alias("_name"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"))
+    stay = rows.join(gone, F.col("_name") == F.col("doc_id"), "left_anti")
+    single = stay.join(twice, F.col("_name") == F.col("doc_id"), "left_anti")
+    once = stay.join(twice, F.col("_name") == F.col("doc_id"), "left_semi").groupBy("_name").agg(F.first("_doc").alias("_doc"))
+    return single.union(once).select("_doc.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,13 +45,14 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, numbered by `mix_slot` so that every stretch holds the sources in their target shares."""
+    """All documents with a last column, their place in a mix whose every stretch holds the sources in their target shares."""
     return mixing.mixed_order(docs, jobs.MIX_PARTS, jobs.OTHER_PARTS, place="mix_slot")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents with their shard and slot; a shard's slots follow the mix, so its stretches keep the target shares."""
-    return sharding.assign_shards(docs, jobs.SHARD_TREE, order="mix_slot").drop("mix_slot")
+    place = docs.columns[-1]
+    return sharding.assign_shards(docs, jobs.SHARD_TREE, order=place).drop(place)
 
 
 STAGES = [
