@@ -70,8 +70,7 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token ids of every document and the text decoded from them, as counts and digests."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="ascii") as f:
-        ranks = f.read()
-    coded = bpe.decode_ids(bpe.encode_texts(read(spark, folder, "documents"), ranks), ranks)
+        coded = bpe.encode_texts(read(spark, folder, "documents"), f.read(), decoded=True)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

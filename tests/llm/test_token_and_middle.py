@@ -7,6 +7,8 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -52,19 +54,27 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, docs, ranks, librar
         bpe.decode_ids(spark.createDataFrame([(1, [10**6])], "doc_id long, ids array<int>"), ranks).collect()
 
 
-def test_long_pre_tokens_merge_like_the_library(ranks, library):
-    rng, vocabulary = random.Random(1), bpe.Vocabulary(ranks)
-    for letters in ("a", "ab", "the ", "aeioú", "\n ", "=-"):
-        text = "".join(rng.choice(letters) for _ in range(20_000))
-        assert bpe.text_ids(text, vocabulary, {}).tolist() == library.encode_ordinary(text)
+def test_long_and_random_texts_merge_like_the_library(ranks, library, monkeypatch):
+    rng = random.Random(1)
+    texts = ["".join(rng.choices(letters, k=20_000)) for letters in ("a", "ab", "the ", "aeioú", "\n ", "=-")]
+    texts += ["".join(rng.choices(["an", "er", "in", "the", "é", "ab", "ba", " ", "1", "'s"], k=rng.randrange(30))) for _ in range(3000)]
+    monkeypatch.setattr(bpe, "LIST_BYTES", 5000)
+    monkeypatch.setattr(bpe, "BLOCK", 15_000)
+    encoder = bpe.Encoder(bpe.Vocabulary(ranks))
+    for _ in range(2):
+        found = [ids for part in encoder.encode(pa.array(texts)) for ids in part.to_pylist()]
+        assert found == [library.encode_ordinary(t) for t in texts]
 
 
 def test_the_queue_gives_lowest_ranks_first():
     rng, queue = random.Random(2), bpe.RankQueue(300_000)
     entries = [(rng.choice([rng.randrange(300_000), 63, 64, 4096]), rng.randrange(50)) for _ in range(2000)]
-    for rank, place in entries:
-        queue.push(rank, place)
-    assert [queue.pop() for _ in entries] == sorted(entries) and queue.pop() is None
+    for at in range(0, 2000, 100):
+        queue.push(*np.array(entries[at : at + 100]).T)
+    popped = []
+    while (found := queue.pop()) is not None:
+        popped += [(found[0], place) for place in found[1].tolist()]
+    assert sorted(set(popped)) == sorted(set(entries)) and popped == sorted(popped)
     assert not any(map(any, queue.levels))
 
 
