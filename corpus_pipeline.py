@@ -25,18 +25,17 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     A document without an id comes last. Repeated rows and texts that share an id are told apart,
     so exactly one row of a group stays. The joins are with the documents that go or repeat, far
-    fewer than those that stay.
+    fewer than those that stay, and known by a 64-bit hash of id and text.
     """
-    name = F.struct(F.col("doc_id").isNull(), "doc_id", F.md5(F.coalesce("text", F.lit("")))).alias("doc_id")
-    groups = staged(simhash.near_duplicates(docs.select(name, "text")), "near_duplicate_groups")
-    gone = staged(groups.where("doc_id <> component_id").select("doc_id").distinct(), "repeated_documents")
-    twice = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    twice = staged(twice, "repeated_rows")
-    rows = docs.select(name.alias("_name"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"))
-    stay = rows.join(gone, F.col("_name") == F.col("doc_id"), "left_anti")
-    single = stay.join(twice, F.col("_name") == F.col("doc_id"), "left_anti")
-    once = stay.join(twice, F.col("_name") == F.col("doc_id"), "left_semi").groupBy("_name").agg(F.first("_doc").alias("_doc"))
-    return single.union(once).select("_doc.*")
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    row = F.xxhash64("doc_id", text)
+    groups = simhash.near_duplicates(docs.select(F.struct(F.col("doc_id").isNull(), "doc_id", text, row.alias("row")).alias("doc_id"), "text"))
+    groups = staged(groups.select("doc_id.row", (F.col("doc_id") == F.col("component_id")).alias("stays")), "near_duplicate_groups")
+    gone = staged(groups.where("not stays").select("row").distinct(), "repeated_documents")
+    twice = staged(groups.where("stays").groupBy("row").count().where("count > 1").select("row"), "repeated_rows")
+    rows = docs.select(row.alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc")).join(gone, "row", "left_anti")
+    once = rows.join(twice, "row", "left_semi").groupBy("row").agg(F.first("_doc").alias("_doc"))
+    return rows.join(twice, "row", "left_anti").union(once).select("_doc.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
