@@ -56,6 +56,12 @@ def flatten_window(counts: DataFrame) -> DataFrame:
     )
 
 
+def summed_counts(partial: DataFrame) -> DataFrame:
+    """One row per window from the partial counts of many batches."""
+    counts = ["male_count", "female_count", "total_count"]
+    return partial.groupBy("window").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
+
+
 def category_window_counts(events: DataFrame, width: str = "1 minute") -> DataFrame:
     """Sign-ups per window for every gender value exactly as sent, NULL as its own group."""
     return (

@@ -77,6 +77,12 @@ def write_versioned(spark: SparkSession, df: DataFrame, path: str) -> int:
     return nxt
 
 
+def drop_version(spark: SparkSession, path: str, version: int) -> None:
+    """Remove a version that the caller wrote itself and has replaced since."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version={version}")
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def replace_store(spark: SparkSession, path: str, merge, seed: DataFrame | None = None) -> DataFrame:
     """Replace a versioned store by `merge(current)` and return the new version read back.
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signupflow.operators.counts import summed_counts
 from signupflow.streaming import jobs as J
 
 
@@ -38,8 +39,7 @@ class SignupFlow:
         """The count store summed per window, beside the stored users of the window, which must be as many."""
         users = spark.read.parquet(f"{self.folder}/users").where("timestamp is not null")
         stored = users.groupBy(F.window("timestamp", "1 minute").alias("window")).agg(F.count(F.lit(1)).alias("stored_users"))
-        counts = ["male_count", "female_count", "total_count"]
-        counted = spark.read.parquet(f"{self.folder}/counts").groupBy("window").agg(*[F.sum(c).alias(c) for c in counts])
-        filled = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in (*counts, "stored_users")]
+        counted = summed_counts(spark.read.parquet(f"{self.folder}/counts"))
+        filled = [F.coalesce(c, F.lit(0)).alias(c) for c in ("male_count", "female_count", "total_count", "stored_users")]
         both = counted.join(stored, "window", "full_outer")
         return both.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *filled)

@@ -28,7 +28,7 @@ from signupflow.operators import profiles as PR
 from signupflow.operators.dedupe import ORDER, message_key
 from signupflow.schemas import ENVELOPE, EVENT_FIELDS, TOPIC
 from signupflow.session import checkpoint_root, path_exists, prepare
-from signupflow.sinks.stores import MongoStore, publish_to_broker
+from signupflow.sinks.stores import MongoStore, drop_version, publish_to_broker, read_versioned, write_versioned
 from signupflow.sources.tables import stream_topic
 from signupflow.streaming import batches as B
 from signupflow.streaming.topic_files import land_messages
@@ -260,8 +260,8 @@ def count_signups_stateful(
 ) -> StreamingQuery:
     """Running per-minute counts across batches, with window state in the checkpoint.
 
-    `complete` writes the whole result each batch as a snapshot partition of its own
-    (readers take the newest); `update` writes the windows a batch changed; `append`
+    `complete` writes the whole result each batch as the next version of a snapshot, of which
+    this run keeps its last two, so a reader of the one before can finish; `update` writes the windows a batch changed; `append`
     (needs a watermark) writes each window once, when it closes. Rows behind the
     watermark are dropped and counted in the run report.
     """
@@ -272,10 +272,16 @@ def count_signups_stateful(
     if watermark is not None:
         events = events.withWatermark("timestamp", watermark)
     counts = C.window_counts(events)
+    snapshots: list[int] = []
 
     def each(df: DataFrame, batch_id: int) -> None:
-        rows = B.tag_batch(C.flatten_window(df), batch_id).withColumn("written_ns", F.lit(time.time_ns()))
-        B.write_batches(rows, f"{count_store}/{'snapshots' if mode == 'complete' else 'changes'}")
+        rows = C.flatten_window(df)
+        if mode != "complete":
+            B.write_batches(B.tag_batch(rows, batch_id).withColumn("written_ns", F.lit(time.time_ns())), f"{count_store}/changes")
+            return
+        snapshots.append(write_versioned(spark, rows, f"{count_store}/snapshots"))
+        if len(snapshots) > 2:
+            drop_version(spark, f"{count_store}/snapshots", snapshots.pop(0))
 
     writer = counts.writeStream.outputMode(mode).foreachBatch(each).option("checkpointLocation", checkpoint)
     q = _start(spark, _trigger(writer, trigger), report)
@@ -286,9 +292,7 @@ def stateful_store_result(spark: SparkSession, count_store: str, mode: str) -> D
     """Current counts of a stateful count store: the last value emitted per window."""
     cols = ["window_start", "window_end", "male_count", "female_count", "total_count"]
     if mode == "complete":
-        snapshots = spark.read.parquet(f"{count_store}/snapshots")
-        newest = snapshots.agg(F.max("written_ns")).scalar()
-        return snapshots.where(F.col("written_ns") == newest).select(*cols)
+        return read_versioned(spark, f"{count_store}/snapshots").select(*cols)
     changes = spark.read.parquet(f"{count_store}/changes")
     latest = changes.groupBy("window_start").agg(F.max("written_ns").alias("written_ns"))
     return changes.join(latest, ["window_start", "written_ns"]).select(*cols)
