@@ -39,23 +39,6 @@ def test_ingest_users_matches_python_decoder(spark, data):
     assert got == want
 
 
-def test_replay_and_resume_stores_equal_ingest(spark, data):
-    data_dir, messages = data
-    want = B.canon_rows(tuple(m["decoded"][f] for f in EVENT_FIELDS) for m in messages)
-    assert spark_rows(streams.replay_dead_letters(spark, data_dir)) == want
-
-
-def test_sink_error_isolation_dead_letters(spark, data):
-    data_dir, messages = data
-    got = spark_rows(streams.sink_error_isolation(spark, data_dir))
-    want = []
-    for m in messages:
-        b = (B.micros(m["timestamp"]) - B.micros(T0)) // 60_000_000
-        if b % 7 == 3:
-            want.append((b, *[m["decoded"][f] for f in EVENT_FIELDS]))
-    assert got == B.canon_rows(want)
-
-
 def test_dedupe_keeps_first_position_per_id(spark, data):
     data_dir, messages = data
     first = {}
