@@ -1,18 +1,22 @@
 """Licence notices in documents, found through a positional index of rare licence words.
 
-Each known notice is a template. An index maps the rarest words of every template, counted
-over all documents, to their places in it. Each of them that a document holds lines the
-template up with the document, and lines that two words agree on are compared in full. A
-template counts if enough of its words stand in place and one of its mandatory key phrases
-is there word for word. So many words of a template are indexed that two of them stand in
-place wherever enough of all its words do: no notice is missed, whatever else a text holds.
+Each known notice (`notices.toml`) is a template. An index maps the rarest words of every
+template, counted over all documents, to their places in it. Each of them that a document
+holds lines the template up with the document. Inserted or missing words shift what follows,
+so hits of neighbouring alignments are added up; where two agree, the template is compared
+with the words there in order. It counts if enough of its words are there and one of its
+mandatory key phrases stands word for word. So many words of a template are indexed that two
+of them are hit wherever enough of all its words stand: no notice is missed, whatever else a
+text holds.
 """
 
 from __future__ import annotations
 
+import tomllib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,17 +26,20 @@ from signupflow.llm.common import word_bytes
 
 #: Phrases that name a licence by themselves, wherever they stand.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-#: Label, usual wording of the notice, and the phrases of which one is mandatory.
-TEMPLATES = (
-    ("mit", "Released under the MIT License", ("mit license",)),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ("permission is hereby granted free of charge",)),
-    ("apache-2", "Licensed under the Apache License, Version 2.0", ("apache license version 2",)),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0", ("cc by nc",)),
-    ("cc-by-nc", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", ("creative commons attribution noncommercial",)),
-    ("gpl-3", "This work is licensed under the GNU General Public License, version 3", ("gnu general public license version 3",)),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", ("redistribution and use in source and binary forms",)),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", ("mozilla public license v 2", "mozilla public license version 2")),
-)
+#: By how many words the parts of one notice may be shifted against each other.
+SHIFT = 8
+
+
+def known_notices(description: str | None = None) -> list[tuple[str, str, list[str]]]:
+    """(label, usual wording, key phrases) of every notice in a TOML text like `notices.toml`, the default."""
+    text = description or resources.files(__package__).joinpath("notices.toml").read_text("utf-8")
+    known = []
+    for licence in tomllib.loads(text)["licence"]:
+        known += [(licence["label"], n["text"], n["keys"]) for n in licence["notice"]]
+        for name in licence["spdx"]:
+            tag = f"SPDX-License-Identifier: {name}"
+            known.append((licence["label"], tag, [b" ".join(word_bytes(tag.encode())).decode()]))
+    return known
 
 
 @dataclass
@@ -42,7 +49,7 @@ class Notice:
     keys: list[bytes]
 
 
-def notices(templates=TEMPLATES) -> list[Notice]:
+def notices(templates) -> list[Notice]:
     return [Notice(label, word_bytes(text.encode()), [b" %s " % k.encode() for k in keys]) for label, text, keys in templates]
 
 
@@ -83,38 +90,57 @@ def rare_places(known: list[Notice], counts: dict[bytes, int], least: float) ->
     return dict(index)
 
 
+def in_order(words: list[bytes], notice: list[bytes]) -> int:
+    """How many words of `notice` stand in `words` in the same order (longest common subsequence, a bit a word)."""
+    at = defaultdict(int)
+    for i, word in enumerate(notice):
+        at[word] |= 1 << i
+    every = free = (1 << len(notice)) - 1
+    for word in words:
+        hit = free & at.get(word, 0)
+        free = ((free + hit) | (free - hit)) & every
+    return len(notice) - free.bit_count()
+
+
 def aligned(words: list[bytes], joined: bytes, index: dict, known: list[Notice], least: float) -> dict[str, float]:
-    """Labels of the notices found, each with the best share of template words in their place."""
+    """Labels of the notices found, each with the best share of template words that stand in order."""
+    possible = {t for t, notice in enumerate(known) if any(k in joined for k in notice.keys)}
+    if not possible:
+        return {}
+    # Band b of a template holds the starts from (b - 1) * SHIFT up to (b + 1) * SHIFT.
     votes: Counter[tuple[int, int]] = Counter()
     for word in index.keys() & set(words):
-        for at in places(joined, b" %s " % word):
-            votes.update((t, at - offset) for t, offset in index[word])
+        hits = [(t, offset) for t, offset in index[word] if t in possible]
+        for at in places(joined, b" %s " % word) if hits else ():
+            for t, offset in hits:
+                band = (at - offset) // SHIFT
+                votes[t, band] += 1
+                votes[t, band + 1] += 1
     labels: dict[str, float] = {}
-    for (t, start), n in votes.items():
+    for (t, band), n in votes.items():
         notice = known[t]
         if n < 2:
             continue
-        hit = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(notice.words)) / len(notice.words)
-        if hit >= least:
-            around = b" %s " % b" ".join(words[max(0, start - 3) : start + len(notice.words) + 3])
-            if any(k in around for k in notice.keys):
-                labels[notice.label] = max(hit, labels.get(notice.label, 0.0))
+        around = words[max(0, (band - 1) * SHIFT) : max(0, (band + 1) * SHIFT + len(notice.words))]
+        if any(k in b" %s " % b" ".join(around) for k in notice.keys):
+            share = in_order(around, notice.words) / len(notice.words)
+            if share >= least:
+                labels[notice.label] = max(share, labels.get(notice.label, 0.0))
     return labels
 
 
-def scan_licences(docs: DataFrame, templates=TEMPLATES, least: float = 0.7) -> DataFrame:
+def scan_licences(docs: DataFrame, description: str | None = None, least: float = 0.7) -> DataFrame:
     """One row per document: doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score.
 
     Base columns report where the phrases of `PHRASES` stand (word numbers from 0); labels adds
-    every notice that has a share of `least` of its words in place. score is the best share of a notice's words in place, 1 where a base phrase stands. A NULL or empty text has no
-    words, no labels and score 0.
+    every notice of `description` (see `known_notices`) of which a share of `least` of the words
+    stands in order. score is the best such share, 1 where a base phrase stands. A NULL or empty
+    text has no words, no labels and score 0.
     """
-    known = notices(templates)
+    known = notices(known_notices(description))
     vocabulary = {w for n in known for w in n.words}
     index = rare_places(known, licence_word_counts(docs, vocabulary), least)
     phrases = [(b" %s " % p.encode(), label) for p, label in PHRASES.items()]
-    # A notice is compared only if one of its key phrases can be there.
-    keys = [k for n in known for k in n.keys]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +149,7 @@ def scan_licences(docs: DataFrame, templates=TEMPLATES, least: float = 0.7) -> D
                 words = word_bytes(text.as_py())
                 joined = b" %s " % b" ".join(words)
                 base = [(at, label) for phrase, label in phrases for at in places(joined, phrase)]
-                found = aligned(words, joined, index, known, least) if any(k in joined for k in keys) else {}
+                found = aligned(words, joined, index, known, least)
                 own = {label for _, label in base}
                 score = 1.0 if base else max(found.values(), default=0.0)
                 first, last = (min(base)[0], max(base)[0]) if base else (None, None)

@@ -160,20 +160,49 @@ def test_licence_phrases_and_notices(docs, nothing):
 
 
 def test_every_licence_notice_of_a_text_is_found(spark):
-    usual = {label: text for label, text, _ in licenses.TEMPLATES}
+    known = licenses.known_notices()
+    usual = {label: text for label, text, _ in reversed(known)}
+    grant = next(text for _, text, _ in known if text.startswith("Permission is hereby granted"))
+    gpl = next(text for label, text, _ in known if label == "gpl-3" and "free software" in text)
     stray = ". Use any free source without this software, or copy and modify the public version of the work in binary forms. "
-    damaged = usual["mit"].replace("hereby granted, free of charge, to any person obtaining", "hereby granted, free of charge, to all people getting")
-    texts = {
-        "gpl-3,mit": f"{usual['mit']}. {usual['gpl-3']}",
-        "bsd,gpl-3": f"{usual['gpl-3']}. {usual['bsd']}",
-        "gpl-3,mpl-2": f"{usual['mpl-2']}. {usual['gpl-3']}",
-        "apache-2,bsd,cc-by-nc,gpl-3,mit,mpl-2": stray.join(text for _, text, _ in licenses.TEMPLATES),
-        "gpl-3": stray * 50 + usual["gpl-3"] + stray * 50,
-        "mit": damaged,
-        "": stray * 50,
-    }
-    found = licenses.scan_licences(spark.createDataFrame(list(texts.items()), "doc_id string, text string"))
-    assert {r.doc_id: r.labels for r in found.collect()} == {labels: labels for labels in texts}
+    texts = [
+        ("gpl-3,mit", f"{grant}. {usual['gpl-3']}"),
+        ("bsd,gpl-3", f"{usual['gpl-3']}. {usual['bsd']}"),
+        ("gpl-3,mpl-2", f"{usual['mpl-2']}. {usual['gpl-3']}"),
+        (",".join(sorted(usual)), stray.join(text for _, text, _ in known)),
+        ("gpl-3", stray * 50 + usual["gpl-3"] + stray * 50),
+        ("gpl-3", f"{gpl}, or (at your option) any later version."),
+        ("gpl-3", gpl.replace("program", "rather small program of ours").replace("redistribute it and/or", "")),
+        ("gpl-3", "# SPDX-License-Identifier: GPL-3.0-only"),
+        ("gpl-3", "You may copy it under the terms of the GNU General Public License, version 3 only."),
+        ("gpl-2", gpl.replace("version 3", "version 2")),
+        ("mit", grant.replace("hereby granted, free of charge, to any person obtaining", "hereby granted, free of charge, to all people getting")),
+        ("mit", grant.replace("any person", "any legal person")),
+        ("", stray * 50),
+        ("", "Lawyers compare the GNU General Public License, version 3 with the Mozilla Public License, version 2."),
+        ("", "An SPDX License Identifier names a licence. Permission is hereby granted free of charge."),
+    ]
+    found = licenses.scan_licences(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id int, text string"))
+    assert {r.doc_id: r.labels for r in found.collect()} == {i: labels for i, (labels, _) in enumerate(texts)}
+
+
+def test_words_in_order_equal_the_longest_common_subsequence():
+    def longest(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            row = [0, *step(row, x, b)]
+        return row[-1]
+
+    def step(above, x, b):
+        left = 0
+        for j, y in enumerate(b):
+            left = above[j] + 1 if x == y else max(left, above[j + 1])
+            yield left
+
+    rng = random.Random(3)
+    for _ in range(300):
+        a, b = ([rng.choice([b"a", b"b", b"c", b"d"]) for _ in range(rng.randint(0, 12))] for _ in range(2))
+        assert licenses.in_order(a, b) == longest(a, b)
 
 
 def test_token_counts_equal_the_tokenizer(spark, docs, nothing, data_root):
