@@ -318,14 +318,29 @@ def test_nearest_vectors_match_all_products(spark):
 def test_quality_on_held_out_labels(spark, data_root, nothing):
     folder = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scored = quality.score_quality(spark.read.parquet(f"{folder}/documents.parquet"), labels)
-    held = scored.where("held_out").join(labels, "doc_id").select((F.col("predicted") == F.col("quality")).cast("int").alias("right"))
-    assert held.agg(F.avg("right")).first()[0] > 0.95
+    texts = spark.read.parquet(f"{folder}/documents.parquet")
+    bare = texts.withColumn("text", F.lower(F.regexp_replace("text", r"[^\p{L}\s]+", " ")))
+    for docs, least in ((texts, 0.95), (bare, 0.9)):
+        scored = quality.score_quality(docs, labels)
+        held = scored.where("held_out").join(labels, "doc_id").select((F.col("predicted") == F.col("quality")).cast("int").alias("right"))
+        assert held.agg(F.avg("right")).first()[0] > least
     assert quality.score_quality(nothing, labels).count() == 0
     odd = spark.createDataFrame([(1, None), (2, ""), (None, "a text")], "doc_id long, text string")
     assert all(0 <= r.score <= 1 for r in quality.score_quality(odd, labels.limit(0)).collect())
 
 
+def test_quality_threshold_covers_labels_outside_the_sample(spark):
+    # Made-up texts: a fifth of them is bad, and far more are labelled than the model is fitted to.
+    rows = [(i, "cheap pills buy now " * 9 if i % 5 == 0 else "a calm walk by the river " * 9, int(i % 5 != 0)) for i in range(600)]
+    docs = spark.createDataFrame([*((i, t) for i, t, _ in rows), (None, None), (7, rows[7][1])], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, q) for i, _, q in rows], "doc_id long, quality int")
+    found = quality.score_quality(docs, labels, per_class=10)
+    assert found.count() == 602
+    assert found.join(labels, "doc_id").where("predicted != quality").count() == 0
+    kept = quality.keep_good(docs.where("text is not null"), labels, per_class=10)
+    assert kept.count() == 481 and kept.where("text like 'cheap%'").count() == 0
+
+
 def test_stretches_of_every_shard_keep_the_target_shares(spark):
     docs = spark.range(12_000).selectExpr("id doc_id", "concat('src', id % 5) source")
     corpus = corpus_pipeline.sharded(spark, corpus_pipeline.mixed(spark, docs, ""), "").collect()
