@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from signupflow.operators import profiles as PR
+from signupflow.operators import volume
 from signupflow.operators.decode import decode_messages
 from signupflow.schemas import ENVELOPE, EVENT_FIELDS
+from signupflow.plans.topic_reports import unique_messages
 from signupflow.session import checkpoint_root, prepare, run_folder
-from signupflow.sources.tables import PROFILE_RESPONSES, landed_table_stream_location, read_table
+from signupflow.sources.tables import DELIVERY_REPORTS, PROFILE_RESPONSES, landed_table_stream_location, read_table
 from signupflow.streaming import jobs
 
 
@@ -57,3 +59,10 @@ def publish_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     published = decode_messages(spark.read.schema(ENVELOPE).parquet(f"{run}/topic"))
     log = spark.read.parquet(f"{run}/published").select("source_id", "id")
     return log.join(published, "id").select("source_id", *EVENT_FIELDS)
+
+
+def signup_losses_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how many sign-ups reach each stage from fetched reply to decodable message."""
+    replies = judged(spark, data_dir)
+    reports = read_table(spark, data_dir, DELIVERY_REPORTS)
+    return volume.losses_per_hour(replies, reports, unique_messages(spark, data_dir, ["id", "timestamp"]))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signupflow.operators import counts as C
-from signupflow.operators import repair, users
+from signupflow.operators import history, repair, users
 from signupflow.plans.stores import user_docs
 from signupflow.plans.topic_reports import decoded_topic
 from signupflow.plans.window_counts import compact_partial_counts as compacted_counts
@@ -55,6 +55,11 @@ def repair_user_store(spark: SparkSession, store: str, topic: DataFrame, seed: D
     return replace_store(spark, store, lambda current: repair.repaired_documents(current, topic), seed=seed)
 
 
+def merge_user_history(spark: SparkSession, store: str, incoming: DataFrame, seed: DataFrame) -> DataFrame:
+    """Merge versions of users' details into the stored ones, late ones between older ones; returns all stored versions."""
+    return replace_store(spark, store, lambda current: history.merge_versions(current, incoming), seed=seed)
+
+
 def promoted_user_store(spark: SparkSession, users_df: DataFrame, store: str, columns: Sequence[str] = ("picture",)) -> DataFrame:
     """Write users with the named text columns stored as VARIANT values."""
     version = write_versioned(spark, users.promote_columns(users_df, columns), store)
@@ -85,6 +90,15 @@ def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_user_store(spark, f"{run}/users", incoming, seed)
 
 
+def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of a user's details with the time it was valid, after merging the topic into the stored documents."""
+    prepare(spark)
+    run = run_folder(spark, "user_history")
+    seed = history.document_versions(user_docs(spark, data_dir))
+    incoming = history.message_versions(decoded_topic(spark, data_dir, keep=["partition", "offset"]))
+    return history.periods(merge_user_history(spark, f"{run}/versions", incoming, seed))
+
+
 def promote_json_strings(spark: SparkSession, data_dir: str, column: str = "picture") -> DataFrame:
     """Per stored event: the kind of value `picture` was stored as and its JSON text."""
     prepare(spark)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signupflow.operators import decode as D
-from signupflow.operators import catalog, dedupe, demographics, emails, identity, name_gender, quality
+from signupflow.operators import catalog, dedupe, demographics, emails, identity, name_gender, quality, volume
 from signupflow.operators.decode import AS_WRITTEN, INTENDED
 from signupflow.schemas import EVENT_FIELDS
 from signupflow.session import checkpoint_root, prepare
@@ -152,3 +152,10 @@ def signup_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ["gender", "address", "dob", "timestamp"]
     rows = decoded_topic(spark, data_dir, fields=["id", *fields], keep=POSITION_KEEP)
     return demographics.demographics(dedupe.first_per_id(rows, carry=fields).where("id is not null"))
+
+
+def signup_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per hour against the same hour of earlier days, with outages and floods marked."""
+    prepare(spark)
+    messages = read_messages(spark, data_dir).select(*D.POSITION, F.col("timestamp").alias("broker_time"))
+    return volume.volume_alerts(D.distinct_positions(messages))
