@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signupflow.operators import counts as C
-from signupflow.operators import history, repair, users
+from signupflow.operators import anonymous, history, repair, users
 from signupflow.plans.stores import user_docs
-from signupflow.plans.topic_reports import decoded_topic
+from signupflow.plans.topic_reports import POSITION_KEEP, decoded_topic
 from signupflow.plans.window_counts import compact_partial_counts as compacted_counts
 from signupflow.plans.window_counts import gender_window_counts, stored_count_docs
 from signupflow.session import prepare, run_folder
@@ -99,6 +99,16 @@ def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.periods(merge_user_history(spark, f"{run}/versions", incoming, seed))
 
 
+def share_anonymous_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """One anonymous row per signed-up person, in a table of its own; at least `k` people share each combination."""
+    prepare(spark)
+    run = run_folder(spark, "share_anonymous_users")
+    events = decoded_topic(spark, data_dir, fields=["email", "gender", "address", "dob", "timestamp"], keep=POSITION_KEEP)
+    anonymous.people_by_details(events).write.parquet(f"{run}/counts")
+    anonymous.anonymous_rows(spark.read.parquet(f"{run}/counts"), k).write.parquet(f"{run}/published")
+    return spark.read.parquet(f"{run}/published")
+
+
 def promote_json_strings(spark: SparkSession, data_dir: str, column: str = "picture") -> DataFrame:
     """Per stored event: the kind of value `picture` was stored as and its JSON text."""
     prepare(spark)
