@@ -31,6 +31,8 @@ MARKS = b"!?|#$%&*_=+<>{}[]~^@/\\"
 WORDS, TRIPLES = 512, 256
 #: Words a text needs for its wording to count half.
 HALF_TRUST = 30
+#: Added to the penalty on wording weights, divided by the texts of the smaller class: few texts teach little wording.
+WORDING_PRIOR = 10
 #: Bytes of a text whose triples are counted at a time.
 STRIP = 1 << 20
 
@@ -105,10 +107,12 @@ def fit_ranking(good: np.ndarray, bad: np.ndarray, opponents: int = 2, ridge: fl
     turn = meetings // max(len(a), len(b)) * 7
     ahead = a[(meetings + turn) % len(a)] - b[(meetings + turn * 3) % len(b)]
     weights = np.zeros(both.shape[1])
+    penalty = np.full(len(weights), ridge)
+    penalty[-WORDS - TRIPLES :] += WORDING_PRIOR / min(len(good), len(bad))
     for _ in range(30):
         wrong = 1 / (1 + np.exp(np.clip(ahead @ weights, -50, 50)))
-        slope = ahead.T @ wrong / len(ahead) - ridge * weights
-        curve = ridge * np.eye(len(weights))
+        slope = ahead.T @ wrong / len(ahead) - penalty * weights
+        curve = np.diag(penalty)
         for at in range(0, len(ahead), 2000):
             part, w = ahead[at : at + 2000], wrong[at : at + 2000]
             curve += part.T @ (part * (w * (1 - w))[:, None].astype(np.float32)) / len(ahead)
