@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 CLASSES = ("male", "female")
 
+#: An n-gram is common when it makes up this share of a class's n-grams; a class has 1,000 such at most.
+COMMON_SHARE = 0.001
+
 
 def name_grams(name: Column, max_n: int = 4) -> Column:
     """Character n-grams (1..max_n) of the trimmed, lower-cased name framed by `^` and `$`."""
@@ -26,6 +29,13 @@ def name_grams(name: Column, max_n: int = 4) -> Column:
     return F.flatten(F.array(*per_n))
 
 
+def counted_grams(names: DataFrame) -> DataFrame:
+    """`(first_name, g, n)` for distinct names: each different n-gram of a name once, and how often it has it."""
+    listed = names.select("first_name", name_grams(F.col("first_name")).alias("all"))
+    times = F.transform(F.array_distinct("all"), lambda g: F.struct(g.alias("g"), F.size(F.filter("all", lambda x: x == g)).alias("n")))
+    return listed.select("first_name", F.inline(times))
+
+
 def examples(events: DataFrame) -> DataFrame:
     """One example per distinct non-NULL id with a first name, with its label if it has one."""
     rows = events.where(F.col("id").isNotNull() & F.col("first_name").isNotNull())
@@ -42,7 +52,7 @@ def train(labelled: DataFrame, alpha: float = 1.0) -> tuple[DataFrame, dict]:
     """
     names = labelled.groupBy("first_name", "label").agg(F.count(F.lit(1)).alias("w"))
     grams = names.select("label", "w", F.explode(name_grams(F.col("first_name"))).alias("g"))
-    counts = grams.groupBy("g").pivot("label", list(CLASSES)).agg(F.sum("w")).na.fill(0)
+    counts = grams.groupBy("g").pivot("label", list(CLASSES)).agg(F.sum("w")).na.fill(0).persist()
     stats = (
         counts.agg(
             F.count(F.lit(1)).alias("vocab"),
@@ -64,15 +74,29 @@ def train(labelled: DataFrame, alpha: float = 1.0) -> tuple[DataFrame, dict]:
     return counts.select("g", *[f"lp_{c}" for c in CLASSES]), params
 
 
+def spread_grams(grams: DataFrame, model: DataFrame) -> DataFrame:
+    """`grams(first_name, g, n)` with a join `key` that few rows share, and the `c_<class>` scores of common n-grams.
+
+    An n-gram that occurs in most names would bring a row of each name into one task. The common
+    ones are few, so they get their scores from a small table and the name as their key; the
+    others keep the n-gram.
+    """
+    common = model.where(F.greatest(*[f"lp_{c}" for c in CLASSES]) >= math.log(COMMON_SHARE))
+    common = common.select("g", *[F.col(f"lp_{c}").alias(f"c_{c}") for c in CLASSES])
+    is_common = F.col(f"c_{CLASSES[0]}").isNotNull()
+    key = F.when(is_common, F.concat(F.lit("n:"), "first_name")).otherwise(F.concat(F.lit("g:"), "g"))
+    return grams.join(F.broadcast(common), "g", "left").select("first_name", key.alias("key"), "n", *[f"c_{c}" for c in CLASSES])
+
+
 def predict(items: DataFrame, model: DataFrame, params: dict) -> DataFrame:
     """Most likely class per id from summed n-gram log-likelihoods and class priors.
 
     Each distinct first name is scored once and the verdict joined back to its ids.
     """
     names = items.select("first_name").distinct()
-    grams = names.select("first_name", F.explode(name_grams(F.col("first_name"))).alias("g"))
-    scored = grams.join(model, "g", "left").groupBy("first_name").agg(
-        *[F.sum(F.coalesce(F.col(f"lp_{c}"), F.lit(params[f"unseen_{c}"]))).alias(f"s_{c}") for c in CLASSES]
+    keyed = model.select(F.concat(F.lit("g:"), "g").alias("key"), *[f"lp_{c}" for c in CLASSES])
+    scored = spread_grams(counted_grams(names), model).join(keyed, "key", "left").groupBy("first_name").agg(
+        *[F.sum(F.col("n") * F.coalesce(f"c_{c}", f"lp_{c}", F.lit(params[f"unseen_{c}"]))).alias(f"s_{c}") for c in CLASSES]
     )
     male = F.col("s_male") + F.lit(params["prior_male"])
     female = F.col("s_female") + F.lit(params["prior_female"])
