@@ -1,9 +1,9 @@
 """Linking sign-up events into people: connected components over shared emails and phones.
 
-The graph is kept bipartite, ids on one side and link keys (normalized email, phone
-digits) on the other, so a key shared by a huge number of ids (a load-test account)
-adds one edge per id instead of all pairs. Components are found by star contraction,
-whose rounds grow with the logarithm of the longest chain of links.
+Every id is linked to the smallest id that shares a key (normalized email, phone digits)
+with it, so a key shared by a huge number of ids (a load-test account) adds one edge per
+id instead of all pairs, and a key of a single id adds none. Components are found by star
+contraction, whose rounds grow with the logarithm of the longest chain of links.
 """
 
 from __future__ import annotations
@@ -39,16 +39,19 @@ def link_edges(events: DataFrame, with_nodes: bool = False) -> DataFrame:
     )
 
 
+def shared_links(edges: DataFrame) -> DataFrame:
+    """`(a, b)` for every id `a` of the `(id, key)` edges and the smallest id `b` with the same key, if that is another."""
+    shared = edges.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("largest")).where("b <> largest")
+    return edges.join(shared.select("key", "b"), "key").where("id <> b").select(F.col("id").alias("a"), "b")
+
+
 def identity_groups(events: DataFrame) -> DataFrame:
     """One row per distinct non-NULL id: `group_id` (smallest id of its component) and `group_size`."""
     tagged = link_edges(events, with_nodes=True).persist()
     try:
         nodes = tagged.where(F.col("key") == NODE).select("id")
         edges = tagged.where(F.col("key") != NODE)
-        # The prefixes keep an id and a key with equal text apart.
-        ends = edges.select(F.concat(F.lit("i:"), "id").alias("a"), F.concat(F.lit("k:"), "key").alias("b"))
-        labels = component_labels(ends).where(F.col("node").startswith("i:"))
-        labels = labels.select(F.substring("node", 3, 2**31 - 1).alias("id"), F.substring("component", 3, 2**31 - 1).alias("label"))
+        labels = component_labels(shared_links(edges)).toDF("id", "label")
         labels = nodes.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("group_id"))
         sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
         return labels.join(sizes, "group_id").select("id", "group_id", "group_size")
