replay_dead_letters: do not read the user store again after writing to it

Symptom: A replay of dead letters reads and shuffles the whole user store twice, and a second replay, with nothing left to do, once more.
Evidence: The rows to replay were persisted from a plan that reads the store. Spark drops such rows when the store is written to, so the markers worked them out again. Over 321,589 messages that was 1,838,241 rows read and 244 MB shuffled.
Fix: List the open batches first and stop when there are none. Look for their rows only in the store's partitions of these epochs, by batch columns alone, and compare whole rows only when some are found.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 626 -> 453 s, shuffle 2.45 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.42 -> 5.78 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 1892 -> 1400 s, shuffle 14.66 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 44.38 -> 34.67 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 574 -> 413 s, shuffle 2.45 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.42 -> 5.78 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -26,6 +26,10 @@ def replay_dead_letters(spark: SparkSession, dead_letters: str, store: str) -> i
     store, so a run interrupted between the two steps is completed by the next run,
     and a run after a complete one adds nothing. Rows that a rerun of their batch has written to
     the store after all are left out. Returns the number of rows replayed.
+
+    The store is compared row by row only when it holds rows of these batches. Otherwise the
+    persisted rows do not depend on it: Spark drops what it has persisted from a path as soon
+    as that path is written to, and would work the rows out again for the markers.
     """
     try:
         letters = spark.read.schema(LETTERS).parquet(dead_letters)
@@ -37,13 +41,16 @@ def replay_dead_letters(spark: SparkSession, dead_letters: str, store: str) -> i
         letters = letters.join(done, BATCH, "left_anti")
     except AnalysisException:
         pass
+    batches = letters.select(*BATCH).distinct().persist()
+    todo = letters.select(*EVENT_FIELDS, *BATCH)
     try:
-        stored = spark.read.schema(LETTERS).parquet(store).join(letters.select(*BATCH).distinct(), BATCH, "left_semi")
-        letters = letters.select(*EVENT_FIELDS, *BATCH).exceptAll(stored.select(*EVENT_FIELDS, *BATCH))
-    except AnalysisException:
-        pass
-    todo = letters.select(*EVENT_FIELDS, *BATCH).persist()
-    try:
+        open_batches, first, last = batches.agg(F.count(F.lit(1)), F.min("epoch"), F.max("epoch")).first()
+        if not open_batches:
+            return 0
+        stored = _stored_rows(spark, store, batches, first, last)
+        if stored is not None and stored.limit(1).count():
+            todo = todo.exceptAll(stored.select(*todo.columns))
+        todo = todo.persist()
         n = todo.count()
         if n:
             write_batches(todo.withColumn("epoch", -1 - F.col("epoch")), store)
@@ -54,3 +61,13 @@ def replay_dead_letters(spark: SparkSession, dead_letters: str, store: str) -> i
         return n
     finally:
         todo.unpersist()
+        batches.unpersist()
+
+
+def _stored_rows(spark: SparkSession, store: str, batches: DataFrame, first: int, last: int) -> DataFrame | None:
+    """Rows of the given batches in the store, looked for only in its epochs `first` to `last`; None without a store."""
+    try:
+        stored = spark.read.schema(LETTERS).parquet(store)
+    except AnalysisException:
+        return None
+    return stored.where(F.col("epoch").between(first, last)).join(batches, BATCH, "left_semi")

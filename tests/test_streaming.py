@@ -18,7 +18,8 @@ from pyspark.sql.utils import StreamingQueryException
 from signupflow.operators import counts as C
 from signupflow.operators import decode as D
 from signupflow.operators.components import component_labels
-from signupflow.schemas import ENVELOPE
+from signupflow.schemas import ENVELOPE, EVENT
+from signupflow.streaming import batches as B
 from signupflow.streaming import jobs as J
 from signupflow.streaming import replay as R
 
@@ -178,6 +179,38 @@ def test_error_isolation_keeps_only_the_rows_that_break_the_write(spark, scratch
     assert sorted(r.id for r in spark.read.parquet(f"{scratch}/users").collect()) == sorted(f"id-{i}" for i in range(9))
 
 
+def letters(spark, folder, rows):
+    """Land (id, batch_id, epoch) rows as a stream job stores them."""
+    rows = spark.createDataFrame(rows, "id STRING, batch_id BIGINT, epoch BIGINT")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in EVENT.fields if f.name != "id"]
+    B.write_batches(rows.select("*", *missing), folder)
+
+
+def test_replay_works_its_rows_out_once(spark, scratch, monkeypatch):
+    dead, users = f"{scratch}/dead", f"{scratch}/users"
+    letters(spark, dead, [("a", 1, 0), ("a", 1, 0), (None, 2, 0), ("b", None, 0)])
+    letters(spark, users, [("c", 3, 0), ("d", 1, 7)])
+    plans = []
+
+    def write(df, path, *by):
+        plans.append(df._jdf.queryExecution().toString())
+        B.write_batches(df, path, *by)
+
+    monkeypatch.setattr(R, "write_batches", write)
+    assert R.replay_dead_letters(spark, dead, users) == 4
+    # A write to the store drops persisted rows that were read from it.
+    assert len(plans) == 2 and not any(users in p for p in plans)
+    assert sorted(str(r.id) for r in spark.read.parquet(users).collect()) == ["None", "a", "a", "b", "c", "d"]
+
+
+def test_replay_leaves_out_rows_that_a_rerun_has_stored(spark, scratch):
+    dead, users = f"{scratch}/dead", f"{scratch}/users"
+    letters(spark, dead, [("a", 1, 0), ("a", 1, 0), (None, 1, 0), ("b", 2, 5)])
+    letters(spark, users, [("a", 1, 0), (None, 1, 0), ("b", 2, 4)])
+    assert R.replay_dead_letters(spark, dead, users) == 2
+    assert sorted(str(r.id) for r in spark.read.parquet(users).collect()) == ["None", "a", "a", "b", "b"]
+
+
 def test_error_isolation_survives_an_outage(spark, scratch, landing, monkeypatch):
     monkeypatch.setattr(J.B, "MOST_TRIES", 5)
     failed, (stored, dead) = isolate(spark, scratch, landing, "batch_id = 1")
