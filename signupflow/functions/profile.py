flatten_profiles: count a reply's results where they are parsed

Symptom: Landing 50,000 replies as flat rows takes 1,920 CPU seconds a GB, most of it after the replies are parsed.
Fix: Take the size of the parsed array.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 513 -> 474 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.05 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1391 -> 805 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 25.63 -> 12.29 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 1 GB of input CPU 560 -> 466 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.05 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -24,9 +24,7 @@ def _get(v: Column, path: str, kind: str) -> Column:
 
 def result_count(v: Column) -> Column:
     """Number of elements of `results`, NULL when it is missing or not an array."""
-    results = _get(v, "$.results", "variant")
-    is_array = F.call_function("schema_of_variant", results).startswith("ARRAY")
-    return F.when(is_array, F.call_function("json_array_length", F.to_json(results)))
+    return F.array_size(_get(v, "$.results", "array<variant>"))
 
 
 def leaf_present(v: Column, path: str) -> Column:

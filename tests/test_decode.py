@@ -190,6 +190,20 @@ def test_replies_keep_digits_and_may_repeat_a_key(spark):
     assert list(got) == ["1.50", "1.50", "9" * 42]
 
 
+def test_results_are_counted_without_writing_them_back_to_json(spark):
+    from signupflow.functions import profile
+
+    # Made up for the test: replies whose results are missing, no array, or not all objects.
+    want = {
+        '{"results": []}': 0, '{"results": [null]}': 1, '{"results": [1, 2.50, [3, 4]]}': 3, '{"results": null}': None,
+        '{"results": "[1, 2]"}': None, '{"results": {"0": 1}}': None, '{"results": 5}': None, "[1]": None, "null": None, "": None,
+    }
+    replies = spark.createDataFrame([(b,) for b in want], "body string")
+    counted = replies.select("body", profile.result_count(profile.reply_variant(F.col("body"))).alias("n"))
+    assert {r.body: r.n for r in counted.collect()} == want
+    assert "to_json" not in counted._jdf.queryExecution().analyzed().toString()
+
+
 def test_command_line_names_stores_and_batch_limits():
     from signupflow import __main__ as cli
 
