@@ -487,11 +487,12 @@ def publish_signups(
     handled = f"{rejects.rstrip('/')}_seen"
 
     def each(df: DataFrame, batch_id: int) -> None:
-        fresh = B.first_deliveries(df, batch_id, ["source_id"], "fetch_date", handled).persist()
-        df = PR.judged_replies(fresh.drop("fetch_date"), merge_copies=False).persist()
+        fresh = B.first_deliveries(df, batch_id, ["source_id"], "fetch_date", handled)
+        df = PR.judged_replies(fresh, merge_copies=False).drop("body").persist()
         try:
             bad = PR.rejected(df)
             B.write_batches(bad.withColumn(B.EPOCH, F.lit(batch_id).cast("bigint")), rejects)
+            log.info("batch %s: %s replies rejected", batch_id, bad.count())
             flat = PR.flattened(df)
             if flat_store:
                 B.write_batches(flat.withColumn(B.EPOCH, F.lit(batch_id).cast("bigint")), flat_store)
@@ -504,12 +505,11 @@ def publish_signups(
                 publish_to_broker(messages, topic, servers)
             else:
                 land_messages(messages, topic_path, topic, batch_id)
-            seen = fresh.select("source_id", "fetch_date", F.lit(batch_id).cast("bigint").alias(B.EPOCH))
+            # Last: the replies were compared with this table, and Spark drops them from memory when it is written to.
+            seen = df.select("source_id", "fetch_date", F.lit(batch_id).cast("bigint").alias(B.EPOCH))
             B.write_batches(seen, handled, "fetch_date", B.EPOCH)
-            log.info("batch %s: %s replies rejected", batch_id, bad.count())
         finally:
             df.unpersist()
-            fresh.unpersist()
 
     q = _trigger(landed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint), trigger).start()
     return _finish(q, trigger)

@@ -312,6 +312,28 @@ def test_publish_round_trip(spark, scratch):
     assert sorted(r.ignored_results for r in flat.collect()) == [0, 1]
 
 
+def test_publish_judges_each_new_reply_once(spark, scratch, monkeypatch):
+    judged, judge = spark.sparkContext.accumulator(0), J.PR.judged_replies
+
+    @F.udf("boolean")
+    def counted(source_id):
+        judged.add(1)
+        return True
+
+    def counting(replies, **options):
+        return judge(replies.where(counted.asNondeterministic()("source_id")), **options)
+
+    monkeypatch.setattr(J.PR, "judged_replies", counting)
+    # Made up for the test: every reply is damaged, and the second file repeats one of the first.
+    for replies in ([(1, DAY, "<html>"), (2, DAY, None), (2, DAY, None)], [(2, DAY, None), (3, DAY, "{}"), (4, DAY, "")]):
+        spark.createDataFrame(replies, J.REPLY_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/replies")
+        J.publish_signups(spark, f"{scratch}/replies", f"{scratch}/rejects", f"{scratch}/ck", topic_path=f"{scratch}/topic")
+    rejects = spark.read.parquet(f"{scratch}/rejects").collect()
+    assert sorted((r.source_id, r.reason) for r in rejects) == [(1, "not_json"), (2, "not_json"), (3, "no_results"), (4, "not_json")]
+    assert sorted(r.source_id for r in spark.read.parquet(f"{scratch}/rejects_seen").collect()) == [1, 2, 3, 4]
+    assert judged.value == 4
+
+
 def test_command_line_ingest(spark, scratch, landing):
     from signupflow.__main__ import main
 
